@@ -37,10 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder that receives written results (cleaned tables, logs, ledgers)."""
+    """Folder that receives written results (cleaned tables, logs, ledgers).
+
+    It must be the same for every session on the cluster, so that a restarted
+    job finds its ledger: ``tableaudit.output.dir`` when set, else a folder
+    beside the configured checkpoint root.
+    """
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
         return conf.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/") + "/tableaudit-results"
     return checkpoint_root(spark).rstrip("/") + "/results"
 
 

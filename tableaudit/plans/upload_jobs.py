@@ -29,14 +29,18 @@ SCAN_COLUMNS = ["upload_id", "row_number", "column_position", "column_name", "va
 class Uploads:
     """Decoded uploads of one data folder, shared by the jobs below."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, uploads: DataFrame | None = None,
+                 requests: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._uploads = uploads
+        self._requests = requests
 
     @cached_property
     def parsed(self) -> DataFrame:
         # Decoding runs Python over every file; keep the result so it runs once.
-        return durable(up.parse_uploads(read_table(self.spark, self.data_dir, "uploads")))
+        uploads = self._uploads if self._uploads is not None else read_table(self.spark, self.data_dir, "uploads")
+        return durable(up.parse_uploads(uploads))
 
     @cached_property
     def status(self) -> DataFrame:
@@ -67,8 +71,10 @@ class Uploads:
 
     def requests(self, action: str) -> DataFrame:
         """Distinct requests of one action (repeated request rows count once)."""
-        req = read_table(self.spark, self.data_dir, "audit_requests").dropDuplicates(["request_id"])
-        return req.where(F.col("action") == action)
+        req = self._requests
+        if req is None:
+            req = read_table(self.spark, self.data_dir, "audit_requests")
+        return req.dropDuplicates(["request_id"]).where(F.col("action") == action)
 
 
 # ------------------------------------------------------------------ scans
