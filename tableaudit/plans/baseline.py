@@ -162,3 +162,11 @@ def bias_audit_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     disp = fair.accuracy_disparity(groups, ["_model"], audit.config)
     return groups.join(disp.select("_model", "attribute", "max_minus_min", "disparity"), ["_model", "attribute"]).select(
         "attribute", "group_value", "group_rows", "accuracy", "max_minus_min", "disparity")
+
+
+def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free numeric loan table the baseline trains on, in table order, plus the label code."""
+    audit = _loans(spark, data_dir)
+    prep = mdl.prepare(audit.df, audit.target, audit.roles, audit.config)
+    cols = [F.col(mdl.Prepared.feature_col(c)).alias(c) for c in prep.features]
+    return prep.table.select(*cols, F.col(mdl.LABEL).cast("int").alias("label"))
