@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import number_text
+from ..functions.session import durable
 from .quality import numeric_values, row_signatures
 from .quantiles import exact_quantiles, quartile_fences
 
@@ -60,6 +61,7 @@ def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT) -> CellCleaning
               .withColumn("val", F.when(is_num, number_text(F.col("num")))
                           .when(is_cat, F.coalesce(F.col("val"), F.col("mode"))).otherwise(F.col("val")))
               .drop("median", "mode"))
+    filled = durable(filled)
 
     q = exact_quantiles(numeric_values(filled), KEYS, [0.25, 0.75], config.quantile_accuracy)
     fences = quartile_fences(q, KEYS, config.iqr_multiplier).where(F.col("iqr") != 0).select(*KEYS, "lower", "upper")

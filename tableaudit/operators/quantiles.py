@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.session import durable
+
 _INF = float("inf")
 
 
@@ -77,7 +79,8 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accu
     """
     values = values.select(*keys, "x")
     targets = _targets(values, keys, probs, accuracy, 4.0 / accuracy)
-    res = _select(values, targets, keys).persist()
+    # One row per group and probability: saving it keeps later plans short.
+    res = durable(_select(values, targets, keys))
     bad = res.where(~F.col("ok")).select(*keys, "pi", "prob", "m", "pos", "r0", "r1")
     if not bad.isEmpty():
         wide = bad.withColumn("a", F.lit(-_INF)).withColumn("b", F.lit(_INF))
