@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "tableaudit.output.dir"
@@ -64,7 +65,13 @@ def durable(df: DataFrame) -> DataFrame:
     stages and retried tasks see exactly the same rows.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the cache Spark computes the input twice: once to count it and
+    # once more to write the checkpoint files.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def local_path(path: str) -> str:

@@ -133,7 +133,12 @@ def target_statistics(values: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- outliers
 
 def numeric_values(cells: DataFrame) -> DataFrame:
-    """Present values of numerical cells as (ds, position, column_name, x)."""
+    """Present values of numerical cells as (ds, position, column_name, x).
+
+    A table already in that form (see ``TableAudit.numeric_values``) passes through.
+    """
+    if "x" in cells.columns and "kind" not in cells.columns:
+        return cells.select("ds", "position", "column_name", "x")
     return (cells.where((F.col("kind") == "numerical") & F.col("num").isNotNull())
             .select("ds", "position", "column_name", F.col("num").alias("x")))
 
@@ -216,6 +221,62 @@ def correlations(cells: DataFrame, ystats: DataFrame, med: DataFrame | None = No
     return num_r.unionByName(cat_r)
 
 
+def categorical_correlations(cells: DataFrame, ystats: DataFrame) -> DataFrame:
+    """Pearson r of each categorical column's label code with the centred target.
+
+    Rows are first reduced to one per (column, text) with its count and the
+    sum of the centred target, so the code dictionary is never joined back
+    to the rows; r follows from sums over the coded distinct texts.
+    """
+    keys = ["ds", "position", "column_name"]
+    c = cells.join(ystats, "ds").withColumn("yc", F.col("y") - F.col("ybar"))
+    cat = category_text(c.where(F.col("kind") == "categorical"))
+    per_text = cat.groupBy(*keys, "text").agg(
+        F.count("*").alias("cnt"), F.sum("yc").alias("sy"), F.max("yvar").alias("yvar"))
+    coded = rank_codes(per_text, keys, "text")
+    x = F.col("code").cast("double")
+    sums = coded.groupBy(*keys).agg(
+        F.sum("cnt").alias("n"), F.sum(x * F.col("cnt")).alias("sx"),
+        F.sum(x * x * F.col("cnt")).alias("sxx"), F.sum(x * F.col("sy")).alias("sxy"),
+        F.sum("sy").alias("sy"), F.max("yvar").alias("yvar"))
+    n = F.col("n")
+    mx = F.col("sx") / n
+    cov = F.col("sxy") / n - mx * (F.col("sy") / n)
+    var_x = F.col("sxx") / n - mx * mx
+    denom = F.sqrt(F.when(var_x > 0, var_x)) * F.sqrt(F.when(F.col("yvar") > 0, F.col("yvar")))
+    return sums.select(*keys, F.try_divide(cov, denom).alias("r"))
+
+
+def table_correlations(df: DataFrame, ds, y: str, columns: list[tuple[int, str, str]],
+                       fills: dict[str, float]) -> DataFrame:
+    """Pearson r of numerical (median-filled) and 0/1 boolean columns of a wide table with
+    its target column ``y``, all in one aggregate pass: ds, position, column_name, r.
+
+    ``columns`` lists (position, name, kind); ``fills`` holds each numerical column's median
+    (a column without one has no present value and is left out).
+    """
+    from ..functions.columns import col as qcol, present
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    used, aggs = [], []
+    for pos, name, kind in columns:
+        if kind == "numerical":
+            if fills.get(name) is None:
+                continue
+            x = F.coalesce(present(qcol(name), fields[name]).cast("double"), F.lit(float(fills[name])))
+        else:
+            x = qcol(name).cast("double")
+        i = len(used)
+        used.append((pos, name))
+        aggs.append(F.try_divide(F.covar_pop(x, F.col(y)), F.stddev_pop(x) * F.stddev_pop(F.col(y))).alias(f"r{i}"))
+    if not used:
+        return df.sparkSession.createDataFrame([], "ds string, position int, column_name string, r double")
+    one = df.agg(*aggs)
+    parts = [F.struct(F.lit(pos).alias("position"), F.lit(name).alias("column_name"), F.col(f"r{i}").alias("r"))
+             for i, (pos, name) in enumerate(used)]
+    ds_col = ds if not isinstance(ds, str) else F.lit(ds)
+    return one.select(ds_col.alias("ds"), F.inline(F.array(*parts)))
+
+
 def leakage(corr: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
     """Features with |r| above the threshold: ds, position, column_name, r (4 dp)."""
     return (corr.where(F.col("r").isNotNull() & (F.abs("r") > config.leakage_threshold))

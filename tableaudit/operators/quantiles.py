@@ -5,9 +5,9 @@ one buffer, which an id-like column at scale cannot afford. Instead:
 
 1. a mergeable sketch (``percentile_approx``) brackets each wanted rank within
    a margin several times its rank error;
-2. one pass counts the values below the bracket and groups the few values
-   inside it;
-3. a running count over the bracket alone picks the exact order statistics.
+2. one aggregate counts the values below and above the bracket (map-side, one
+   row per task) and groups the few values inside it by value;
+3. a running count over that small table picks the exact order statistics.
 
 A bracket that misses its rank (never expected) falls back to a whole-group
 bracket, so the answer is always exact. Quantiles interpolate linearly
@@ -44,25 +44,25 @@ def _targets(values: DataFrame, keys: list[str], probs: list[float], accuracy: i
 
 
 def _select(values: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    joined = values.join(targets, keys)
-    inside = (F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b"))
-    counts = joined.groupBy(*keys, "pi").agg(
-        F.count_if(F.col("x") < F.col("a")).alias("below"),
-        F.count_if(inside).alias("inside"),
+    """One pass: values below, inside and above each bracket are counted in one
+    aggregate (inside ones per distinct value), then one running count finds
+    the order statistics at ranks r0 and r1."""
+    joined = values.join(targets.select(*keys, "pi", "a", "b"), keys)
+    zone = F.when(F.col("x") < F.col("a"), 0).when(F.col("x") > F.col("b"), 2).otherwise(1)
+    grouped = (joined.select(*keys, "pi", zone.alias("zone"), F.when(zone == 1, F.col("x")).alias("xi"))
+               .groupBy(*keys, "pi", "zone", "xi").agg(F.count("*").alias("c")))
+    w = (Window.partitionBy(*keys, "pi").orderBy("zone", "xi")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = grouped.withColumn("cum", F.sum("c").over(w)).join(targets, keys + ["pi"])
+    first = F.struct("zone", "xi")
+    picked = ranked.groupBy(*keys, "pi").agg(
+        F.min(F.when(F.col("cum") > F.col("r0"), first)).alias("s0"),
+        F.min(F.when(F.col("cum") > F.col("r1"), first)).alias("s1"),
     )
-    bracket = joined.where(inside).groupBy(*keys, "pi", "x").agg(F.count("*").alias("c"))
-    w = Window.partitionBy(*keys, "pi").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bracket.withColumn("cum", F.sum("c").over(w))
-    t = targets.join(counts, keys + ["pi"], "left")
-    r = ranked.join(t, keys + ["pi"])
-    end = F.col("below") + F.col("cum")
-    picked = r.groupBy(*keys, "pi").agg(
-        F.min(F.when(end > F.col("r0"), F.col("x"))).alias("v0"),
-        F.min(F.when(end > F.col("r1"), F.col("x"))).alias("v1"),
-    )
-    out = t.join(picked, keys + ["pi"], "left")
-    ok = (F.col("below") <= F.col("r0")) & ((F.col("below") + F.col("inside")) > F.col("r1"))
-    return out.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    out = targets.join(picked, keys + ["pi"], "left")
+    ok = (F.col("s0.zone") == 1) & (F.col("s1.zone") == 1)
+    return out.select(*targets.columns, F.col("s0.xi").alias("v0"), F.col("s1.xi").alias("v1"),
+                      F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def _lerp(v0, v1, t):
@@ -78,7 +78,8 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accu
     Returns ``keys + [prob, m, q]``, one row per group and probability.
     """
     values = values.select(*keys, "x")
-    targets = _targets(values, keys, probs, accuracy, 4.0 / accuracy)
+    # One row per group and probability, computed once and reused by the selection.
+    targets = durable(_targets(values, keys, probs, accuracy, 4.0 / accuracy))
     # One row per group and probability: saving it keeps later plans short.
     res = durable(_select(values, targets, keys))
     bad = res.where(~F.col("ok")).select(*keys, "pi", "prob", "m", "pos", "r0", "r1")

@@ -95,7 +95,7 @@ def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per column of the labelled loan table, with their share of rows."""
     audit = loan_audit(spark, data_dir)
-    return q.missing_by_column(audit.profile()).drop("ds")
+    return q.missing_by_column(audit.missing_profile()).drop("ds")
 
 
 def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total missing cells and completeness as a whole percent."""
     audit = loan_audit(spark, data_dir)
-    return q.completeness(audit.profile()).drop("ds")
+    return q.completeness(audit.missing_profile()).drop("ds")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,22 +150,36 @@ def target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of every numerical loan feature."""
     audit = loan_audit(spark, data_dir)
-    return q.iqr_bounds(audit.cells(features_only=True), audit.config).select(
+    return q.iqr_bounds(audit.numeric_values(), audit.config).select(
         "column_name", "q1", "q3", "iqr", "lower", "upper")
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the IQR fences per numerical loan feature."""
     audit = loan_audit(spark, data_dir)
-    return q.outliers(audit.cells(features_only=True), audit.rows, audit.config).drop("ds")
+    return q.outliers(audit.numeric_values(), audit.rows, audit.config).drop("ds")
 
 
 def _correlations(audit: TableAudit) -> DataFrame:
+    """Correlation of every feature with the coded target.
+
+    Numerical and boolean features: one wide aggregate with the medians as
+    literals. Categorical features: the long form, reduced per distinct text.
+    """
     coded = audit.with_target_code()
-    roles = {c: r for c, r in audit.roles.items() if c != audit.target}
-    cells = table_cells(coded, audit.ds, roles, [F.col("_y").alias("y")])
+    feats = [(audit.position(c), c, audit.roles[c]) for c in audit.features()]
+    numeric_cols = [c for _, c, k in feats if k == NUMERICAL]
+    fills = {}
+    if numeric_cols:
+        med = q.medians(audit.numeric_values(), audit.config)
+        fills = {r["column_name"]: r["median"] for r in med.collect()}
+    wide = q.table_correlations(coded, audit.ds, "_y", [f for f in feats if f[2] != CATEGORICAL], fills)
+    cat_roles = {c: k for _, c, k in feats if k == CATEGORICAL}
+    if not cat_roles:
+        return wide
+    cells = table_cells(coded, audit.ds, cat_roles, [F.col("_y").alias("y")])
     ystats = q.target_moments(coded.select(F.lit(audit.ds).alias("ds"), F.col("_y").alias("y")))
-    return q.correlations(cells, ystats, None, audit.config)
+    return wide.unionByName(q.categorical_correlations(cells, ystats))
 
 
 def target_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +279,7 @@ def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins for each of the first five numerical loan features."""
     audit = loan_audit(spark, data_dir)
-    cells = audit.cells(features_only=True)
-    vals = q.numeric_values(cells)
+    vals = audit.numeric_values()
     first = (vals.select("ds", "position").distinct()
              .orderBy("position").limit(audit.config.histogram_features))
     vals = vals.join(first, ["ds", "position"], "left_semi")
@@ -286,11 +299,11 @@ def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers per numerical loan feature from sketch quartiles (rank error 1/10000)."""
     audit = loan_audit(spark, data_dir)
-    cells = audit.cells(features_only=True)
+    vals = audit.numeric_values()
     keys = ["ds", "position", "column_name"]
-    qs = approx_quantiles(q.numeric_values(cells), keys, [0.25, 0.75], audit.config.quantile_accuracy)
+    qs = approx_quantiles(vals, keys, [0.25, 0.75], audit.config.quantile_accuracy)
     fences = quartile_fences(qs, keys, audit.config.iqr_multiplier)
-    counted = q.count_outside(cells, fences)
+    counted = q.count_outside(vals, fences)
     return fences.join(counted, keys).select("column_name", "q1", "q3", "lower", "upper", "outlier_count")
 
 

@@ -14,7 +14,6 @@ from ..config import DEFAULT
 from ..functions.session import durable, new_output_dir
 from ..operators import cleaning as cl
 from ..operators import quality as q
-from ..operators.profile import profile
 from ..operators.report import quality_summary as summarize
 from ..sources.csv_sink import csv_summary, write_csv
 from .loan_audit import LOAN_TARGET, LOANS, _correlations
@@ -107,12 +106,9 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_quality(audit: TableAudit) -> DataFrame:
     """The five checks of a labelled table: ds, check_name, flagged, magnitude, issues_fired."""
-    cells = audit.cells()
-    prof = profile(cells)
-    complete = q.completeness(prof)
+    complete = q.completeness(audit.missing_profile())
     dups = q.table_duplicates(audit.df, audit.ds)
-    feature_cells = audit.cells(features_only=True)
-    outl = q.outliers(feature_cells, audit.rows, audit.config)
+    outl = q.outliers(audit.numeric_values(), audit.rows, audit.config)
     leak = q.leakage(_correlations(audit), audit.config)
     imbalance = None
     if not (audit.target_is_numeric and _many_values(audit)):

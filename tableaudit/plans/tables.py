@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import (
-    CATEGORICAL, NUMERICAL, col, column_roles, is_number_type, missing, text_of,
+    CATEGORICAL, NUMERICAL, col, column_roles, is_number_type, missing, present, text_of,
 )
 from ..operators.cells import table_cells
 from ..operators.encoding import rank_codes
@@ -74,6 +74,33 @@ class TableAudit:
     def profile(self) -> DataFrame:
         return profile(self.cells())
 
+    def numeric_values(self) -> DataFrame:
+        """Present values of the numerical features as (ds, position, column_name, x),
+        unpivoted without building any cell text."""
+        parts = []
+        for i, f in enumerate(self.df.schema.fields, start=1):
+            if f.name != self.target and self.roles[f.name] == NUMERICAL:
+                parts.append(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                      present(col(f.name), f.dataType).cast("double").alias("x")))
+        out = self.df.select(F.lit(self.ds).alias("ds"), F.inline(F.array(*parts)))
+        return out.where(F.col("x").isNotNull())
+
+    def missing_profile(self) -> DataFrame:
+        """ds, position, column_name, kind, rows, missing for every column.
+
+        One pass over the wide table with a null test per column; only the
+        one-row result is unpivoted, so no per-cell rows are generated.
+        """
+        aggs = [F.count("*").alias("_rows")]
+        for i, f in enumerate(self.df.schema.fields):
+            aggs.append(F.count_if(missing(col(f.name), f.dataType)).alias(f"_m{i}"))
+        one = self.df.agg(*aggs)
+        parts = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                          F.lit(self.roles[f.name]).alias("kind"), F.col("_rows").alias("rows"),
+                          F.col(f"_m{i}").alias("missing"))
+                 for i, f in enumerate(self.df.schema.fields)]
+        return one.select(F.lit(self.ds).alias("ds"), F.inline(F.array(*parts)))
+
     def labels(self) -> DataFrame:
         """ds and the target's text per labelled row."""
         t = self.target

@@ -48,7 +48,12 @@ def _parse_batches(batches):
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload: extension, status (converted / failed / rejected), layout,
     column names and rows of cell texts."""
-    return uploads.select("upload_id", "file_name", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    files = uploads.select("upload_id", "file_name", "content")
+    spread = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < spread:
+        # Few input splits (small tables) would decode every file in one task.
+        files = files.repartition(spread, "upload_id")
+    return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def upload_status(parsed: DataFrame) -> DataFrame:
