@@ -160,18 +160,19 @@ def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.outliers(audit.numeric_values(), audit.rows, audit.config).drop("ds")
 
 
-def _correlations(audit: TableAudit) -> DataFrame:
+def _correlations(audit: TableAudit, med: DataFrame | None = None) -> DataFrame:
     """Correlation of every feature with the coded target.
 
     Numerical and boolean features: one wide aggregate with the medians as
     literals. Categorical features: the long form, reduced per distinct text.
+    ``med`` may carry medians already computed (ds, position, column_name, median).
     """
     coded = audit.with_target_code()
     feats = [(audit.position(c), c, audit.roles[c]) for c in audit.features()]
     numeric_cols = [c for _, c, k in feats if k == NUMERICAL]
     fills = {}
     if numeric_cols:
-        med = q.medians(audit.numeric_values(), audit.config)
+        med = q.medians(audit.numeric_values(), audit.config) if med is None else med
         fills = {r["column_name"]: r["median"] for r in med.collect()}
     wide = q.table_correlations(coded, audit.ds, "_y", [f for f in feats if f[2] != CATEGORICAL], fills)
     cat_roles = {c: k for _, c, k in feats if k == CATEGORICAL}

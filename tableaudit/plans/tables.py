@@ -106,9 +106,21 @@ class TableAudit:
         t = self.target
         return self.df.select(F.lit(self.ds).alias("ds"), text_of(col(t), self.fields[t]).alias("label"))
 
-    def target_dictionary(self) -> DataFrame:
-        """ds, label text, code (rank in code-point order)."""
-        return rank_codes(self.labels().distinct(), ["ds"], "label")
+    def target_dictionary(self, bound: int = 10000) -> DataFrame:
+        """ds, label text, code (rank in code-point order).
+
+        A target with at most ``bound`` distinct labels (checked first) is
+        ranked on the driver from that short list; a wider one is ranked by
+        the distributed range-partition method.
+        """
+        distinct = self.labels().distinct()
+        few = distinct.limit(bound + 1).collect()
+        if len(few) <= bound:
+            texts = sorted((r["label"] for r in few), key=lambda t: t.encode("utf-8"))
+            spark = self.df.sparkSession
+            return spark.createDataFrame([(self.ds, t, i) for i, t in enumerate(texts)],
+                                         "ds string, label string, code int")
+        return rank_codes(distinct, ["ds"], "label")
 
     def with_target_code(self) -> DataFrame:
         """Labelled rows plus ``_y``: the target as a number.
