@@ -14,6 +14,7 @@ from ..config import DEFAULT
 from ..operators import fairness as fair
 from ..operators import metrics as m
 from ..operators.encoding import rank_codes
+from ..operators.report import ADVICE_SCHEMA, advice
 from .tables import read_table
 
 LOAN_SCORES = "loan_scores"
@@ -155,54 +156,29 @@ def confusion_matrix_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, data_dir: str, model: str = "tree_depth7") -> DataFrame:
     """Ordered advice from the loan quality checks and one user model's overfitting and fairness."""
-    from .loan_cleaning import table_quality
-    from .loan_audit import loan_audit
     from ..operators import quality as q
+    from .loan_audit import _correlations, loan_audit
+    from .loan_cleaning import table_quality
     audit = loan_audit(spark, data_dir)
     summary = {r["check_name"]: r for r in table_quality(audit).collect()}
-    rows: list[tuple] = []
-
-    def add(rule, subject, count, value, message):
-        rows.append((len(rows) + 1, rule, subject, count, value, message))
-
-    if summary["missing"]["flagged"]:
-        n = int(summary["missing"]["magnitude"])
-        add("missing", None, n, None, f"Fill or drop the {n} missing cells; check how they arose first.")
-    if summary["duplicates"]["flagged"]:
-        dup = q.table_duplicates(audit.df, audit.ds).first()
-        pct = _round(dup["duplicate_percent"], 1)
-        add("duplicates", None, int(dup["duplicate_count"]), pct,
-            f"Drop the {dup['duplicate_count']} repeated rows ({pct}% of the table).")
-    if summary["imbalance"]["flagged"]:
-        share = _round(100.0 * summary["imbalance"]["magnitude"], 1)
-        add("imbalance", None, None, share,
-            f"The smallest class holds {share}% of rows; resample or weight the classes.")
+    dup = q.table_duplicates(audit.df, audit.ds).first() if summary["duplicates"]["flagged"] else None
+    outliers = []
     if summary["outliers"]["flagged"]:
-        cols = [r["column_name"] for r in q.outliers(audit.cells(features_only=True), audit.rows, audit.config)
-                .orderBy("position").limit(3).collect()]
-        subject = ", ".join(cols)
-        add("outliers", subject, None, None, f"Check the extreme values in {subject}.")
+        outliers = [r["column_name"] for r in q.outliers(audit.numeric_values(), audit.rows, audit.config)
+                    .orderBy("position").collect()]
+    leaking = []
     if summary["leakage"]["flagged"]:
-        from .loan_audit import _correlations
-        cols = [r["column_name"] for r in q.leakage(_correlations(audit), audit.config)
-                .orderBy("position").limit(3).collect()]
-        subject = ", ".join(cols)
-        add("leakage", subject, None, None, f"{subject} track the label too closely; make sure they are known before the decision.")
-    gaps = {r["model_name"]: r for r in _overfitting(spark, data_dir).where(F.col("table_name") == LOAN_SCORES).collect()}
-    if model in gaps and gaps[model]["gap"] is not None and gaps[model]["gap"] > DEFAULT.overfitting_threshold:
-        add("overfitting", None, None, None, "The model scores much better on training rows; simplify it or add data.")
+        leaking = [r["column_name"] for r in q.leakage(_correlations(audit), audit.config).orderBy("position").collect()]
+    gaps = {r["model_name"]: r["gap"] for r in
+            _overfitting(spark, data_dir).where(F.col("table_name") == LOAN_SCORES).collect()}
     _, _, disp = _disparity(spark, data_dir)
-    for r in disp.where((F.col("model_name") == model) & F.col("disparity")).orderBy("attr_position").collect():
-        gap = _round(r["max_minus_min"], 2)
-        add("disparity", r["attribute"], None, gap,
-            f"Accuracy differs by {gap} between groups of {r['attribute']}; review the data behind the weaker groups.")
-    if not rows:
-        add("all_clear", None, None, None, "No issue found.")
-    return spark.createDataFrame(rows, "rank int, rule string, subject string, count bigint, value double, message string")
-
-
-def _round(x: float, digits: int) -> float:
-    import math
-    scale = 10.0 ** digits
-    return math.floor(x * scale + 0.5) / scale
-
+    flagged = [(r["attribute"], r["max_minus_min"]) for r in
+               disp.where((F.col("model_name") == model) & F.col("disparity")).orderBy("attr_position").collect()]
+    rows = advice(
+        missing_cells=int(summary["missing"]["magnitude"]) if summary["missing"]["flagged"] else 0,
+        duplicate_count=int(dup["duplicate_count"]) if dup else 0,
+        duplicate_percent=dup["duplicate_percent"] if dup else None,
+        minority_share=summary["imbalance"]["magnitude"], imbalanced=bool(summary["imbalance"]["flagged"]),
+        outlier_columns=outliers, leaking_columns=leaking, gap=gaps.get(model), disparities=flagged,
+        overfitting_threshold=DEFAULT.overfitting_threshold)
+    return spark.createDataFrame(rows, ADVICE_SCHEMA)
