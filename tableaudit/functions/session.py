@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "tableaudit.output.dir"
@@ -59,19 +58,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Materialize a reused intermediate table in the checkpoint folder.
+    """Save a reused intermediate table as Parquet in the shared checkpoint folder
+    and continue from the saved copy.
 
-    This cuts lineage: the table is read back from shared storage, so later
-    stages and retried tasks see exactly the same rows.
+    This cuts lineage: later stages, and tasks retried after a lost executor,
+    read exactly the same rows from shared storage instead of recomputing
+    them. Parquet keeps the write fast and lets later reads prune columns.
     """
-    checkpoint_root(df.sparkSession)
-    # Without the cache Spark computes the input twice: once to count it and
-    # once more to write the checkpoint files.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:

@@ -2,11 +2,11 @@
 code-point order.
 
 A window ordered within one column would put an id-like column in one task.
-Instead the distinct values are range-partitioned on (group, text), sorted
-inside each partition and saved to the checkpoint folder, which fixes every
-row's place. A row's rank is then its offset inside its partition plus the
-number of rows of the same group in earlier partitions, read from a small
-table of per-partition counts.
+Instead the distinct values are range-partitioned on (group, text) and sorted
+inside each partition; each row takes its partition id and position there,
+and the result is saved to the checkpoint folder. A row's rank is then its
+offset inside its partition plus the number of rows of the same group in
+earlier partitions, read from a small table of per-partition counts.
 """
 
 from __future__ import annotations

@@ -50,11 +50,25 @@ def write_csv(df: DataFrame, path: str) -> None:
     without_nan(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+# Stand-in that the reader gives a quoted empty field ("") so it is not taken
+# as missing; it is turned back into the empty string right after reading.
+_QUOTED_EMPTY = "\u0001"
+
+
 def read_csv(spark, path: str, schema=None) -> DataFrame:
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    """Read what :func:`write_csv` wrote: an empty field is missing, ``""`` is the empty string."""
+    from pyspark.sql import types as T
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("emptyValue", _QUOTED_EMPTY)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _QUOTED_EMPTY, F.lit("")).otherwise(c)
+        out.append(c.alias(f.name))
+    return df.select(*out)
 
 
 def csv_summary(df: DataFrame) -> DataFrame:
