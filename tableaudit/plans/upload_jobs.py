@@ -202,11 +202,19 @@ def validate_audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validation(Uploads(spark, data_dir)).select("request_id", "status", "reason", "rows", "labelled_rows")
 
 
-def _request_cells(u: Uploads, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cells of each passing analyze request's table (rows with a missing target removed)
-    keyed by request_id, plus the per-row target."""
+def _analyses(u: Uploads) -> DataFrame:
+    """Passing analyze requests with the key of the audit they need: one audit per distinct
+    (upload, target), so repeated requests share their work instead of copying the table."""
     passing = _validation(u).where(F.col("status") == "passed").select("request_id", "upload_id", "target_column")
-    cells = typed.join(passing, "upload_id").withColumn("ds", F.col("request_id"))
+    key = F.concat(F.col("upload_id").cast("string"), F.lit(":"), F.col("target_column"))
+    return passing.withColumn("ds", key)
+
+
+def _request_cells(u: Uploads, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of each distinct (upload, target) table to audit, keyed by ``ds`` (rows with a
+    missing target removed), plus the per-row target."""
+    audits = _analyses(u).select("upload_id", "target_column", "ds").distinct()
+    cells = typed.drop("ds").join(audits, "upload_id")
     target = cells.where(F.col("column_name") == F.col("target_column"))
     labelled = target.where(F.col("val").isNotNull()).select("ds", "row_id", F.col("kind").alias("tkind"),
                                                               F.col("num").alias("tnum"), F.col("val").alias("label"))
@@ -214,6 +222,11 @@ def _request_cells(u: Uploads, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return durable(kept), durable(labelled)
 
 
+def _per_request(u: Uploads, results: DataFrame) -> DataFrame:
+    """Attach per-audit results (keyed by ds) to every request that asked for that audit."""
+    return _analyses(u).select("request_id", "ds").join(results, "ds").drop("ds")
+
+
 def _request_quality(kept: DataFrame, labelled: DataFrame) -> DataFrame:
     """The five checks per request: ds, check_name, flagged, magnitude, issues_fired."""
     prof = prof_ops.profile(kept)
@@ -243,7 +256,8 @@ def quality_summary_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five quality checks for every analyze request that passes validation."""
     u = Uploads(spark, data_dir)
     kept, labelled = _request_cells(u, u.typed)
-    return _request_quality(kept, labelled).select(F.col("ds").alias("request_id"), "check_name", "flagged", "magnitude")
+    checks = _request_quality(kept, labelled).select("ds", "check_name", "flagged", "magnitude")
+    return _per_request(u, checks).select("request_id", "check_name", "flagged", "magnitude")
 
 
 def reanalyze_cleaned_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,11 +268,13 @@ def reanalyze_cleaned_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = u.cleaned.cells.drop("ds")
     kept2, labelled2 = _request_cells(u, cleaned)
     after = _request_quality(kept2, labelled2)
-    b = before.select(F.col("ds").alias("request_id"), "check_name", F.col("flagged").alias("flagged_before"),
+    b = before.select("ds", "check_name", F.col("flagged").alias("flagged_before"),
                       F.col("magnitude").alias("magnitude_before"))
-    a = after.select(F.col("ds").alias("request_id"), "check_name", F.col("flagged").alias("flagged_after"),
+    a = after.select("ds", "check_name", F.col("flagged").alias("flagged_after"),
                      F.col("magnitude").alias("magnitude_after"))
-    return b.join(a, ["request_id", "check_name"], "left")
+    both = b.join(a, ["ds", "check_name"], "left")
+    return _per_request(u, both).select("request_id", "check_name", "flagged_before", "magnitude_before",
+                                        "flagged_after", "magnitude_after")
 
 
 def _clean_uploads(u: Uploads, out: str | None):
