@@ -65,8 +65,21 @@ def table_cells(df: DataFrame, ds, roles: dict[str, str], keep: list[Column] | N
     return df.select(ds_col.alias("ds"), *(keep or []), F.inline(F.array(*structs)))
 
 
+def table_values(df: DataFrame, ds, columns: list[str]) -> DataFrame:
+    """Present values of numerical ``columns`` as (ds, position, column_name, x), unpivoted
+    without building any cell text."""
+    parts = []
+    for i, f in enumerate(df.schema.fields, start=1):
+        if f.name in columns:
+            parts.append(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                  present(col(f.name), f.dataType).cast("double").alias("x")))
+    ds_col = ds if isinstance(ds, Column) else F.lit(ds)
+    out = df.select(ds_col.alias("ds"), F.inline(F.array(*parts)))
+    return out.where(F.col("x").isNotNull())
+
+
 def kinds_of(roles: dict[str, str], kind: str) -> list[str]:
     return [n for n, r in roles.items() if r == kind]
 
 
-__all__ = ["CELL_KEYS", "table_cells", "kinds_of", "NUMERICAL", "CATEGORICAL", "BOOLEAN"]
+__all__ = ["CELL_KEYS", "table_cells", "table_values", "kinds_of", "NUMERICAL", "CATEGORICAL", "BOOLEAN"]

@@ -28,8 +28,10 @@ def rank_codes(distinct: DataFrame, keys: list[str], order_col: str, code_col: s
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (distinct.repartitionByRange(parts, *keys, order_col)
               .sortWithinPartitions(*keys, order_col))
-    ranged = durable(ranged)
-    with_id = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Ids are taken in the stage that range-partitions and sorts, then saved, so
+    # they never depend on how a later read splits the data.
+    with_id = durable(ranged.withColumn("_pid", F.spark_partition_id())
+                      .withColumn("_mid", F.monotonically_increasing_id()))
     spans = with_id.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_start"), F.count("*").alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))

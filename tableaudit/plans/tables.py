@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import (
-    CATEGORICAL, NUMERICAL, col, column_roles, is_number_type, missing, present, text_of,
+    CATEGORICAL, NUMERICAL, col, column_roles, is_number_type, missing, text_of,
 )
-from ..operators.cells import table_cells
+from ..operators.cells import table_cells, table_values
 from ..operators.encoding import rank_codes
 from ..operators.profile import profile
 
@@ -77,13 +77,7 @@ class TableAudit:
     def numeric_values(self) -> DataFrame:
         """Present values of the numerical features as (ds, position, column_name, x),
         unpivoted without building any cell text."""
-        parts = []
-        for i, f in enumerate(self.df.schema.fields, start=1):
-            if f.name != self.target and self.roles[f.name] == NUMERICAL:
-                parts.append(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
-                                      present(col(f.name), f.dataType).cast("double").alias("x")))
-        out = self.df.select(F.lit(self.ds).alias("ds"), F.inline(F.array(*parts)))
-        return out.where(F.col("x").isNotNull())
+        return table_values(self.df, self.ds, self.features(NUMERICAL))
 
     def missing_profile(self) -> DataFrame:
         """ds, position, column_name, kind, rows, missing for every column.
