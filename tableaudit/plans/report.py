@@ -124,7 +124,10 @@ def analyze(df: DataFrame, target: str, ds: str = "table", config: AuditConfig =
         gap = s["model_metrics"].first()["train_test_gap"]
         test = b.scored.where(F.col("is_test"))
         if b.prep.classification:
-            cm = m.confusion_matrix(test.withColumn("_m", F.lit(1)), ["_m"])
+            shown = test.withColumn("_m", F.lit(1))
+            if len(b.prep.classes) > config.matrix_classes:
+                shown = m.top_label_rows(shown, ["_m"], config.matrix_classes)
+            cm = m.confusion_matrix(shown, ["_m"])
             s["prediction_vs_actual"] = m.with_share_of_max(cm, ["_m"]).drop("_m")
             prof = profile(audit.cells(features_only=True))
             sens = sensitive_attributes(prof, config)
