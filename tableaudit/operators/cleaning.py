@@ -68,7 +68,7 @@ def median_fills(df: DataFrame, config: AuditConfig = DEFAULT) -> list[tuple]:
     cells = table_cells(df, "t", roles)
     keys = ["ds", "position", "column_name"]
     gaps = cells.groupBy(*keys).agg(F.count_if(F.col("num").isNull()).alias("filled"))
-    med = exact_quantiles(numeric_values(cells), keys, [0.5], config.quantile_accuracy)
+    med = exact_quantiles(numeric_values(cells), keys, [0.5], config.quantile_accuracy, few_groups=True)
     rows = (gaps.where(F.col("filled") > 0).join(med, keys)
             .select("position", "column_name", "q", "filled").collect())
     return sorted((r[0], r[1], r[2], r[3]) for r in rows)
@@ -120,7 +120,7 @@ def outlier_fences(df: DataFrame, config: AuditConfig = DEFAULT) -> list[tuple]:
         return []
     cells = table_cells(df, "t", roles)
     keys = ["ds", "position", "column_name"]
-    q = exact_quantiles(numeric_values(cells), keys, [0.25, 0.75], config.quantile_accuracy)
+    q = exact_quantiles(numeric_values(cells), keys, [0.25, 0.75], config.quantile_accuracy, few_groups=True)
     fences = quartile_fences(q, keys, config.iqr_multiplier).where(F.col("iqr") != 0)
     vals = numeric_values(cells).join(fences, keys)
     clipped = vals.groupBy(*keys, "lower", "upper").agg(

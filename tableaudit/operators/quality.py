@@ -143,10 +143,10 @@ def numeric_values(cells: DataFrame) -> DataFrame:
             .select("ds", "position", "column_name", F.col("num").alias("x")))
 
 
-def iqr_bounds(cells: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
+def iqr_bounds(cells: DataFrame, config: AuditConfig = DEFAULT, few_groups: bool = False) -> DataFrame:
     """Exact quartiles and fences per numerical column with a present value."""
     keys = ["ds", "position", "column_name"]
-    q = exact_quantiles(numeric_values(cells), keys, [0.25, 0.75], config.quantile_accuracy)
+    q = exact_quantiles(numeric_values(cells), keys, [0.25, 0.75], config.quantile_accuracy, few_groups)
     return quartile_fences(q, keys, config.iqr_multiplier)
 
 
@@ -159,9 +159,9 @@ def count_outside(cells: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def outliers(cells: DataFrame, rows: DataFrame, config: AuditConfig = DEFAULT,
-             fences: DataFrame | None = None) -> DataFrame:
+             fences: DataFrame | None = None, few_groups: bool = False) -> DataFrame:
     """Numerical columns with values outside the IQR fences; percent of all ``rows.n``."""
-    fences = iqr_bounds(cells, config) if fences is None else fences
+    fences = iqr_bounds(cells, config, few_groups) if fences is None else fences
     counted = count_outside(cells, fences).join(rows, "ds")
     return (counted.where(F.col("outlier_count") > 0)
             .select("ds", "position", "column_name", "outlier_count",
@@ -170,10 +170,10 @@ def outliers(cells: DataFrame, rows: DataFrame, config: AuditConfig = DEFAULT,
 
 # ---------------------------------------------------------------- leakage
 
-def medians(cells: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
+def medians(cells: DataFrame, config: AuditConfig = DEFAULT, few_groups: bool = False) -> DataFrame:
     """Exact median of present values per numerical column: ds, position, column_name, median."""
     keys = ["ds", "position", "column_name"]
-    q = exact_quantiles(numeric_values(cells), keys, [0.5], config.quantile_accuracy)
+    q = exact_quantiles(numeric_values(cells), keys, [0.5], config.quantile_accuracy, few_groups)
     return q.select(*keys, F.col("q").alias("median"))
 
 

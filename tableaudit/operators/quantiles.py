@@ -71,17 +71,29 @@ def _lerp(v0, v1, t):
     return F.when(t >= 0.5, v1 - d * (F.lit(1.0) - t)).otherwise(v0 + d * t)
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000,
+                    few_groups: bool = False) -> DataFrame:
     """Exact linear-interpolated quantiles of ``x`` per group of ``keys``.
 
     ``values`` holds the group keys and a non-null double column ``x``.
     Returns ``keys + [prob, m, q]``, one row per group and probability.
+
+    ``few_groups`` says the groups are bounded by the schema (the columns of
+    one table): the small per-group tables then travel through the driver as
+    local relations. Otherwise, when groups grow with the data (for example
+    one per uploaded file and column), they are saved to the checkpoint folder.
     """
     values = values.select(*keys, "x")
-    # One row per group and probability, computed once and reused by the selection.
-    targets = durable(_targets(values, keys, probs, accuracy, 4.0 / accuracy))
-    # One row per group and probability: saving it keeps later plans short.
-    res = durable(_select(values, targets, keys))
+    spark = values.sparkSession
+    targets = _targets(values, keys, probs, accuracy, 4.0 / accuracy)
+    if few_groups:
+        targets = spark.createDataFrame(targets.collect(), targets.schema)
+        res = _select(values, targets, keys)
+        res = spark.createDataFrame(res.collect(), res.schema)
+    else:
+        # One row per group and probability, computed once and reused by the selection.
+        targets = durable(targets)
+        res = durable(_select(values, targets, keys))
     bad = res.where(~F.col("ok")).select(*keys, "pi", "prob", "m", "pos", "r0", "r1")
     if not bad.isEmpty():
         wide = bad.withColumn("a", F.lit(-_INF)).withColumn("b", F.lit(_INF))

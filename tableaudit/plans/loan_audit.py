@@ -150,14 +150,14 @@ def target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of every numerical loan feature."""
     audit = loan_audit(spark, data_dir)
-    return q.iqr_bounds(audit.numeric_values(), audit.config).select(
+    return q.iqr_bounds(audit.numeric_values(), audit.config, few_groups=True).select(
         "column_name", "q1", "q3", "iqr", "lower", "upper")
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the IQR fences per numerical loan feature."""
     audit = loan_audit(spark, data_dir)
-    return q.outliers(audit.numeric_values(), audit.rows, audit.config).drop("ds")
+    return q.outliers(audit.numeric_values(), audit.rows, audit.config, few_groups=True).drop("ds")
 
 
 def _correlations(audit: TableAudit, med: DataFrame | None = None) -> DataFrame:
@@ -172,7 +172,7 @@ def _correlations(audit: TableAudit, med: DataFrame | None = None) -> DataFrame:
     numeric_cols = [c for _, c, k in feats if k == NUMERICAL]
     fills = {}
     if numeric_cols:
-        med = q.medians(audit.numeric_values(), audit.config) if med is None else med
+        med = q.medians(audit.numeric_values(), audit.config, few_groups=True) if med is None else med
         fills = {r["column_name"]: r["median"] for r in med.collect()}
     wide = q.table_correlations(coded, audit.ds, "_y", [f for f in feats if f[2] != CATEGORICAL], fills)
     cat_roles = {c: k for _, c, k in feats if k == CATEGORICAL}
@@ -250,7 +250,7 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median fill value of each numerical loan feature and the cells it fills."""
     audit = loan_audit(spark, data_dir)
     cells = audit.cells(features_only=True).where(F.col("kind") == NUMERICAL)
-    med = q.medians(cells, audit.config)
+    med = q.medians(audit.numeric_values(), audit.config, few_groups=True)
     gaps = cells.groupBy("ds", "position", "column_name").agg(F.count_if(F.col("num").isNull()).alias("filled"))
     return gaps.join(med, ["ds", "position", "column_name"], "left").select("column_name", "median", "filled")
 

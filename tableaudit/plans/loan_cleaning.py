@@ -112,7 +112,7 @@ def table_quality(audit: TableAudit) -> DataFrame:
     # One exact quantile pass serves both the outlier fences and the medians.
     keys = ["ds", "position", "column_name"]
     values = audit.numeric_values()
-    qs = exact_quantiles(values, keys, [0.25, 0.5, 0.75], audit.config.quantile_accuracy)
+    qs = exact_quantiles(values, keys, [0.25, 0.5, 0.75], audit.config.quantile_accuracy, few_groups=True)
     fences = quartile_fences(qs, keys, audit.config.iqr_multiplier)
     med = qs.where(F.col("prob") == 0.5).select(*keys, F.col("q").alias("median"))
     outl = q.outliers(values, audit.rows, audit.config, fences=fences)

@@ -164,7 +164,7 @@ def recommendations(spark: SparkSession, data_dir: str, model: str = "tree_depth
     dup = q.table_duplicates(audit.df, audit.ds).first() if summary["duplicates"]["flagged"] else None
     outliers = []
     if summary["outliers"]["flagged"]:
-        outliers = [r["column_name"] for r in q.outliers(audit.numeric_values(), audit.rows, audit.config)
+        outliers = [r["column_name"] for r in q.outliers(audit.numeric_values(), audit.rows, audit.config, few_groups=True)
                     .orderBy("position").collect()]
     leaking = []
     if summary["leakage"]["flagged"]:

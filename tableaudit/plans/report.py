@@ -84,7 +84,7 @@ def analyze(df: DataFrame, target: str, ds: str = "table", config: AuditConfig =
     dups = q.table_duplicates(audit.df, ds)
     keys = ["ds", "position", "column_name"]
     values = audit.numeric_values()
-    qs = exact_quantiles(values, keys, [0.25, 0.5, 0.75], config.quantile_accuracy)
+    qs = exact_quantiles(values, keys, [0.25, 0.5, 0.75], config.quantile_accuracy, few_groups=True)
     fences = quartile_fences(qs, keys, config.iqr_multiplier)
     med = qs.where(F.col("prob") == 0.5).select(*keys, F.col("q").alias("median"))
     outl = q.outliers(values, audit.rows, config, fences=fences)

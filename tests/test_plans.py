@@ -36,3 +36,37 @@ def test_split_ranks_only_one_bucket(spark, sf0001):
     assert ranking
     for line in ranking:
         assert "_b#" in line.split("windowspecdefinition(")[1], line
+
+
+def _jobs_for(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setJobGroup("", "")
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def _wide_counts(spark, width):
+    from tableaudit.operators import cleaning
+    from tableaudit.plans.loan_cleaning import table_quality
+    from tableaudit.plans.tables import TableAudit
+
+    # Made-up wide table: numeric columns with gaps and outliers, one text column, a label.
+    cols = ", ".join(f"c{i} double" for i in range(width))
+    rows = [tuple([float((r * (i + 3)) % 17) if (r + i) % 9 else None for i in range(width)]
+                  + [f"t{r % 4}", "y" if r % 3 else "n"]) for r in range(60)]
+    df = spark.createDataFrame(rows, f"{cols}, txt string, label string")
+    audit = TableAudit(df, "wide", "label")
+    n_quality = _jobs_for(spark, f"q{width}", lambda: table_quality(audit).collect())
+    n_clean = _jobs_for(spark, f"c{width}", lambda: cleaning.clean(df).table.collect())
+    return n_quality, n_clean
+
+
+def test_no_job_per_column(spark):
+    # Ten times the columns may shift a few adaptive re-planning decisions (broadcast or
+    # not), but must not add jobs per column: 36 more columns stay well under 36 more jobs.
+    narrow, wide = _wide_counts(spark, 4), _wide_counts(spark, 40)
+    for a, b in zip(narrow, wide):
+        assert b - a < 9, (narrow, wide)
