@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import (
-    CATEGORICAL, NUMERICAL, col, column_roles, missing, present, round_half_up, static_role, without_nan,
+    BOOLEAN, CATEGORICAL, NUMERICAL, col, missing, present, round_half_up, static_role, without_nan,
 )
 from ..functions.session import durable
-from .cells import table_cells
+from .cells import table_cells, table_values
 from .quantiles import exact_quantiles, quartile_fences
-from .quality import numeric_values
 
 CHANGE_LOG_SCHEMA = ("step_order int, step string, position int, column_name string, affected bigint, "
                      "fill_number double, fill_text string, lower double, upper double")
@@ -60,18 +59,23 @@ def _positions(df: DataFrame) -> dict[str, int]:
     return {f.name: i for i, f in enumerate(df.schema.fields, start=1)}
 
 
-def median_fills(df: DataFrame, config: AuditConfig = DEFAULT) -> list[tuple]:
+def gap_counts(df: DataFrame) -> dict[str, int]:
+    """Missing cells per column (null, or NaN in a double column), in one pass."""
+    row = df.agg(*[F.count_if(missing(col(f.name), f.dataType)).alias(f"g{i}")
+                   for i, f in enumerate(df.schema.fields)]).first()
+    return {f.name: int(row[f"g{i}"]) for i, f in enumerate(df.schema.fields)}
+
+
+def median_fills(df: DataFrame, config: AuditConfig = DEFAULT, gaps: dict[str, int] | None = None) -> list[tuple]:
     """(position, column, median, filled) for numeric columns with a gap and a present value."""
-    roles = {f.name: NUMERICAL for f in df.schema.fields if static_role(f.dataType) == NUMERICAL}
-    if not roles:
+    gaps = gap_counts(df) if gaps is None else gaps
+    wanted = [f.name for f in df.schema.fields if static_role(f.dataType) == NUMERICAL and gaps[f.name] > 0]
+    if not wanted:
         return []
-    cells = table_cells(df, "t", roles)
     keys = ["ds", "position", "column_name"]
-    gaps = cells.groupBy(*keys).agg(F.count_if(F.col("num").isNull()).alias("filled"))
-    med = exact_quantiles(numeric_values(cells), keys, [0.5], config.quantile_accuracy, few_groups=True)
-    rows = (gaps.where(F.col("filled") > 0).join(med, keys)
-            .select("position", "column_name", "q", "filled").collect())
-    return sorted((r[0], r[1], r[2], r[3]) for r in rows)
+    med = exact_quantiles(table_values(df, "t", wanted), keys, [0.5], config.quantile_accuracy, few_groups=True)
+    rows = med.select("position", "column_name", "q").collect()
+    return sorted((r[0], r[1], r[2], gaps[r[1]]) for r in rows)
 
 
 def apply_median_fills(df: DataFrame, fills: list[tuple]) -> DataFrame:
@@ -86,20 +90,27 @@ def apply_median_fills(df: DataFrame, fills: list[tuple]) -> DataFrame:
     return df.select(*out)
 
 
-def mode_fills(df: DataFrame) -> list[tuple]:
-    """(position, column, mode text, filled) for categorical columns with a gap and a value."""
-    roles = {n: r for n, r in column_roles(df).items() if r == CATEGORICAL}
+def mode_fills(df: DataFrame, gaps: dict[str, int] | None = None) -> list[tuple]:
+    """(position, column, mode text, filled) for categorical columns with a gap and a value.
+
+    Text, timestamp and other non-numeric columns count as categorical, and
+    so does a boolean column with a gap.
+    """
+    gaps = gap_counts(df) if gaps is None else gaps
+    roles = {}
+    for f in df.schema.fields:
+        role = static_role(f.dataType)
+        if gaps[f.name] > 0 and (role == CATEGORICAL or role == BOOLEAN):
+            roles[f.name] = CATEGORICAL
     if not roles:
         return []
     cells = table_cells(df, "t", roles)
     keys = ["ds", "position", "column_name"]
-    gaps = cells.groupBy(*keys).agg(F.count_if(F.col("val").isNull()).alias("filled"))
     counts = cells.where(F.col("val").isNotNull()).groupBy(*keys, "val").agg(F.count("*").alias("cnt"))
     best = counts.groupBy(*keys).agg(
         F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("val").alias("v"))).alias("m"))
-    rows = (gaps.where(F.col("filled") > 0).join(best, keys)
-            .select("position", "column_name", F.col("m.v"), "filled").collect())
-    return sorted((r[0], r[1], r[2], r[3]) for r in rows)
+    rows = best.select("position", "column_name", F.col("m.v")).collect()
+    return sorted((r[0], r[1], r[2], gaps[r[1]]) for r in rows)
 
 
 def apply_mode_fills(df: DataFrame, fills: list[tuple]) -> DataFrame:
@@ -115,18 +126,22 @@ def apply_mode_fills(df: DataFrame, fills: list[tuple]) -> DataFrame:
 
 def outlier_fences(df: DataFrame, config: AuditConfig = DEFAULT) -> list[tuple]:
     """(position, column, lower, upper, clipped) for numeric columns that clipping changes."""
-    roles = {f.name: NUMERICAL for f in df.schema.fields if static_role(f.dataType) == NUMERICAL}
-    if not roles:
+    numeric = [f.name for f in df.schema.fields if static_role(f.dataType) == NUMERICAL]
+    if not numeric:
         return []
-    cells = table_cells(df, "t", roles)
     keys = ["ds", "position", "column_name"]
-    q = exact_quantiles(numeric_values(cells), keys, [0.25, 0.75], config.quantile_accuracy, few_groups=True)
+    values = table_values(df, "t", numeric)
+    q = exact_quantiles(values, keys, [0.25, 0.75], config.quantile_accuracy, few_groups=True)
     fences = quartile_fences(q, keys, config.iqr_multiplier).where(F.col("iqr") != 0)
-    vals = numeric_values(cells).join(fences, keys)
-    clipped = vals.groupBy(*keys, "lower", "upper").agg(
-        F.count_if((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))).alias("clipped"))
-    rows = clipped.where(F.col("clipped") > 0).select("position", "column_name", "lower", "upper", "clipped").collect()
-    return sorted((r[0], r[1], r[2], r[3], r[4]) for r in rows)
+    bounds = {r["column_name"]: (r["lower"], r["upper"]) for r in fences.collect()}
+    if not bounds:
+        return []
+    clipped = df.agg(*[F.count_if((present(col(c), df.schema[c].dataType) < F.lit(lo))
+                                  | (present(col(c), df.schema[c].dataType) > F.lit(hi))).alias(f"k{i}")
+                       for i, (c, (lo, hi)) in enumerate(bounds.items())]).first()
+    positions = {f.name: i for i, f in enumerate(df.schema.fields, start=1)}
+    out = [(positions[c], c, lo, hi, int(clipped[f"k{i}"])) for i, (c, (lo, hi)) in enumerate(bounds.items())]
+    return sorted(r for r in out if r[4] > 0)
 
 
 def apply_fences(df: DataFrame, fences: list[tuple]) -> DataFrame:
@@ -148,9 +163,11 @@ def clean(df: DataFrame, config: AuditConfig = DEFAULT) -> CleanResult:
     before = df.count()
     deduped = durable(drop_duplicates(df))
     removed = before - deduped.count()
-    medians = median_fills(deduped, config)
+    gaps = gap_counts(deduped)
+    medians = median_fills(deduped, config, gaps)
     filled = apply_median_fills(deduped, medians)
-    modes = mode_fills(filled)
+    # Median fills touch numeric columns only, so the text gaps counted above still hold.
+    modes = mode_fills(filled, gaps)
     filled = durable(apply_mode_fills(filled, modes))
     fences = outlier_fences(filled, config)
     table = apply_fences(filled, fences)
