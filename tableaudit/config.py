@@ -54,6 +54,8 @@ class AuditConfig:
     suggestions: int = 3
     # Rank error of the quantile sketch used to bracket exact quantiles.
     quantile_accuracy: int = 10000
+    # Most (dataset, column) groups whose small per-group tables may pass through the driver.
+    local_groups: int = 20000
     target_keywords: tuple[str, ...] = TARGET_KEYWORDS
     sensitive_keywords: tuple[str, ...] = SENSITIVE_KEYWORDS
 

@@ -39,8 +39,12 @@ def distinct_rows(cells: DataFrame) -> DataFrame:
     return cells.join(keep, ["ds", "row_id"], "left_semi")
 
 
-def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT) -> CellCleaning:
-    """Run the four steps; cells need ds, row_id, position, column_name, kind, num, val."""
+def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT, few_groups: bool = False) -> CellCleaning:
+    """Run the four steps; cells need ds, row_id, position, column_name, kind, num, val.
+
+    ``few_groups`` tells that the numerical (ds, column) groups are at most
+    ``config.local_groups`` (see ``exact_quantiles``).
+    """
     rows_before = cells.select("ds", "row_id").distinct().groupBy("ds").agg(F.count("*").alias("before"))
     kept = distinct_rows(cells)
     rows_after = kept.select("ds", "row_id").distinct().groupBy("ds").agg(F.count("*").alias("after"))
@@ -49,7 +53,7 @@ def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT) -> CellCleaning
 
     is_num = F.col("kind") == "numerical"
     is_cat = F.col("kind") == "categorical"
-    med = exact_quantiles(numeric_values(kept), KEYS, [0.5], config.quantile_accuracy).select(
+    med = exact_quantiles(numeric_values(kept), KEYS, [0.5], config.quantile_accuracy, few_groups).select(
         *KEYS, F.col("q").alias("median"))
     counts = kept.where(is_cat & F.col("val").isNotNull()).groupBy(*KEYS, "val").agg(F.count("*").alias("cnt"))
     mode = counts.groupBy(*KEYS).agg(
@@ -63,7 +67,7 @@ def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT) -> CellCleaning
               .drop("median", "mode"))
     filled = durable(filled)
 
-    q = exact_quantiles(numeric_values(filled), KEYS, [0.25, 0.75], config.quantile_accuracy)
+    q = exact_quantiles(numeric_values(filled), KEYS, [0.25, 0.75], config.quantile_accuracy, few_groups)
     fences = quartile_fences(q, KEYS, config.iqr_multiplier).where(F.col("iqr") != 0).select(*KEYS, "lower", "upper")
     low = F.col("num") < F.col("lower")
     high = F.col("num") > F.col("upper")

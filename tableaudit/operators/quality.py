@@ -183,7 +183,7 @@ def target_moments(targets: DataFrame) -> DataFrame:
 
 
 def correlations(cells: DataFrame, ystats: DataFrame, med: DataFrame | None = None,
-                 config: AuditConfig = DEFAULT) -> DataFrame:
+                 config: AuditConfig = DEFAULT, few_groups: bool = False) -> DataFrame:
     """Pearson r of every encoded feature with the row's target ``y``.
 
     Numerical features use median-filled values; booleans 0/1; categorical
@@ -196,7 +196,7 @@ def correlations(cells: DataFrame, ystats: DataFrame, med: DataFrame | None = No
     keys = ["ds", "position", "column_name"]
     c = cells.join(ystats, "ds").withColumn("yc", F.col("y") - F.col("ybar"))
 
-    med = medians(cells, config) if med is None else med
+    med = medians(cells, config, few_groups) if med is None else med
     num = (c.where(F.col("kind").isin("numerical", "boolean"))
            .join(med, keys, "left")
            .withColumn("x", F.coalesce(F.col("num"), F.col("median"))))

@@ -63,9 +63,16 @@ class Uploads:
         # Reused by every check below; saving it keeps their plans short.
         return durable(up.typed_cells(self.cells, self.types))
 
+    @cached_property
+    def few_numeric_groups(self) -> bool:
+        """Whether the numerical columns of all uploads are few enough for small per-column
+        tables to pass through the driver (counted on the small type table)."""
+        n = self.types.where(F.col("inferred_type").isin("bigint", "double")).limit(DEFAULT.local_groups + 1).count()
+        return n <= DEFAULT.local_groups
+
     @cached_property
     def cleaned(self):
-        result = clean_cells(self.typed.withColumn("ds", F.col("upload_id")))
+        result = clean_cells(self.typed.withColumn("ds", F.col("upload_id")), DEFAULT, self.few_numeric_groups)
         result.cells = durable(result.cells)
         return result
 
@@ -227,14 +234,14 @@ def _per_request(u: Uploads, results: DataFrame) -> DataFrame:
     return _analyses(u).select("request_id", "ds").join(results, "ds").drop("ds")
 
 
-def _request_quality(kept: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The five checks per request: ds, check_name, flagged, magnitude, issues_fired."""
+def _request_quality(kept: DataFrame, labelled: DataFrame, few_groups: bool = False) -> DataFrame:
+    """The five checks per audit: ds, check_name, flagged, magnitude, issues_fired."""
     prof = prof_ops.profile(kept)
     complete = q.completeness(prof)
     dups = q.cell_duplicates(kept)
     rows = labelled.groupBy("ds").agg(F.count("*").alias("n"))
     features = kept.where(F.col("column_name") != F.col("target_column"))
-    outl = q.outliers(features, rows)
+    outl = q.outliers(features, rows, few_groups=few_groups)
     # Target as a number: numbers and booleans as they are, text by its rank among the labels.
     classes = labelled.select("ds", "label").distinct()
     codes = rank_codes(classes, ["ds"], "label")
@@ -242,7 +249,7 @@ def _request_quality(kept: DataFrame, labelled: DataFrame) -> DataFrame:
          .select("ds", "row_id", F.when(F.col("tkind") == "categorical", F.col("code").cast("double"))
                  .otherwise(F.col("tnum")).alias("y")))
     ystats = q.target_moments(y)
-    corr = q.correlations(features.join(y, ["ds", "row_id"]), ystats)
+    corr = q.correlations(features.join(y, ["ds", "row_id"]), ystats, few_groups=few_groups)
     leak = q.leakage(corr)
     # A numeric target with more than 10 values is a regression target: no class balance check.
     kinds = labelled.groupBy("ds").agg(F.max("tkind").alias("tkind"), F.count_distinct("label").alias("k"))
@@ -256,7 +263,7 @@ def quality_summary_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five quality checks for every analyze request that passes validation."""
     u = Uploads(spark, data_dir)
     kept, labelled = _request_cells(u, u.typed)
-    checks = _request_quality(kept, labelled).select("ds", "check_name", "flagged", "magnitude")
+    checks = _request_quality(kept, labelled, u.few_numeric_groups).select("ds", "check_name", "flagged", "magnitude")
     return _per_request(u, checks).select("request_id", "check_name", "flagged", "magnitude")
 
 
@@ -264,10 +271,10 @@ def reanalyze_cleaned_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five checks per passing analyze request, on the upload before and after cleaning."""
     u = Uploads(spark, data_dir)
     kept, labelled = _request_cells(u, u.typed)
-    before = _request_quality(kept, labelled)
+    before = _request_quality(kept, labelled, u.few_numeric_groups)
     cleaned = u.cleaned.cells.drop("ds")
     kept2, labelled2 = _request_cells(u, cleaned)
-    after = _request_quality(kept2, labelled2)
+    after = _request_quality(kept2, labelled2, u.few_numeric_groups)
     b = before.select("ds", "check_name", F.col("flagged").alias("flagged_before"),
                       F.col("magnitude").alias("magnitude_before"))
     a = after.select("ds", "check_name", F.col("flagged").alias("flagged_after"),
