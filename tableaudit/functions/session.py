@@ -7,7 +7,9 @@ result with it.
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,28 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# Intermediate tables of this process live under one run folder, removed when
+# the process ends; results (cleaned tables, logs, ledgers) live elsewhere.
+_RUN = uuid.uuid4().hex
+_RUN_FOLDERS: set[str] = set()
+
+
+def _remove_run_folders() -> None:
+    for folder in list(_RUN_FOLDERS):
+        path = folder[len("file:"):] if folder.startswith("file:") else folder
+        if "://" not in path and os.path.isdir(path):
+            shutil.rmtree(path, ignore_errors=True)
+
+
+atexit.register(_remove_run_folders)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    folder = f"{checkpoint_root(spark).rstrip('/')}/tableaudit-run-{_RUN}"
+    _RUN_FOLDERS.add(folder)
+    return folder
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Save a reused intermediate table as Parquet in the shared checkpoint folder
     and continue from the saved copy.
@@ -66,7 +90,7 @@ def durable(df: DataFrame) -> DataFrame:
     them. Parquet keeps the write fast and lets later reads prune columns.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = f"{_run_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
