@@ -89,13 +89,16 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accu
     if few_groups:
         targets = spark.createDataFrame(targets.collect(), targets.schema)
         res = _select(values, targets, keys)
-        res = spark.createDataFrame(res.collect(), res.schema)
+        rows = res.collect()
+        missed = any(not r["ok"] for r in rows)
+        res = spark.createDataFrame(rows, res.schema)
     else:
         # One row per group and probability, computed once and reused by the selection.
         targets = durable(targets)
         res = durable(_select(values, targets, keys))
-    bad = res.where(~F.col("ok")).select(*keys, "pi", "prob", "m", "pos", "r0", "r1")
-    if not bad.isEmpty():
+        missed = not res.where(~F.col("ok")).isEmpty()
+    if missed:
+        bad = res.where(~F.col("ok")).select(*keys, "pi", "prob", "m", "pos", "r0", "r1")
         wide = bad.withColumn("a", F.lit(-_INF)).withColumn("b", F.lit(_INF))
         redo = _select(values.join(bad.select(*keys).distinct(), keys, "left_semi"), wide, keys)
         res = res.where(F.col("ok")).unionByName(redo.select(res.columns))

@@ -104,3 +104,21 @@ def test_cap_is_exact_and_independent(spark):
     capped = cap_rows(df, 1000, 42)
     assert capped.where("in_sample").count() == 1000
     assert cap_rows(df, 5000, 42).where("in_sample").count() == 3000
+
+
+def test_exact_quantiles_fall_back_when_the_bracket_misses(spark, monkeypatch):
+    from tableaudit.operators import quantiles as qq
+    xs = [5.0, 1.0, 9.0, 3.0, 7.0, 2.0, 8.0, 4.0, 6.0, 10.0]
+    df = spark.createDataFrame([(1, x) for x in xs], "g int, x double")
+    original = qq._targets
+
+    def wrong_bracket(*args, **kwargs):
+        # A bracket around the largest value, far from the wanted ranks.
+        return original(*args, **kwargs).withColumn("a", F.lit(10.0)).withColumn("b", F.lit(10.0))
+
+    monkeypatch.setattr(qq, "_targets", wrong_bracket)
+    res = qq._select(df, qq._targets(df, ["g"], [0.5], 10000, 4e-4), ["g"]).collect()
+    assert not res[0]["ok"]
+    for few in (True, False):
+        got = {r["prob"]: r["q"] for r in qq.exact_quantiles(df, ["g"], [0.25, 0.5], few_groups=few).collect()}
+        assert got == {0.25: np.quantile(np.array(xs), 0.25), 0.5: np.quantile(np.array(xs), 0.5)}
