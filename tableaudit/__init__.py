@@ -27,10 +27,11 @@ def analyze(df: DataFrame, target: str, config: AuditConfig = DEFAULT):
     return run(df, target, "table", config)
 
 
-def clean(df: DataFrame, config: AuditConfig = DEFAULT):
-    """Deduplicate, fill and clip ``df``; returns the table, change log and what changed."""
+def clean(df: DataFrame, config: AuditConfig = DEFAULT, exclude: tuple[str, ...] = ()):
+    """Deduplicate, fill and clip ``df`` (columns in ``exclude`` are left as they are);
+    returns the table, change log and what changed."""
     from .operators.cleaning import clean as run
-    return run(df, config)
+    return run(df, config, exclude)
 
 
 __all__ = ["AuditConfig", "DEFAULT", "analyze", "clean", "suggest_targets"]

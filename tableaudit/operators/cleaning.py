@@ -66,10 +66,12 @@ def gap_counts(df: DataFrame) -> dict[str, int]:
     return {f.name: int(row[f"g{i}"]) for i, f in enumerate(df.schema.fields)}
 
 
-def median_fills(df: DataFrame, config: AuditConfig = DEFAULT, gaps: dict[str, int] | None = None) -> list[tuple]:
+def median_fills(df: DataFrame, config: AuditConfig = DEFAULT, gaps: dict[str, int] | None = None,
+                 exclude: tuple[str, ...] = ()) -> list[tuple]:
     """(position, column, median, filled) for numeric columns with a gap and a present value."""
     gaps = gap_counts(df) if gaps is None else gaps
-    wanted = [f.name for f in df.schema.fields if static_role(f.dataType) == NUMERICAL and gaps[f.name] > 0]
+    wanted = [f.name for f in df.schema.fields
+              if static_role(f.dataType) == NUMERICAL and gaps[f.name] > 0 and f.name not in exclude]
     if not wanted:
         return []
     keys = ["ds", "position", "column_name"]
@@ -90,7 +92,7 @@ def apply_median_fills(df: DataFrame, fills: list[tuple]) -> DataFrame:
     return df.select(*out)
 
 
-def mode_fills(df: DataFrame, gaps: dict[str, int] | None = None) -> list[tuple]:
+def mode_fills(df: DataFrame, gaps: dict[str, int] | None = None, exclude: tuple[str, ...] = ()) -> list[tuple]:
     """(position, column, mode text, filled) for categorical columns with a gap and a value.
 
     Text, timestamp and other non-numeric columns count as categorical, and
@@ -100,7 +102,7 @@ def mode_fills(df: DataFrame, gaps: dict[str, int] | None = None) -> list[tuple]
     roles = {}
     for f in df.schema.fields:
         role = static_role(f.dataType)
-        if gaps[f.name] > 0 and (role == CATEGORICAL or role == BOOLEAN):
+        if gaps[f.name] > 0 and (role == CATEGORICAL or role == BOOLEAN) and f.name not in exclude:
             roles[f.name] = CATEGORICAL
     if not roles:
         return []
@@ -124,9 +126,9 @@ def apply_mode_fills(df: DataFrame, fills: list[tuple]) -> DataFrame:
     return df.select(*out)
 
 
-def outlier_fences(df: DataFrame, config: AuditConfig = DEFAULT) -> list[tuple]:
+def outlier_fences(df: DataFrame, config: AuditConfig = DEFAULT, exclude: tuple[str, ...] = ()) -> list[tuple]:
     """(position, column, lower, upper, clipped) for numeric columns that clipping changes."""
-    numeric = [f.name for f in df.schema.fields if static_role(f.dataType) == NUMERICAL]
+    numeric = [f.name for f in df.schema.fields if static_role(f.dataType) == NUMERICAL and f.name not in exclude]
     if not numeric:
         return []
     keys = ["ds", "position", "column_name"]
@@ -157,19 +159,23 @@ def apply_fences(df: DataFrame, fences: list[tuple]) -> DataFrame:
     return df.select(*out)
 
 
-def clean(df: DataFrame, config: AuditConfig = DEFAULT) -> CleanResult:
-    """Run the four repair steps and record what each changed."""
+def clean(df: DataFrame, config: AuditConfig = DEFAULT, exclude: tuple[str, ...] = ()) -> CleanResult:
+    """Run the four repair steps and record what each changed.
+
+    Columns named in ``exclude`` (for example the label) are never filled or
+    clipped; they still take part in finding duplicate rows.
+    """
     spark = df.sparkSession
     before = df.count()
     deduped = durable(drop_duplicates(df))
     removed = before - deduped.count()
     gaps = gap_counts(deduped)
-    medians = median_fills(deduped, config, gaps)
+    medians = median_fills(deduped, config, gaps, exclude)
     filled = apply_median_fills(deduped, medians)
     # Median fills touch numeric columns only, so the text gaps counted above still hold.
-    modes = mode_fills(filled, gaps)
+    modes = mode_fills(filled, gaps, exclude)
     filled = durable(apply_mode_fills(filled, modes))
-    fences = outlier_fences(filled, config)
+    fences = outlier_fences(filled, config, exclude)
     table = apply_fences(filled, fences)
     log = change_log(spark, removed, medians, modes, fences)
     return CleanResult(table, log, removed, medians, modes, fences)

@@ -119,3 +119,11 @@ def test_nan_is_missing(spark):
     assert prof["x"] == 2
     assert q.table_duplicates(df, "t").first()["duplicate_count"] == 1
     assert F is not None
+
+
+def test_cleaning_can_leave_the_label_alone(tiny):
+    result = cl.clean(tiny, exclude=("label", "income"))
+    assert [c for _, c, _, _ in result.modes] == ["city"]
+    assert all(c != "income" for _, c, _, _, _ in result.fences)
+    labels = {r["label"] for r in result.table.select("label").collect()}
+    assert None in labels
