@@ -64,7 +64,7 @@ def target_scores(prof: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
         + F.when(F.col("position") == F.col("_last"), 20).otherwise(0)
         + F.when(numeric & (d >= 2) & (d <= 10), 25).otherwise(0)
         + F.when(~numeric & (d >= 2) & (d <= 20), 20).otherwise(0)
-        - F.when(F.col("missing") / F.col("rows") > 0.3, 30).otherwise(0)
+        - F.when(F.coalesce(F.try_divide(F.col("missing"), F.col("rows")), F.lit(0.0)) > 0.3, 30).otherwise(0)
         - F.when(d <= 1, 50).otherwise(0)
     )
     return (prof.withColumn("_last", last)

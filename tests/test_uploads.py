@@ -84,3 +84,26 @@ def test_clean_requests_remove_gaps(spark, sf001):
     for r in rows:
         per_upload.setdefault(r["upload_id"], set()).add((r["rows_after"], r["missing_after"]))
     assert all(len(v) == 1 for v in per_upload.values())
+
+
+def test_hand_made_uploads(spark):
+    # Made-up files: a header-only CSV, a CSV with an over-long row, a JSON split document,
+    # a text file and a file without extension.
+    files = [
+        (1, "empty_rows.csv", b"a,b,label\n"),
+        (2, "bad.csv", b"a,b\n1,2\n3,4,5\n"),
+        (3, "split.JSON", b'{"columns": ["x", "y"], "index": [0, 1], "data": [[1, "p"], [2, null]]}'),
+        (4, "notes.txt", b"hello"),
+        (5, "noext", b"a\n1\n"),
+    ]
+    df = spark.createDataFrame(files, "upload_id long, file_name string, content binary")
+    u = uj.Uploads(spark, "unused", uploads=df)
+    st = {r["upload_id"]: (r["extension"], r["status"], r["columns"], r["data_rows"]) for r in u.status.collect()}
+    assert st == {1: ("csv", "converted", 3, 0), 2: ("csv", "failed", 0, 0), 3: ("json", "converted", 2, 2),
+                  4: ("txt", "rejected", 0, 0), 5: (None, "rejected", 0, 0)}
+    types = {(r["upload_id"], r["column_name"]): r["inferred_type"] for r in u.types.collect()}
+    assert types[(1, "a")] == "double" and types[(3, "x")] == "bigint" and types[(3, "y")] == "string"
+    from tableaudit.operators import profile as prof_ops
+    top = prof_ops.suggest_targets(uj._upload_profile(u)).where("ds = 1").orderBy("rank").collect()
+    assert [r["column_name"] for r in top] == ["label", "a", "b"]
+    assert top[0]["score"] == 40 + 20 - 50
