@@ -121,7 +121,7 @@ def typed_cells(cells: DataFrame, types: DataFrame, ds: str = "upload_id") -> Da
     t = cells.join(types.select("upload_id", "column_position", "inferred_type"), ["upload_id", "column_position"])
     it = F.col("inferred_type")
     kind = F.when(it.isin("bigint", "double"), "numerical").when(it == "boolean", "boolean").otherwise("categorical")
-    num = (F.when(it.isin("bigint", "double"), F.trim(F.col("value")).cast("double"))
+    num = (F.when(it.isin("bigint", "double"), F.trim(F.col("value")).try_cast("double"))
            .when(it == "boolean", (F.lower(F.col("value")) == "true").cast("double")))
     val = (F.when(it.isin("bigint", "double"), number_text(num))
            .when(it == "boolean", F.lower(F.col("value")))
