@@ -42,9 +42,15 @@ def present(c: Column | str, dt: T.DataType) -> Column:
 
 
 def round_half_up(c: Column, digits: int) -> Column:
-    """Round half up in doubles: floor(x * 10^d + 0.5) / 10^d."""
+    """Round half up in doubles: floor(x * 10^d + 0.5) / 10^d.
+
+    Doubles at or beyond 2^52 have no fractional part, so they skip ``floor``
+    (whose integer result would overflow for very large values).
+    """
     scale = float(10 ** digits)
-    return F.floor(c * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
+    y = c * F.lit(scale) + F.lit(0.5)
+    floored = F.when(F.abs(y) < F.lit(float(2 ** 52)), F.floor(y).cast("double")).otherwise(y)
+    return floored / F.lit(scale)
 
 
 def text_of(c: Column, dt: T.DataType) -> Column:
