@@ -49,6 +49,28 @@ def _contains_any(name: Column, words: tuple[str, ...]) -> Column:
     return cond
 
 
+def target_score_terms(prof: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
+    """Each term of the target score per column, and their sum: ds, position, column_name,
+    name_points, last_points, values_points, missing_points, constant_points, score."""
+    last = F.max("position").over(Window.partitionBy("ds"))
+    d = F.col("distinct_count")
+    numeric = is_numeric(F.col("kind"))
+    share = F.coalesce(F.try_divide(F.col("missing"), F.col("rows")), F.lit(0.0))
+    terms = prof.withColumn("_last", last).select(
+        "ds", "position", "column_name",
+        F.when(_contains_any(F.col("column_name"), config.target_keywords), 40).otherwise(0).alias("name_points"),
+        F.when(F.col("position") == F.col("_last"), 20).otherwise(0).alias("last_points"),
+        (F.when(numeric & (d >= 2) & (d <= 10), 25).when(~numeric & (d >= 2) & (d <= 20), 20)
+         .otherwise(0)).alias("values_points"),
+        F.when(share > 0.3, -30).otherwise(0).alias("missing_points"),
+        F.when(d <= 1, -50).otherwise(0).alias("constant_points"))
+    total = (F.col("name_points") + F.col("last_points") + F.col("values_points")
+             + F.col("missing_points") + F.col("constant_points"))
+    cols = ["name_points", "last_points", "values_points", "missing_points", "constant_points"]
+    return terms.select("ds", "position", "column_name", *[F.col(c).cast("int").alias(c) for c in cols],
+                        total.cast("int").alias("score"))
+
+
 def target_scores(prof: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
     """Score each column as a likely target; higher is more likely.
 

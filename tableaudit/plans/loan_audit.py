@@ -211,6 +211,13 @@ def suggest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof_ops.suggest_targets(p, DEFAULT).withColumnRenamed("ds", "table_name")
 
 
+def target_score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of both raw tables with each term of its target score, so a reader can
+    see why a column was or was not suggested."""
+    p = _raw_profiles(spark, data_dir)
+    return prof_ops.target_score_terms(p, DEFAULT).withColumnRenamed("ds", "table_name")
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the raw loan table with fixed-memory distinct estimates."""
     loans = TableAudit(read_table(spark, data_dir, LOANS), LOANS)
