@@ -55,10 +55,6 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return without_nan(df).dropDuplicates()
 
 
-def _positions(df: DataFrame) -> dict[str, int]:
-    return {f.name: i for i, f in enumerate(df.schema.fields, start=1)}
-
-
 def gap_counts(df: DataFrame) -> dict[str, int]:
     """Missing cells per column (null, or NaN in a double column), in one pass."""
     row = df.agg(*[F.count_if(missing(col(f.name), f.dataType)).alias(f"g{i}")

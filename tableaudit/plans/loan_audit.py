@@ -31,12 +31,6 @@ def loan_audit(spark: SparkSession, data_dir: str) -> TableAudit:
     return TableAudit(read_table(spark, data_dir, LOANS), LOANS, LOAN_TARGET)
 
 
-def _positions(audit: TableAudit) -> DataFrame:
-    spark = audit.df.sparkSession
-    return spark.createDataFrame([(i + 1, c) for i, c in enumerate(audit.columns)],
-                                 "position int, column_name string")
-
-
 # ------------------------------------------------------------------ rows and roles
 
 def drop_missing_target(spark: SparkSession, data_dir: str) -> DataFrame:

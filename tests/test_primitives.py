@@ -1,7 +1,6 @@
 """Exact quantiles, histograms, ranks and splits against brute-force NumPy/Python versions."""
 
 import numpy as np
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
