@@ -32,11 +32,13 @@ class CellCleaning:
     log: DataFrame          # ds, step_order, step, position, column_name, affected, fill_number, fill_text, lower, upper
 
 
-def distinct_rows(cells: DataFrame) -> DataFrame:
-    """Cells of the first copy (lowest row_id) of every distinct row per dataset."""
-    sig = row_signatures(cells)
+def distinct_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of the first copy (lowest row_id) of every distinct row per dataset, and
+    per dataset the rows before and after (ds, before, after)."""
+    sig = durable(row_signatures(cells))
     keep = sig.groupBy("ds", "sig").agg(F.min("row_id").alias("row_id")).select("ds", "row_id")
-    return cells.join(keep, ["ds", "row_id"], "left_semi")
+    counts = sig.groupBy("ds").agg(F.count("*").alias("before"), F.count_distinct("sig").alias("after"))
+    return cells.join(keep, ["ds", "row_id"], "left_semi"), counts
 
 
 def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT, few_groups: bool = False) -> CellCleaning:
@@ -45,11 +47,10 @@ def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT, few_groups: boo
     ``few_groups`` tells that the numerical (ds, column) groups are at most
     ``config.local_groups`` (see ``exact_quantiles``).
     """
-    rows_before = cells.select("ds", "row_id").distinct().groupBy("ds").agg(F.count("*").alias("before"))
-    kept = distinct_rows(cells)
-    rows_after = kept.select("ds", "row_id").distinct().groupBy("ds").agg(F.count("*").alias("after"))
-    removed = (rows_before.join(rows_after, "ds", "left")
-               .select("ds", (F.col("before") - F.coalesce(F.col("after"), F.lit(0))).alias("affected")))
+    kept, counts = distinct_rows(cells)
+    # Every later step reads the kept rows; saving them runs the row comparison once.
+    kept = durable(kept)
+    removed = counts.select("ds", (F.col("before") - F.col("after")).alias("affected"))
 
     is_num = F.col("kind") == "numerical"
     is_cat = F.col("kind") == "categorical"
