@@ -107,3 +107,24 @@ def test_hand_made_uploads(spark):
     top = prof_ops.suggest_targets(uj._upload_profile(u)).where("ds = 1").orderBy("rank").collect()
     assert [r["column_name"] for r in top] == ["label", "a", "b"]
     assert top[0]["score"] == 40 + 20 - 50
+
+
+def test_written_csv_folders_read_back_to_the_cells(spark, sf001, scratch):
+    import glob
+    u = uj.Uploads(spark, sf001)
+    out = os.path.join(scratch, "std")
+    uj.write_standard_csv(u.parsed, out)
+    cells = u.cells.toPandas()
+    folders = glob.glob(os.path.join(out, "upload_id=*"))
+    converted = u.status.where("status = 'converted'").count()
+    assert len(folders) == converted
+    for folder in folders:
+        uid = int(folder.rsplit("=", 1)[1])
+        parts = sorted(glob.glob(os.path.join(folder, "part-*")))
+        text = "".join(open(p, encoding="utf-8").read() for p in parts)
+        frame = pd.read_csv(io.StringIO(text), dtype=str, keep_default_na=False, na_values=[""])
+        mine = cells[cells.upload_id == uid]
+        assert len(frame) * len(frame.columns) == len(mine)
+        for (r, p), v in zip(mine[["row_number", "column_position"]].itertuples(index=False), mine.value):
+            want = frame.iat[r - 1, p - 1]
+            assert (v is None and pd.isna(want)) or v == want
