@@ -120,6 +120,7 @@ def analyze(df: DataFrame, target: str, ds: str = "table", config: AuditConfig =
     gap, disparities = None, []
     try:
         b = run_baseline(audit)
+        report.warnings.extend(b.prep.warnings)
         s["model_metrics"] = _metrics(b)
         gap = s["model_metrics"].first()["train_test_gap"]
         test = b.scored.where(F.col("is_test"))
