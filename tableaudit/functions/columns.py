@@ -108,6 +108,18 @@ def column_roles(df: DataFrame, exclude: tuple[str, ...] = ()) -> dict[str, str]
     return roles
 
 
+def check_names(df: DataFrame) -> None:
+    """Refuse column names that differ only by case: Spark resolves names without case by
+    default, so such columns cannot be told apart in expressions."""
+    seen: dict[str, str] = {}
+    for name in df.columns:
+        key = name.lower()
+        if key in seen and df.sparkSession.conf.get("spark.sql.caseSensitive", "false") != "true":
+            raise ValueError(f"columns {seen[key]!r} and {name!r} differ only by case; rename one "
+                             "or set spark.sql.caseSensitive=true")
+        seen[key] = name
+
+
 def without_nan(df: DataFrame) -> DataFrame:
     """Replace NaN by null in floating-point columns, keeping names and order."""
     out = []

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import (
-    BOOLEAN, CATEGORICAL, NUMERICAL, col, missing, present, round_half_up, static_role, without_nan,
+    BOOLEAN, CATEGORICAL, NUMERICAL, check_names, col, missing, present, round_half_up, static_role, without_nan,
 )
 from ..functions.session import durable
 from .cells import table_cells, table_values
@@ -161,6 +161,7 @@ def clean(df: DataFrame, config: AuditConfig = DEFAULT, exclude: tuple[str, ...]
     Columns named in ``exclude`` (for example the label) are never filled or
     clipped; they still take part in finding duplicate rows.
     """
+    check_names(df)
     spark = df.sparkSession
     before = df.count()
     deduped = durable(drop_duplicates(df))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import (
-    CATEGORICAL, NUMERICAL, col, column_roles, is_number_type, missing, text_of,
+    CATEGORICAL, NUMERICAL, check_names, col, column_roles, is_number_type, missing, text_of,
 )
 from ..operators.cells import table_cells, table_values
 from ..operators.encoding import rank_codes
@@ -29,6 +29,7 @@ class TableAudit:
     """A table with an optional target: rows without a target are dropped first."""
 
     def __init__(self, df: DataFrame, ds: str, target: str | None = None, config: AuditConfig = DEFAULT):
+        check_names(df)
         self.raw = df
         self.ds = ds
         self.target = target

@@ -89,3 +89,14 @@ def test_too_few_labels_and_unknown_target(spark):
     assert tableaudit.analyze(df, "label").validation_status == "error"
     assert tableaudit.analyze(df, "nope").validation_status == "error"
     assert tableaudit.analyze(df, "").validation_status == "failed"
+
+
+def test_names_differing_only_by_case_are_refused(spark):
+    import pytest
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        df = spark.createDataFrame([(1, 2)], "a long, A long")
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    with pytest.raises(ValueError):
+        TableAudit(df, "t")
