@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT
 from ..operators import fairness as fair
 from ..operators import metrics as m
-from ..operators.encoding import rank_codes
 from ..operators.report import ADVICE_SCHEMA, advice
 from .tables import read_table
 
@@ -124,34 +123,6 @@ def prediction_sample(spark: SparkSession, data_dir: str, model: str = "tree_dep
                          F.max(F.greatest("actual", "predicted")).over(w).alias("range_max"))
 
 
-def confusion_matrix_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts over the 15 most frequent career paths, from a stand-in
-    prediction that takes the next label (in code-point order) on every fifth profile."""
-    careers = read_table(spark, data_dir, "career_profiles").where(F.col("recommended_career_path").isNotNull())
-    labels = careers.select(F.lit(1).alias("ds"), F.col("recommended_career_path").alias("label")).distinct()
-    coded = rank_codes(labels, ["ds"], "label")
-    k = coded.groupBy("ds").agg(F.count("*").alias("k"))
-    nxt = (coded.join(k, "ds").withColumn("next_code", (F.col("code") + 1) % F.col("k"))
-           .alias("a").join(coded.alias("b"), (F.col("a.ds") == F.col("b.ds")) & (F.col("a.next_code") == F.col("b.code")))
-           .select(F.col("a.label").alias("actual"), F.col("b.label").alias("next_label")))
-    scored = (careers.select(F.col("profile_id"), F.col("recommended_career_path").alias("actual"))
-              .join(nxt, "actual")
-              .withColumn("predicted", F.when(F.col("profile_id") % 5 == 0, F.col("next_label")).otherwise(F.col("actual"))))
-    counts = scored.groupBy("actual").agg(F.count("*").alias("n"))
-    # The ranking spans one row per class label.
-    w = Window.orderBy(F.desc("n"), F.asc("actual"))
-    top = counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= DEFAULT.matrix_classes).select("actual")
-    kept = (scored.join(top, "actual", "left_semi")
-            .join(top.withColumnRenamed("actual", "predicted"), "predicted", "left_semi"))
-    pairs = kept.groupBy("actual", "predicted").agg(F.count("*").alias("row_count"))
-    # Every pair of kept labels, from the bounded list of at most 15 labels.
-    kept_labels = top.agg(F.collect_list("actual").alias("labels"))
-    grid = (kept_labels.select(F.explode("labels").alias("actual"), "labels")
-            .select("actual", F.explode("labels").alias("predicted")))
-    out = grid.join(pairs, ["actual", "predicted"], "left")
-    return out.select("actual", "predicted", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
-
-
 # ------------------------------------------------------------------ advice
 
 def recommendations(spark: SparkSession, data_dir: str, model: str = "tree_depth7") -> DataFrame:
