@@ -305,7 +305,8 @@ def _clean_uploads(u: Uploads, out: str | None):
                   .select("upload_id", F.lit(0).cast("long").alias("row_id"), up.csv_line(F.col("column_names")).alias("value")))
         (header.unionByName(rows).repartition("upload_id").sortWithinPartitions("upload_id", "row_id")
          .select("upload_id", "value").write.partitionBy("upload_id").text(f"{out}/cleaned"))
-        result.log.withColumnRenamed("ds", "upload_id").write.partitionBy("upload_id").parquet(f"{out}/change_log")
+        # One change-log table keyed by upload_id: a folder per upload would not scale.
+        result.log.withColumnRenamed("ds", "upload_id").write.parquet(f"{out}/change_log")
     return counts
 
 
