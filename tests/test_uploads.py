@@ -128,3 +128,45 @@ def test_written_csv_folders_read_back_to_the_cells(spark, sf001, scratch):
         for (r, p), v in zip(mine[["row_number", "column_position"]].itertuples(index=False), mine.value):
             want = frame.iat[r - 1, p - 1]
             assert (v is None and pd.isna(want)) or v == want
+
+
+def _same(mine, theirs):
+    if mine is None:
+        return theirs is None or (isinstance(theirs, float) and pd.isna(theirs))
+    import numpy as np
+    if isinstance(theirs, (bool, np.bool_)):
+        return mine == ("true" if theirs else "false")
+    if isinstance(theirs, (int, float, np.integer, np.floating)):
+        # pandas parses JSON floats with a fast, last-digit-imprecise routine.
+        import math
+        return math.isclose(float(mine), float(theirs), rel_tol=1e-12)
+    return mine == theirs
+
+
+def test_json_cells_match_pandas(spark, sf001, uploads):
+    layouts = {r["upload_id"]: r["layout"] for r in
+               uj.Uploads(spark, sf001).parsed.select("upload_id", "layout").collect()}
+    scans = {"records": uj.json_records_scan, "lines": uj.json_records_scan,
+             "split": uj.json_split_scan, "columns": uj.json_columns_scan}
+    cells = {name: f(spark, sf001).toPandas() for name, f in
+             [("records", uj.json_records_scan), ("split", uj.json_split_scan), ("columns", uj.json_columns_scan)]}
+    checked = 0
+    for _, u in uploads.iterrows():
+        layout = layouts.get(u.upload_id)
+        if extension(u.file_name) != "json" or layout is None:
+            continue
+        text = bytes(u.content).decode("utf-8")
+        orient = {"records": "records", "lines": "records", "split": "split", "columns": "columns"}[layout]
+        frame = pd.read_json(io.StringIO(text), orient=orient, lines=(layout == "lines"), dtype=False,
+                             convert_dates=False)
+        mine = cells["records" if layout in ("records", "lines") else layout]
+        mine = mine[mine.upload_id == u.upload_id]
+        assert [str(c) for c in frame.columns] == list(
+            mine.sort_values("column_position").drop_duplicates("column_position").column_name)
+        assert len(mine) == frame.size
+        for (r, p), v in zip(mine[["row_number", "column_position"]].itertuples(index=False), mine.value):
+            want = frame.iat[r - 1, p - 1]
+            assert _same(v, want), (u.file_name, r, p, v, want)
+        checked += 1
+    assert checked >= 3
+    assert scans
