@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT
+from ..functions.columns import col
 from ..functions.session import durable, new_output_dir
 from ..operators import cleaning as cl
 from ..operators import quality as q
@@ -125,7 +126,7 @@ def table_quality(audit: TableAudit) -> DataFrame:
 
 def _many_values(audit: TableAudit) -> bool:
     limit = audit.config.max_classes_numeric_target
-    return audit.df.select(audit.target).distinct().limit(limit + 1).count() > limit
+    return audit.df.select(col(audit.target)).distinct().limit(limit + 1).count() > limit
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
