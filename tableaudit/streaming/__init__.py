@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: live monitors over the loan export and upload conversion as
+files arrive."""

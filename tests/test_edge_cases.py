@@ -100,3 +100,16 @@ def test_names_differing_only_by_case_are_refused(spark):
         spark.conf.set("spark.sql.caseSensitive", "false")
     with pytest.raises(ValueError):
         TableAudit(df, "t")
+
+
+def test_awkward_column_names(spark):
+    rows = [(float(i % 13), f"c{i % 3}" if i % 7 else None, "y" if i % 4 else "n") for i in range(80)]
+    df = spark.createDataFrame(rows, "`my col` double, `a.b` string, `label x` string")
+    report = tableaudit.analyze(df, "label x").to_dict()
+    assert report["validation_status"] == "passed"
+    assert {r["column_name"] for r in report["missing_values"]} == {"a.b"}
+    cleaned = tableaudit.clean(df)
+    assert cleaned.table.columns == ["my col", "a.b", "label x"]
+    assert [c for _, c, _, _ in cleaned.modes] == ["a.b"]
+    top = tableaudit.suggest_targets(df).orderBy("rank").first()
+    assert top["column_name"] == "label x"
