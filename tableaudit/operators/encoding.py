@@ -19,13 +19,19 @@ from ..functions.session import durable
 NAN_TEXT = "nan"
 
 
-def rank_codes(distinct: DataFrame, keys: list[str], order_col: str, code_col: str = "code") -> DataFrame:
+def rank_codes(distinct: DataFrame, keys: list[str], order_col: str, code_col: str = "code",
+               rows_per_partition: int = 2_000_000) -> DataFrame:
     """Add ``code``: the 0-based rank of ``order_col`` within each ``keys`` group.
 
-    ``distinct`` must hold each (keys, order_col) once.
+    ``distinct`` must hold each (keys, order_col) once. It is saved first (range
+    partitioning samples its input, which would otherwise compute it twice), and
+    its row count sets the number of range partitions, so no ranking task holds
+    more than about ``rows_per_partition`` values.
     """
     spark = distinct.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = durable(distinct)
+    n = distinct.count()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // rows_per_partition), 1)
     ranged = (distinct.repartitionByRange(parts, *keys, order_col)
               .sortWithinPartitions(*keys, order_col))
     # Ids are taken in the stage that range-partitions and sorts, then saved, so
