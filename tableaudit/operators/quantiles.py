@@ -16,6 +16,8 @@ between order statistics at position ``p * (m - 1)``, as NumPy does.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,35 @@ def _select(values: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame
                       F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+def _narrow(values: DataFrame, targets: DataFrame, keys: list[str], accuracy: int, slices: int) -> DataFrame:
+    """Narrow wide brackets with one more pass over the values inside them.
+
+    The inside values get a grid of sketch quantiles (``slices`` equal steps);
+    the wanted ranks, taken relative to the inside values, fall in known grid
+    slices, and the new bracket spans those slices and one more on each side
+    (padded by several times the grid sketch's rank error).
+    """
+    cols = targets.columns
+    # The grid sketch errs by at most slices / grid_accuracy slices; the pad covers four times that.
+    grid_accuracy = max(accuracy, 10 * slices)
+    pad = math.ceil(4 * slices / grid_accuracy) + 1
+    joined = values.join(targets.select(*keys, "pi", "a", "b"), keys)
+    inside = (F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b"))
+    grid = F.array(*[F.lit(i / slices) for i in range(slices + 1)])
+    stats = joined.groupBy(*keys, "pi").agg(
+        F.count_if(F.col("x") < F.col("a")).alias("_below"),
+        F.count_if(inside).alias("_inside"),
+        F.percentile_approx(F.when(inside, F.col("x")), grid, grid_accuracy).alias("_cuts"))
+    t = targets.join(stats, keys + ["pi"], "left")
+    span = F.greatest(F.col("_inside") - 1, F.lit(1)).cast("double")
+    lo = F.floor((F.col("r0") - F.col("_below")) / span * slices) - pad
+    hi = F.ceil((F.col("r1") - F.col("_below")) / span * slices) + pad
+    usable = F.col("_cuts").isNotNull() & (F.col("_inside") > 1)
+    new_a = F.when(usable & (lo > 0), F.element_at("_cuts", (lo + 1).cast("int"))).otherwise(F.col("a"))
+    new_b = F.when(usable & (hi < slices), F.element_at("_cuts", (hi + 1).cast("int"))).otherwise(F.col("b"))
+    return t.withColumn("a", new_a.cast("double")).withColumn("b", new_b.cast("double")).select(*cols)
+
+
 def _lerp(v0, v1, t):
     # NumPy's linear interpolation, including its form for t >= 0.5.
     d = v1 - v0
@@ -72,7 +103,7 @@ def _lerp(v0, v1, t):
 
 
 def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000,
-                    few_groups: bool = False) -> DataFrame:
+                    few_groups: bool = False, bracket_rows: int = 5_000_000) -> DataFrame:
     """Exact linear-interpolated quantiles of ``x`` per group of ``keys``.
 
     ``values`` holds the group keys and a non-null double column ``x``.
@@ -82,12 +113,21 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accu
     one table): the small per-group tables then travel through the driver as
     local relations. Otherwise, when groups grow with the data (for example
     one per uploaded file and column), they are saved to the checkpoint folder.
+
+    A group so large that its bracket would hold more than about
+    ``bracket_rows`` values has its bracket narrowed by one more pass first.
     """
     values = values.select(*keys, "x")
     spark = values.sparkSession
-    targets = _targets(values, keys, probs, accuracy, 4.0 / accuracy)
+    margin = 4.0 / accuracy
+    targets = _targets(values, keys, probs, accuracy, margin)
+    wide = F.col("m") * F.lit(2 * margin) > F.lit(bracket_rows)
     if few_groups:
         targets = spark.createDataFrame(targets.collect(), targets.schema)
+        if not targets.where(wide).isEmpty():
+            targets = spark.createDataFrame(
+                _narrow(values, targets.where(wide), keys, accuracy, 1000).unionByName(targets.where(~wide))
+                .collect(), targets.schema)
         res = _select(values, targets, keys)
         rows = res.collect()
         missed = any(not r["ok"] for r in rows)
@@ -95,6 +135,9 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accu
     else:
         # One row per group and probability, computed once and reused by the selection.
         targets = durable(targets)
+        if not targets.where(wide).isEmpty():
+            targets = durable(_narrow(values, targets.where(wide), keys, accuracy, 1000)
+                              .unionByName(targets.where(~wide)))
         res = durable(_select(values, targets, keys))
         missed = not res.where(~F.col("ok")).isEmpty()
     if missed:

@@ -121,3 +121,34 @@ def test_exact_quantiles_fall_back_when_the_bracket_misses(spark, monkeypatch):
     for few in (True, False):
         got = {r["prob"]: r["q"] for r in qq.exact_quantiles(df, ["g"], [0.25, 0.5], few_groups=few).collect()}
         assert got == {0.25: np.quantile(np.array(xs), 0.25), 0.5: np.quantile(np.array(xs), 0.5)}
+
+
+def test_wide_brackets_are_narrowed_and_stay_exact(spark, monkeypatch):
+    from tableaudit.operators import quantiles as qq
+    rng = np.random.default_rng(3)
+    xs = np.concatenate([rng.normal(size=6000), np.full(500, 0.25), rng.integers(0, 20, 500).astype(float)])
+    df = spark.createDataFrame([(1, float(x)) for x in xs] + [(2, float(x)) for x in xs[:40]], "g int, x double")
+    calls = []
+    original = qq._narrow
+
+    def counting(*args, **kwargs):
+        calls.append(1)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(qq, "_narrow", counting)
+    arr = {1: xs, 2: xs[:40]}
+    for few in (True, False):
+        got = qq.exact_quantiles(df, ["g"], [0.1, 0.5, 0.75], accuracy=100, few_groups=few, bracket_rows=50).collect()
+        for r in got:
+            assert r["q"] == np.quantile(arr[r["g"]], r["prob"])
+    assert len(calls) == 2
+    # The narrowed brackets hold the wanted ranks themselves (no fallback needed) and are much smaller.
+    vals = df.where("g = 1").select("g", "x")
+    wide = qq._targets(vals, ["g"], [0.1, 0.5, 0.75], 100, 0.04)
+    narrow = original(vals, wide, ["g"], 100, 1000)
+    assert all(r["ok"] for r in qq._select(vals, narrow, ["g"]).collect())
+
+    def sizes(t):
+        return sorted(r["count"] for r in t.join(vals, "g").where("x between a and b").groupBy("pi").count().collect())
+
+    assert max(sizes(narrow)) * 10 < min(sizes(wide))
