@@ -203,22 +203,7 @@ def correlations(cells: DataFrame, ystats: DataFrame, med: DataFrame | None = No
     num_r = num.groupBy(*keys).agg(
         F.try_divide(F.covar_pop("x", "yc"), F.stddev_pop("x") * F.stddev_pop("yc")).alias("r"))
 
-    cat = category_text(c.where(F.col("kind") == "categorical"))
-    per_text = cat.groupBy(*keys, "text").agg(
-        F.count("*").alias("cnt"), F.sum("yc").alias("sy"), F.max("yvar").alias("yvar"))
-    coded = rank_codes(per_text, keys, "text")
-    x = F.col("code").cast("double")
-    sums = coded.groupBy(*keys).agg(
-        F.sum("cnt").alias("n"), F.sum(x * F.col("cnt")).alias("sx"),
-        F.sum(x * x * F.col("cnt")).alias("sxx"), F.sum(x * F.col("sy")).alias("sxy"),
-        F.sum("sy").alias("sy"), F.max("yvar").alias("yvar"))
-    n = F.col("n")
-    mx = F.col("sx") / n
-    cov = F.col("sxy") / n - mx * (F.col("sy") / n)
-    var_x = F.col("sxx") / n - mx * mx
-    denom = F.sqrt(F.when(var_x > 0, var_x)) * F.sqrt(F.when(F.col("yvar") > 0, F.col("yvar")))
-    cat_r = sums.select(*keys, F.try_divide(cov, denom).alias("r"))
-    return num_r.unionByName(cat_r)
+    return num_r.unionByName(categorical_correlations(cells, ystats))
 
 
 def categorical_correlations(cells: DataFrame, ystats: DataFrame) -> DataFrame:
