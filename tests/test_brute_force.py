@@ -99,3 +99,47 @@ def test_sketch_quartiles_are_within_rank_error_and_count_exactly(spark, sf001):
         assert r["outlier_count"] == outside, name
         assert r["lower"] == pytest.approx(r["q1"] - 1.5 * (r["q3"] - r["q1"]))
         assert r["upper"] == pytest.approx(r["q3"] + 1.5 * (r["q3"] - r["q1"]))
+
+
+KEYWORDS = ("target", "label", "class", "output", "result", "outcome", "predict", "y")
+
+
+def _score(frame: pd.DataFrame, p: int) -> tuple[int, str]:
+    """Target score of column ``p`` (0-based) and its role, computed cell by cell."""
+    name = str(frame.columns[p])
+    values = frame.iloc[:, p]
+    kind = _kind(values)
+    present = values.dropna()
+    if kind in ("bigint", "double"):
+        distinct = pd.to_numeric(present, errors="coerce").nunique()
+    elif kind == "boolean":
+        distinct = present.str.lower().nunique()
+    else:
+        distinct = present.nunique()
+    score = 0
+    if any(k in name.lower() for k in KEYWORDS):
+        score += 40
+    if p == frame.shape[1] - 1:
+        score += 20
+    if kind in ("bigint", "double", "boolean") and 2 <= distinct <= 10:
+        score += 25
+    if kind == "string" and 2 <= distinct <= 20:
+        score += 20
+    if len(values) and values.isna().mean() > 0.3:
+        score -= 30
+    if distinct <= 1:
+        score -= 50
+    # A gap-free boolean is numeric for both the +25 rule and the reported role.
+    return score, ("numerical" if kind in ("bigint", "double", "boolean") else "categorical")
+
+
+def test_suggested_targets_for_uploads_match_a_cell_by_cell_score(spark, sf001, csv_frames):
+    got = uj.suggest_targets_for_uploads(spark, sf001).toPandas()
+    for uid, frame in csv_frames.items():
+        scored = sorted(((-_score(frame, p)[0], p) for p in range(frame.shape[1])))[:3]
+        mine = got[got.upload_id == uid].sort_values("rank")
+        assert list(mine["rank"]) == list(range(1, len(scored) + 1)), uid
+        for (neg, p), (_, r) in zip(scored, mine.iterrows()):
+            assert r["score"] == -neg, (uid, p)
+            assert r["column_name"] == str(frame.columns[p]), (uid, p)
+            assert r["column_type"] == _score(frame, p)[1], (uid, p)
