@@ -143,3 +143,48 @@ def test_suggested_targets_for_uploads_match_a_cell_by_cell_score(spark, sf001,
             assert r["score"] == -neg, (uid, p)
             assert r["column_name"] == str(frame.columns[p]), (uid, p)
             assert r["column_type"] == _score(frame, p)[1], (uid, p)
+
+
+def test_per_upload_checks_equal_the_wide_table_checks(spark):
+    """The long-form per-upload path and the typed wide-table path audit the same table alike."""
+    import datetime
+
+    from pyspark.sql import types as T
+
+    from tableaudit.plans.loan_cleaning import table_quality
+    from tableaudit.plans.tables import TableAudit
+
+    # Made-up table for the test: gaps, repeated rows, an outlier, a gap-free boolean and
+    # a text target with two missing labels, and a score that nearly repeats the label.
+    rows = []
+    for i in range(40):
+        amount = None if i % 7 == 3 else float(10 + (i * 37) % 23) + (500.0 if i == 5 else 0.0)
+        city = None if i % 9 == 4 else ["north", "south", "east"][i % 3]
+        label = None if i in (11, 29) else ("yes" if (i * 5) % 3 == 0 else "no")
+        score = (1.0 if label == "yes" else 0.0) + (i % 3) * 0.01
+        rows.append((amount, i % 6, city, i % 2 == 0, score, label))
+    rows += rows[:4]
+    text = "amount,visits,city,member,score,label\n" + "".join(
+        ",".join("" if v is None else str(v) for v in r) + "\n" for r in rows)
+    when = datetime.datetime(2024, 1, 1)
+    uploads = spark.createDataFrame([(7, "made_up.csv", when, bytearray(text.encode()))],
+                                    "upload_id bigint, file_name string, uploaded_at timestamp, content binary")
+    requests = spark.createDataFrame([(70, 7, "analyze", "label", when)],
+                                     "request_id bigint, upload_id bigint, action string, target_column string, "
+                                     "requested_at timestamp")
+    u = uj.Uploads(spark, "unused", uploads=uploads, requests=requests)
+    kept, labelled = uj._request_cells(u, u.typed)
+    long_form = {r["check_name"]: (r["flagged"], r["magnitude"])
+                 for r in uj._request_quality(kept, labelled).collect()}
+
+    schema = T.StructType([T.StructField("amount", T.DoubleType()), T.StructField("visits", T.LongType()),
+                           T.StructField("city", T.StringType()), T.StructField("member", T.BooleanType()),
+                           T.StructField("score", T.DoubleType()), T.StructField("label", T.StringType())])
+    wide_df = spark.createDataFrame(rows, schema)
+    wide = {r["check_name"]: (r["flagged"], r["magnitude"])
+            for r in table_quality(TableAudit(wide_df, "made_up", "label")).collect()}
+    assert set(long_form) == set(wide) and len(wide) == 5
+    assert wide["leakage"][0] and wide["duplicates"][0] and wide["outliers"][0]
+    for name, (flagged, magnitude) in wide.items():
+        assert long_form[name][0] == flagged, name
+        assert long_form[name][1] == pytest.approx(magnitude, abs=1e-9), name
