@@ -88,11 +88,13 @@ def durable(df: DataFrame) -> DataFrame:
     This cuts lineage: later stages, and tasks retried after a lost executor,
     read exactly the same rows from shared storage instead of recomputing
     them. Parquet keeps the write fast and lets later reads prune columns.
+    The read takes the known schema instead of inferring it from the footers
+    of every written file.
     """
     spark = df.sparkSession
     path = f"{_run_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
