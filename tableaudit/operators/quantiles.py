@@ -123,8 +123,10 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], accu
     targets = _targets(values, keys, probs, accuracy, margin)
     wide = F.col("m") * F.lit(2 * margin) > F.lit(bracket_rows)
     if few_groups:
-        targets = spark.createDataFrame(targets.collect(), targets.schema)
-        if not targets.where(wide).isEmpty():
+        local = targets.collect()
+        targets = spark.createDataFrame(local, targets.schema)
+        # The groups are already on the driver: test their sizes here rather than in a job.
+        if any(r["m"] * 2 * margin > bracket_rows for r in local):
             targets = spark.createDataFrame(
                 _narrow(values, targets.where(wide), keys, accuracy, 1000).unionByName(targets.where(~wide))
                 .collect(), targets.schema)
