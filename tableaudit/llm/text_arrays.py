@@ -9,19 +9,22 @@ import numpy as np
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_NO_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _POWERS = np.ones(1, dtype=np.uint64)
 _INVERSES = np.ones(1, dtype=np.uint64)
 
 
-def blocks(texts: Sequence[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
-    """Cut a batch into runs of about `chars` characters: (first row, texts), null as empty.
+def blocks(texts: Sequence[str | None], chars: int = 1 << 20, rows: int = 1_000) -> Iterator[tuple[int, list[str]]]:
+    """Cut a batch into runs of at most `rows` texts and about `chars` characters.
+
+    Gives the first row and the texts of each run, null as empty.
 
     A text longer than that is a run of its own; no text is ever cut.
     """
     start, size, run = 0, 0, []
     for i, text in enumerate(texts):
         text = text if isinstance(text, str) else ""
-        if run and size + len(text) > chars:
+        if run and (size + len(text) > chars or len(run) == rows):
             yield start, run
             start, size, run = i, 0, []
         run.append(text)
@@ -49,14 +52,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS, _INVERSES
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[str], letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, and the words per text.
 
-    Words are runs without ASCII white space; A-Z count as a-z.
+    Words are runs without ASCII white space, or with `letters` runs without any ASCII
+    character but letters; A-Z count as a-z.
     """
     coded = [t.encode("utf-8", "surrogatepass") for t in texts]
     raw = np.frombuffer(b" ".join(coded) + b" ", dtype=np.uint8)
-    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    space = _NO_LETTER[raw] if letters else (raw == 32) | ((raw >= 9) & (raw <= 13))
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     ends = np.cumsum([len(c) + 1 for c in coded])
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
@@ -69,6 +73,23 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(value * power[:len(raw)], starts) * inverse[starts]), counts
 
 
+def word_beginnings(texts: Sequence[str]) -> np.ndarray:
+    """The first eight UTF-8 bytes of every word as one integer, in the words' order.
+
+    Words are runs without any ASCII character but letters, as in `word_hashes` with `letters`.
+    """
+    raw = np.frombuffer(b" ".join(t.encode("utf-8", "surrogatepass") for t in texts) + b" " * 8, dtype=np.uint8)
+    space = _NO_LETTER[raw]
+    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    lower = np.where(space, 0, raw + np.uint8(32) * ((raw >= 65) & (raw <= 90)))
+    out, inside = np.zeros(len(starts), dtype=np.uint64), np.ones(len(starts), dtype=bool)
+    for k in range(8):
+        letter = lower[starts + k]
+        inside &= letter > 0
+        out |= np.where(inside, letter, 0).astype(np.uint64) << np.uint64(8 * k)
+    return out
+
+
 def shingle_sets(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed word shingles of each text, sorted, and their number per text.
 
