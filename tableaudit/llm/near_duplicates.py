@@ -9,11 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tableaudit.functions.session import durable
-from tableaudit.llm.components import connected_components
+from tableaudit.llm.components import connected_components, find, union
 from tableaudit.llm.text_arrays import blocks, mix, shingle_sets
 
 #: 20 bands of 4 registers miss a pair at similarity 0.80 once in 38,000, at 0.85 once in 2 million.
 BANDS, BAND_ROWS = 20, 4
+#: Sets that one task compares with each other; larger clusters take several tasks.
+BLOCK_SETS = 1_000
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -88,17 +90,40 @@ def _sets(text_col: str, width: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias(text_col))
-    # Rows that repeat an id count as one document; the set is that of its first row in text order.
-    sets = durable(texts.join(wanted, "id", "left_semi").mapInPandas(_sets(text_col, width), "id long, items array<long>"))
-    left, right = (sets.select(F.col("id").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
-    common = F.size(F.array_intersect("a_items", "b_items"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", common.alias("c"), (F.size("a_items") + F.size("b_items")).alias("n"))
-            .filter(f"100 * c >= {percent} * (n - c)").select("a", "b"))
+def linked_sets(sets: list[np.ndarray], percent: int, columns: int = 4_096) -> dict:
+    """Union-find forest over the sets that share `percent` % of their items, found exactly.
+
+    Only items in at least two sets matter for what sets have in common; those are counted by
+    matrix products over a few thousand items at a time.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, item, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(seen > 1) - 1
+    shared = seen[item] > 1
+    owner, item = owner[shared], number[item[shared]]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(item[-1]) + 1 if len(item) else 0, columns):
+        part = slice(*np.searchsorted(item, [start, start + columns]))
+        has = np.zeros((len(sets), columns), dtype=np.float32)
+        has[owner[part], item[part] - start] = 1
+        common += has @ has.T
+    parent: dict = {}
+    for i, row in enumerate(common.astype(np.int64)):
+        for j in np.flatnonzero(100 * row[i + 1:] >= percent * (sizes[i] + sizes[i + 1:] - row[i + 1:])):
+            union(parent, i, int(i + 1 + j))
+    return parent
+
+
+def _link(percent: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["id"].to_numpy()
+        parent = linked_sets(group["items"].tolist(), percent)
+        rows = [(ids[i], ids[find(parent, i)]) for i in list(parent)]
+        return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
+    return run
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,9 +131,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose word-shingle sets have at least `percent` % in common.
 
     Words are runs without ASCII white space, with A-Z lower-cased. Documents with equal sets
-    form one class at once, so copies never meet in pairs. In each band a class is compared
-    with the smallest member; classes still apart after that are compared with each other.
-    Every link is confirmed on the full sets.
+    form one class at once, so copies are never compared. Classes that agree in a band are
+    candidates; each cluster of candidates is compared on full sets, in pairs of blocks of
+    BLOCK_SETS, and only the links that hold a group together leave a task.
 
     Returns one row per input row: (id, n_shingles, component_id, kept), where component_id is
     the smallest id reachable through links and kept marks that document. Null and wordless
@@ -120,29 +145,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     linkable = signed.filter("n_shingles > 0 and id is not null")
     classes = durable(linkable.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id")))
-    buckets = durable(
-        linkable.join(classes.withColumnRenamed("class_id", "id"), ["set_a", "set_b", "id"], "left_semi")
-        .select(F.col("id").alias("b"), F.posexplode("bands").alias("band", "key")).distinct())
-    stars = (buckets.join(buckets.groupBy("band", "key").agg(F.min("b").alias("a")), ["band", "key"])
-             .filter("a < b").select("a", "b").distinct())
-    stars = durable(stars)
+    keyed = (linkable.join(classes.withColumnRenamed("class_id", "id"), ["set_a", "set_b", "id"], "left_semi")
+             .select(F.col("id").alias("b"), F.posexplode("bands").alias("band", "key"))
+             .select(F.xxhash64("band", "key").alias("bucket"), "b"))
+    first = keyed.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    clusters = durable(connected_components(keyed.join(first, "bucket").filter("a <> b").select("a", "b").distinct()))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias(text_col))
+    places = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
+    links = (texts.join(places.select("id"), "id", "left_semi").mapInPandas(_sets(text_col, shingle_words), "id long, items array<long>")
+             .join(places, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .groupBy("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
+             .applyInPandas(_link(percent), "a long, b long"))
     same = (linkable.join(classes, ["set_a", "set_b"]).filter("id <> class_id")
             .select(F.col("id").alias("a"), F.col("class_id").alias("b")))
-    links = durable(_confirmed(stars, docs, id_col, text_col, shingle_words, percent).union(same))
-    groups = connected_components(links)
-
-    # Members of one bucket that the first comparison left in different groups.
-    placed = durable(
-        buckets.join(stars.select(F.explode(F.array("a", "b")).alias("b")).distinct(), "b", "left_semi")
-        .join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b")))
-    mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .filter("lo < hi").select("band", "key"))
-    split = placed.join(mixed, ["band", "key"], "left_semi")
-    other = split.select("band", "key", F.col("b").alias("a"), F.col("component").alias("other"))
-    rest = durable(split.join(other, ["band", "key"]).filter("a < b and component <> other")
-                   .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, docs, id_col, text_col, shingle_words, percent)
-    groups = connected_components(groups.union(more))
+    groups = connected_components(links.union(same))
     return (signed.join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id"))

@@ -16,15 +16,29 @@ GROUP_DOCS = 2_048
 class _WordIds(dict):
     """Little-endian ids of each word met so far; forgets all when it has grown large."""
 
-    def __init__(self, json: str, most: int = 400_000):
+    def __init__(self, json: str, most: int = 1_000_000):
         super().__init__({"": b""})
         self.tokenizer, self.most = load_tokenizer(json), most
 
-    def __missing__(self, word: str) -> bytes:
+    def learn(self, words: set[str]) -> None:
+        """Encode the words not met before, in one call."""
         if len(self) > self.most:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return ids
+            self[""] = b""
+        new = {w: _core(w) for w in words if w not in self}
+        cores = list({core for core, _ in new.values()} - self.keys())
+        for word, coded in zip(cores, self.tokenizer.encode_batch_fast(cores, add_special_tokens=False)):
+            self[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        marks = {mark for _, mark in new.values() if mark} - self.keys()
+        for mark in marks:
+            self[mark] = np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for word, (core, mark) in new.items():
+            self[word] = self[core] + self[mark]
+
+
+def _core(word: str) -> tuple[str, str]:
+    """A word without the comma or full stop after its last letter, and that mark."""
+    return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
 
 
 def _cut(json: str, length: int, end_id: int):
@@ -32,9 +46,10 @@ def _cut(json: str, length: int, end_id: int):
         words, end = _WordIds(json), int(end_id).to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["id"], batch["text"]):
-                text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
-                ids = b"".join(map(words.__getitem__, text.split(" "))) + end
+            split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in batch["text"]]
+            words.learn(set().union(*split) - {""})
+            for doc_id, parts in zip(batch["id"], split):
+                ids = b"".join(map(words.__getitem__, parts)) + end
                 rows += [(doc_id, at // 4, ids[at:at + 4 * length], len(ids) // 4) for at in range(0, len(ids), 4 * length)]
             yield pd.DataFrame(rows, columns=["id", "start", "ids", "doc_tokens"]).astype({"id": "Int64"})
     return run

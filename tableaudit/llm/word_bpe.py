@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 
 from tableaudit.functions.session import durable
 
-#: Most frequent words that every task holds (about 50 MB); the rest are joined by shuffling.
-TABLE_WORDS = 2_000_000
-#: Characters that end a word for every tokenizer that drops white space.
-_SPACE = "[ \\t\\n\\r]+"
+#: Most frequent words that every task holds (about 80 MB); the rest are joined by shuffling.
+TABLE_WORDS = 3_000_000
+#: Where a text can be cut for every tokenizer that drops white space and keeps letters apart
+#: from marks: at white space, and between a letter and a full stop or comma.
+_SPACE = "[ \\t\\n\\r]+|(?<=\\p{L})(?=[.,])"
 
 
 def load_tokenizer(json: str) -> Tokenizer:
@@ -89,19 +90,20 @@ def _known(held):
     """Documents all of whose words every task holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _Lookup(*held.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2_000):
-                batch = whole.slice(start, 2_000)
-                words, edges = _lists(batch)
-                at = table.find(words)
-                gaps = np.concatenate([[0], np.cumsum(at < 0)])[edges]
-                full = np.diff(gaps) == 0
-                owner = np.repeat(np.arange(batch.num_rows), np.diff(edges))
-                ids, sizes = table.take(at[full[owner]])
-                per_doc = np.bincount(owner[full[owner]], weights=sizes, minlength=batch.num_rows)[full].astype(np.int64)
-                ends = np.concatenate([[0], np.cumsum(per_doc)]).astype(np.int32)
+        for batch in batches:
+            words, edges = _lists(batch)
+            at = table.find(words)
+            gaps = np.concatenate([[0], np.cumsum(at < 0)])[edges]
+            full = np.diff(gaps) == 0
+            for start in range(0, batch.num_rows, 1_000):
+                rows = slice(start, min(start + 1_000, batch.num_rows))
+                own = np.arange(rows.start, rows.stop)[full[rows]]
+                lengths = np.diff(edges)[own]
+                places = at[edges[rows.start]:edges[rows.stop]]
+                ids, sizes = table.take(places[np.repeat(full[rows], np.diff(edges)[rows])])
+                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").filter(pa.array(full)), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+                    [batch.column("id").take(pa.array(own)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
                     names=["id", "ids"])
     return run
 
