@@ -73,6 +73,16 @@ def number_text(num: Column) -> Column:
     return (num + F.lit(0.0)).cast("string")
 
 
+def exact_number_text(exact: Column, num: Column) -> Column:
+    """Canonical text of a number given exactly and as a double.
+
+    A double holds integers only up to 2^53, so larger ones keep their own digits and
+    different ids never compare equal.
+    """
+    return F.when(F.abs(num) < F.lit(float(2 ** 53)), number_text(num)).otherwise(
+        F.coalesce(exact.cast("string"), number_text(num)))
+
+
 def quote(name: str) -> str:
     """Backtick-quote a column name for use in expressions."""
     return "`" + name.replace("`", "``") + "`"

@@ -63,7 +63,7 @@ def clean_cells(cells: DataFrame, config: AuditConfig = DEFAULT, few_groups: boo
 
     filled = (kept.join(med, KEYS, "left").join(mode, KEYS, "left")
               .withColumn("num", F.when(is_num, F.coalesce(F.col("num"), F.col("median"))).otherwise(F.col("num")))
-              .withColumn("val", F.when(is_num, number_text(F.col("num")))
+              .withColumn("val", F.when(is_num, F.coalesce("val", number_text(F.col("num"))))
                           .when(is_cat, F.coalesce(F.col("val"), F.col("mode"))).otherwise(F.col("val")))
               .drop("median", "mode"))
     filled = durable(filled)

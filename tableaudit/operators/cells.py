@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import (
-    BOOLEAN, CATEGORICAL, NUMERICAL, col, number_text, present, text_of,
+    BOOLEAN, CATEGORICAL, NUMERICAL, col, exact_number_text, is_float_type, number_text, present, text_of,
 )
 
 CELL_KEYS = ["ds", "position", "column_name", "kind"]
@@ -34,7 +34,7 @@ def _cell_struct(position: int, name: str, kind: str, dt: T.DataType) -> Column:
     c = present(col(name), dt)
     if kind == NUMERICAL:
         num = c.cast("double")
-        val = number_text(num)
+        val = number_text(num) if is_float_type(dt) else exact_number_text(c, num)
     elif kind == BOOLEAN:
         num = c.cast("double")
         val = text_of(c, dt)

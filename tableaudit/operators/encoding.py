@@ -42,7 +42,7 @@ def rank_codes(distinct: DataFrame, keys: list[str], order_col: str, code_col: s
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     out = with_id.join(offsets.drop("_cnt"), keys + ["_pid"])
-    code = (F.col("_mid") - F.col("_start") + F.col("_off")).cast("int")
+    code = (F.col("_mid") - F.col("_start") + F.col("_off")).cast("long")
     return out.withColumn(code_col, code).drop("_pid", "_mid", "_start", "_off")
 
 

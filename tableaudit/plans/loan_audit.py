@@ -244,7 +244,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionary of every categorical loan feature, missing coded as 'nan'."""
     audit = loan_audit(spark, data_dir)
     d = label_dictionary(audit.cells(features_only=True))
-    return d.select("column_name", F.col("text").alias("value"), "code")
+    return d.select("column_name", F.col("text").alias("value"), F.col("code").cast("int").alias("code"))
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def _encode_target(audit: TableAudit, table: str) -> DataFrame:
     counts = q.class_counts(audit.labels())
     codes = audit.target_dictionary()
     return counts.join(codes, ["ds", "label"]).select(
-        F.lit(table).alias("table_name"), F.col("label").alias("class_label"), "code", "row_count")
+        F.lit(table).alias("table_name"), F.col("label").alias("class_label"), F.col("code").cast("int").alias("code"), "row_count")
 
 
 def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +318,9 @@ def approx_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = without_nan(read_table(spark, data_dir, LOANS))
     cols = [col(c) for c in df.columns]
-    key = F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
+    # Hashes skip nulls, so each column's null flag is hashed beside it.
+    parts = [x for c in cols for x in (c.isNull(), c)]
+    key = F.concat_ws(":", F.xxhash64(*parts).cast("string"), F.hash(*parts).cast("string"))
     agg = df.agg(F.count("*").alias("total_rows"), F.approx_count_distinct(key, 0.005).alias("approx_distinct_rows"))
     dup = F.col("total_rows") - F.col("approx_distinct_rows")
     return agg.select("total_rows", "approx_distinct_rows", dup.alias("approx_duplicate_count"),

@@ -59,6 +59,7 @@ def header_names(raw: list[str]) -> list[str]:
 def read_csv(content: bytes):
     """Headed CSV: comma separator, double quotes, blank lines skipped, missing tokens as None."""
     text = _text(content)
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     records = []
     try:
@@ -128,7 +129,7 @@ def read_json(content: bytes):
     try:
         doc = _loads(text)
     except json.JSONDecodeError:
-        lines = [ln for ln in text.splitlines() if ln.strip()]
+        lines = [ln for ln in text.split("\n") if ln.strip()]
         try:
             objs = [_loads(ln) for ln in lines]
         except json.JSONDecodeError as exc:
@@ -145,7 +146,7 @@ def read_json(content: bytes):
     if not isinstance(doc, dict):
         raise Unreadable("unsupported JSON layout")
     if "columns" in doc and "data" in doc and isinstance(doc["columns"], list) and isinstance(doc["data"], list):
-        names = [_scalar(c) or "" for c in doc["columns"]]
+        names = header_names([_scalar(c) or "" for c in doc["columns"]])
         rows = []
         for rec in doc["data"]:
             if not isinstance(rec, list) or len(rec) > len(names):
@@ -157,6 +158,8 @@ def read_json(content: bytes):
     if not names:
         return "columns", [], []
     values = list(doc.values())
+    if not any(isinstance(v, (list, dict)) for v in values):
+        return ("lines", *_records([doc]))
     if all(isinstance(v, list) for v in values):
         length = len(values[0])
         if any(len(v) != length for v in values):
@@ -175,17 +178,20 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
-def _column_index(ref: str) -> int:
+def _column_index(ref: str | None, following: int) -> int:
+    """Position named by a cell's reference; a cell without one follows the cell before it."""
     m = _CELL_REF.match(ref or "")
-    letters = m.group(1) if m else "A"
+    if m is None:
+        return following
     n = 0
-    for ch in letters:
+    for ch in m.group(1):
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
 def _string_item(si) -> str:
-    return "".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
+    """Text of a string item; its phonetic guide (rPh) is no part of it."""
+    return "".join(t.text or "" for t in [*si.findall("m:t", _NS), *si.findall("m:r/m:t", _NS)])
 
 
 def read_xlsx(content: bytes):
@@ -215,6 +221,7 @@ def read_xlsx(content: bytes):
     grid: list[dict[int, str | None]] = []
     for row in ws.iterfind("m:sheetData/m:row", _NS):
         cells: dict[int, str | None] = {}
+        at = -1
         for c in row.findall("m:c", _NS):
             kind = c.get("t", "n")
             v = c.find("m:v", _NS)
@@ -229,7 +236,7 @@ def read_xlsx(content: bytes):
                 value = None if v is None else v.text
             if value == "":
                 value = None
-            cells[_column_index(c.get("r"))] = value
+            cells[at := _column_index(c.get("r"), at + 1)] = value
         grid.append(cells)
     while grid and all(v is None for v in grid[-1].values()):
         grid.pop()
@@ -254,4 +261,6 @@ def read_upload(file_name: str, content: bytes):
         layout, names, rows = readers[ext](content)
     except Unreadable as exc:
         return ext, "failed", None, None, None, str(exc)
+    except Exception as exc:  # a damaged file fails alone, whatever part of its decoding breaks
+        return ext, "failed", None, None, None, f"damaged file: {type(exc).__name__}"
     return ext, "converted", layout, names, rows, None

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import number_text
+from ..functions.columns import exact_number_text
 from . import readers
 from .readers import read_upload
 
@@ -115,15 +115,17 @@ def typed_cells(cells: DataFrame, types: DataFrame, ds: str = "upload_id") -> Da
     and the raw ``value``.
 
     bigint and double columns are numerical, gap-free booleans boolean,
-    everything else categorical. Numbers compare by value (1 equals 1.0),
-    booleans by their lower-cased text.
+    everything else categorical. Numbers compare by value (1 equals 1.0) and
+    integers beyond 2^53 digit by digit, booleans by their lower-cased text.
     """
     t = cells.join(types.select("upload_id", "column_position", "inferred_type"), ["upload_id", "column_position"])
     it = F.col("inferred_type")
     kind = F.when(it.isin("bigint", "double"), "numerical").when(it == "boolean", "boolean").otherwise("categorical")
     num = (F.when(it.isin("bigint", "double"), F.trim(F.col("value")).try_cast("double"))
            .when(it == "boolean", (F.lower(F.col("value")) == "true").cast("double")))
-    val = (F.when(it.isin("bigint", "double"), number_text(num))
+    digits = F.when(F.col("value").rlike(INTEGER_PATTERN), F.coalesce(
+        F.trim(F.col("value")).try_cast("decimal(38,0)").cast("string"), F.trim(F.col("value"))))
+    val = (F.when(it.isin("bigint", "double"), exact_number_text(digits, num))
            .when(it == "boolean", F.lower(F.col("value")))
            .otherwise(F.col("value")))
     return t.select("upload_id", F.col(ds).alias("ds"), F.col("row_number").alias("row_id"),
@@ -133,10 +135,12 @@ def typed_cells(cells: DataFrame, types: DataFrame, ds: str = "upload_id") -> Da
 
 def csv_line(values) -> F.Column:
     """One CSV line from an array of texts: missing empty, fields with a comma,
-    quote or line break quoted with doubled quotes."""
+    quote or line break quoted with doubled quotes. A lone missing cell is written
+    as "" because readers skip blank lines."""
     def quoted(x):
         needs = x.rlike('[,"\r\n]')
         return (F.when(x.isNull(), F.lit(""))
                 .when(needs, F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"')))
                 .otherwise(x))
-    return F.array_join(F.transform(values, quoted), ",", "")
+    line = F.array_join(F.transform(values, quoted), ",", "")
+    return F.when((F.size(values) == 1) & (line == ""), F.lit('""')).otherwise(line)
