@@ -84,7 +84,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     picked = known.join(F.broadcast(sizes), "lang").filter(part * F.col("count") < TRAINING_DOCS * 1_000_000)
     scripts, _ = letter_scripts()
     found = (picked.select("text", "lang").mapInPandas(_count(scripts), "lang string, bucket int, n long")
-             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     names = sorted(found["lang"].unique()) or ["und"]
     counts = np.zeros((BUCKETS + 256, len(names)))
     counts[found["bucket"], [names.index(x) for x in found["lang"]]] = found["n"]

@@ -54,13 +54,16 @@ def layout_counts(texts: list[str], classes: np.ndarray) -> np.ndarray:
 
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    terms = np.log1p(counts) * idf
-    return terms / np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
+    """Weighted terms at length one, computed in the place of the counts."""
+    np.log1p(counts, out=counts)
+    counts *= idf
+    counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
+    return counts
 
 
 def _basis(terms: np.ndarray, size: int, seed: int = 7) -> np.ndarray:
     """Leading right singular vectors, by a random start and four rounds of power iteration."""
-    base = terms.T @ np.random.default_rng(seed).standard_normal((len(terms), min(size + 16, *terms.shape)))
+    base = terms.T @ np.random.default_rng(seed).standard_normal((len(terms), min(size + 16, *terms.shape)), dtype=np.float32)
     for _ in range(4):
         base = terms.T @ (terms @ np.linalg.qr(base)[0])
     base = np.linalg.qr(base)[0]
@@ -74,10 +77,11 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 def fit(sample: pd.DataFrame) -> dict:
     """Latent-semantic space of labelled texts (text, label), and their places in it."""
     classes = character_classes()
-    counts = np.concatenate([layout_counts(t, classes) for _, t in blocks(sample["text"].tolist())]
-                            or [np.zeros((1, _FEATURES), np.float32)])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    terms = _weighted(counts, idf)
+    terms = np.zeros((max(len(sample), 1), _FEATURES), dtype=np.float32)
+    for start, texts in blocks(sample["text"].tolist(), rows=200):
+        terms[start:start + len(texts)] = layout_counts(texts, classes)
+    idf = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + np.float32(0.1)
+    terms = _weighted(terms, idf)
     basis = _basis(terms, DIMENSIONS)
     return {"classes": classes, "idf": idf, "basis": basis, "vectors": _directions(terms @ basis),
             "labels": sample["label"].to_numpy(dtype=np.float32) if len(sample) else np.ones(1, np.float32)}
