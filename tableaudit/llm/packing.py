@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from tableaudit.llm.text_arrays import blocks
 from tableaudit.llm.word_bpe import load_tokenizer
 
 GROUP_DOCS = 2_048
@@ -16,7 +17,7 @@ GROUP_DOCS = 2_048
 class _WordIds(dict):
     """Little-endian ids of each word met so far; forgets all when it has grown large."""
 
-    def __init__(self, json: str, most: int = 1_000_000):
+    def __init__(self, json: str, most: int = 400_000):
         super().__init__({"": b""})
         self.tokenizer, self.most = load_tokenizer(json), most
 
@@ -45,13 +46,14 @@ def _cut(json: str, length: int, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = _WordIds(json), int(end_id).to_bytes(4, "little")
         for batch in batches:
-            rows = []
-            split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in batch["text"]]
-            words.learn(set().union(*split) - {""})
-            for doc_id, parts in zip(batch["id"], split):
-                ids = b"".join(map(words.__getitem__, parts)) + end
-                rows += [(doc_id, at // 4, ids[at:at + 4 * length], len(ids) // 4) for at in range(0, len(ids), 4 * length)]
-            yield pd.DataFrame(rows, columns=["id", "start", "ids", "doc_tokens"]).astype({"id": "Int64"})
+            for first, texts in blocks(batch["text"].tolist()):
+                rows = []
+                split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+                words.learn(set().union(*split) - {""})
+                for doc_id, parts in zip(batch["id"].iloc[first:first + len(texts)], split):
+                    ids = b"".join(map(words.__getitem__, parts)) + end
+                    rows += [(doc_id, at // 4, ids[at:at + 4 * length], len(ids) // 4) for at in range(0, len(ids), 4 * length)]
+                yield pd.DataFrame(rows, columns=["id", "start", "ids", "doc_tokens"]).astype({"id": "Int64"})
     return run
 
 
