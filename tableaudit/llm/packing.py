@@ -6,54 +6,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tableaudit.llm.text_arrays import blocks
-from tableaudit.llm.word_bpe import load_tokenizer
+from tableaudit.llm.word_bpe import split_words, text_blocks, word_encoder
 
 GROUP_DOCS = 2_048
 
 
-class _WordIds(dict):
-    """Little-endian ids of each word met so far; forgets all when it has grown large."""
-
-    def __init__(self, json: str, most: int = 400_000):
-        super().__init__({"": b""})
-        self.tokenizer, self.most = load_tokenizer(json), most
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not met before, in one call."""
-        if len(self) > self.most:
-            self.clear()
-            self[""] = b""
-        new = {w: _core(w) for w in words if w not in self}
-        cores = list({core for core, _ in new.values()} - self.keys())
-        for word, coded in zip(cores, self.tokenizer.encode_batch_fast(cores, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        marks = {mark for _, mark in new.values() if mark} - self.keys()
-        for mark in marks:
-            self[mark] = np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        for word, (core, mark) in new.items():
-            self[word] = self[core] + self[mark]
-
-
-def _core(word: str) -> tuple[str, str]:
-    """A word without the comma or full stop after its last letter, and that mark."""
-    return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
-
-
-def _cut(json: str, length: int, end_id: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = _WordIds(json), int(end_id).to_bytes(4, "little")
+def _cut(tokenizer_json: str, length: int, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(batch["text"].tolist()):
-                rows = []
-                split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-                words.learn(set().union(*split) - {""})
-                for doc_id, parts in zip(batch["id"].iloc[first:first + len(texts)], split):
-                    ids = b"".join(map(words.__getitem__, parts)) + end
-                    rows += [(doc_id, at // 4, ids[at:at + 4 * length], len(ids) // 4) for at in range(0, len(ids), 4 * length)]
-                yield pd.DataFrame(rows, columns=["id", "start", "ids", "doc_tokens"]).astype({"id": "Int64"})
+            for block in text_blocks(batch):
+                words, edges = split_words(block.column("text"))
+                words = words.dictionary_encode()
+                ids, sizes = word_encoder(tokenizer_json).encode(words.dictionary).take(words.indices.to_numpy())
+                ends = np.concatenate([[0], np.cumsum(sizes)])[edges]
+                tokens = np.diff(ends) + 1
+                ids = np.insert(ids, ends[1:], end_id).astype("<u4")
+                # Pieces follow each other in `ids`, so their first places are all it takes to cut.
+                pieces = -(-tokens // length)
+                doc = np.repeat(np.arange(len(tokens)), pieces)
+                start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
+                first = (np.cumsum(tokens) - tokens)[doc] + start
+                cuts = (np.append(first, len(ids)) * 4).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("id").take(pa.array(doc)), pa.array(start),
+                     pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(cuts), pa.py_buffer(ids)]),
+                     pa.array(tokens[doc])], names=["id", "start", "ids", "doc_tokens"])
     return run
 
 
@@ -65,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     unsigned 32-bit little-endian integers. The tokenizer must be one that drops white space.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return (texts.mapInPandas(_cut(tokenizer_json, length, end_id), "id long, start long, ids binary, doc_tokens long")
+    return (texts.mapInArrow(_cut(tokenizer_json, length, end_id), "id long, start long, ids binary, doc_tokens long")
             .select(F.col("id").alias(id_col), "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                     "ids", "doc_tokens"))
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -15,9 +19,15 @@ from tableaudit.functions.session import durable
 
 #: Most frequent words that every task holds (about 80 MB); the rest are joined by shuffling.
 TABLE_WORDS = 3_000_000
-#: Where a text can be cut for every tokenizer that drops white space and keeps letters apart
-#: from marks: at white space, and between a letter and a full stop or comma.
-_SPACE = "[ \\t\\n\\r]+|(?<=\\p{L})(?=[.,])"
+#: Bytes of text that are split and looked up at once.
+BLOCK_BYTES = 1 << 24
+#: How the word tokenizer cuts text, and the letters for which this cut, lower case and
+#: normal form are the same in every library.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-įĲ-ſ"
+#: Words of these letters, digits and signs; special tokens all hold a "|", which is left out.
+_PLAIN = f"^[!-{{}}~{_LETTERS}]*$"
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^ {_LETTERS}0-9]+")
 
 
 def load_tokenizer(json: str) -> Tokenizer:
@@ -28,19 +38,114 @@ def load_tokenizer(json: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_words(json: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(json)
+def _merger(settings: dict) -> tiktoken.Encoding | None:
+    """The merges of a word tokenizer over bytes, with byte 0 as the end of a part.
+
+    Ids 0 to 255 are bytes and 256 to 511 bytes that end a part. Their ranks are swapped, so
+    that a last byte takes its end mark before any other merge. None for other tokenizers.
+    """
+    model, cuts = settings["model"], (settings.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    if (model.get("end_of_word_suffix") != "</w>" or cuts[0].get("pattern") != {"Regex": _SPLIT}
+            or not all("|" in t["content"] for t in settings["added_tokens"])):
+        return None
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)) - set(shown))
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["id"] for t in settings["added_tokens"]}
+    ranks = {bytes(byte[c] for c in piece.removesuffix("</w>")) + b"\0" * piece.endswith("</w>"): i ^ 256 if i < 512 else i
+             for piece, i in model["vocab"].items() if i not in special}
+    return tiktoken.Encoding("words", pat_str="[^\\x00 ]+\\x00| ", mergeable_ranks=ranks, special_tokens={})
+
+
+class WordIds:
+    """Token ids of many words: those of word i are `sizes[i]` ids from `starts[i]` on."""
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self.ids, self.starts, self.sizes = ids, starts, sizes
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words at these places, and how many each word has."""
+        sizes = self.sizes[at]
+        before = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(self.starts[at] - before, sizes) + np.arange(sizes.sum())], sizes
+
+
+class WordEncoder:
+    """Encodes lists of words as the tokenizer does, plain ones all in one call.
+
+    Calling the tokenizer costs more for a word than merging its bytes, so words of plain
+    letters, digits and signs have their bytes merged together; all others go to the tokenizer.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer, self.merger = load_tokenizer(tokenizer_json), _merger(json.loads(tokenizer_json))
+
+    def encode(self, words: pa.Array) -> WordIds:
+        """Token ids of words that hold no ASCII white space."""
+        plain = np.zeros(len(words), dtype=bool)
+        if self.merger:
+            plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False)
+        sizes = np.zeros(len(words), dtype=np.int64)
+        ids = np.zeros(0, dtype=np.int32)
+        if plain.any():
+            text = " ".join([*words.filter(pa.array(plain)).to_pylist(), ""]).lower()
+            found = self.merger.encode_to_numpy(_PARTS.sub("\\g<0>\0", text), disallowed_special=())
+            gap = found == self.merger.encode_single_token(b" ")
+            sizes[plain] = np.diff(np.flatnonzero(gap), prepend=-1) - 1
+            found = found[~gap].astype(np.int32)
+            ids = np.where(found < 512, found ^ 256, found)
+        if not plain.all():
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)]
+            sizes[~plain] = [len(c) for c in coded]
+            ids = np.concatenate([ids, *[np.array(c, dtype=np.int32) for c in coded]])
+        starts, order = np.zeros(len(words), dtype=np.int64), np.argsort(~plain, kind="stable")
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return WordIds(ids, starts, sizes)
+
+
+@lru_cache(maxsize=2)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a tokenizer, made once in each Python process."""
+    return WordEncoder(tokenizer_json)
+
+
+def text_blocks(batch: pa.RecordBatch, column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows into blocks of about `most` bytes of text; a longer text is one block."""
+    total = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    edges = [0, *(np.flatnonzero(np.diff(total // most)) + 1).tolist(), batch.num_rows]
+    yield from (batch.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, cut at ASCII white space, and where each text's words begin and end."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    return lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch):
+            counts = pc.value_counts(split_words(block.column("text"))[0])
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
+
+
+def _encode_words(tokenizer_json: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = tokenizer.encode_batch(batch["word"].tolist(), add_special_tokens=False)
-            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "ids": [c.ids for c in coded]})
+            coded = word_encoder(tokenizer_json).encode(batch.column("word"))
+            ids, sizes = coded.take(np.arange(batch.num_rows))
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("n"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+                names=["word", "n", "ids"])
     return run
 
 
-def word_table(docs: DataFrame, text_col: str, tokenizer_json: str) -> DataFrame:
-    """(word, n, ids): every distinct word of the texts, how often it occurs and its token ids."""
-    return (docs.select(F.explode(F.split(text_col, _SPACE)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-            .mapInPandas(_encode_words(tokenizer_json), "word string, n long, ids array<int>"))
+def word_table(texts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """(word, n, ids): every distinct word of column `text`, how often it occurs and its token ids."""
+    return (texts.select("text").mapInArrow(_count_words, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n"))
+            .mapInArrow(_encode_words(tokenizer_json), "word string, n long, ids array<int>"))
 
 
 def _bounded_cut(table: DataFrame, most: int) -> int:
@@ -62,48 +167,31 @@ def _step():
     return F.floor(F.log2("n") * 4).cast("int")
 
 
-class _Lookup:
-    """Ids of known words, taken for whole batches of word lists at once."""
+class _Lookup(WordIds):
+    """Ids of known words, found for whole blocks of texts at once."""
 
     def __init__(self, words: pa.Array, ids: np.ndarray, ends: np.ndarray):
-        self.words, self.ids, self.ends = words, ids, ends
-        self.sizes = np.diff(ends, prepend=0)
+        sizes = np.diff(ends, prepend=0)
+        super().__init__(ids, ends - sizes, sizes)
+        self.words = words
 
     def find(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy(zero_copy_only=False)
 
-    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words at these places, and how many each word has."""
-        sizes = self.sizes[at]
-        before = np.cumsum(sizes) - sizes
-        starts = self.ends[at] - sizes
-        return self.ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())], sizes
-
-
-def _lists(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    column = batch.column("words")
-    lengths = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
-    return column.flatten(), np.concatenate([[0], np.cumsum(lengths)])
-
 
 def _known(held):
     """Documents all of whose words every task holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _Lookup(*held.value)
         for batch in batches:
-            words, edges = _lists(batch)
-            at = table.find(words)
-            gaps = np.concatenate([[0], np.cumsum(at < 0)])[edges]
-            full = np.diff(gaps) == 0
-            for start in range(0, batch.num_rows, 1_000):
-                rows = slice(start, min(start + 1_000, batch.num_rows))
-                own = np.arange(rows.start, rows.stop)[full[rows]]
-                lengths = np.diff(edges)[own]
-                places = at[edges[rows.start]:edges[rows.stop]]
-                ids, sizes = table.take(places[np.repeat(full[rows], np.diff(edges)[rows])])
-                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])]
+            for block in text_blocks(batch):
+                words, edges = split_words(block.column("text"))
+                at = table.find(words)
+                full = np.diff(np.concatenate([[0], np.cumsum(at < 0)])[edges]) == 0
+                ids, sizes = table.take(at[np.repeat(full, np.diff(edges))])
+                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(np.diff(edges)[full])])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(own)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
+                    [block.column("id").filter(pa.array(full)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
                     names=["id", "ids"])
     return run
 
@@ -113,18 +201,20 @@ def _open(held):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _Lookup(*held.value)
         for batch in batches:
-            words, edges = _lists(batch)
-            at = table.find(words)
-            rows = []
-            for i, id_ in enumerate(batch.column("id").to_pylist()):
-                own = at[edges[i]:edges[i + 1]]
-                if len(gaps := np.flatnonzero(own < 0)):
-                    names = words.take(pa.array(gaps + edges[i])).to_pylist()
-                    rows.append({"id": id_, "at": own, "missing": [{"pos": int(p), "word": w} for p, w in zip(gaps, names)]})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                    ("id", batch.schema.field("id").type), ("at", pa.list_(pa.int32())),
-                    ("missing", pa.list_(pa.struct([("pos", pa.int32()), ("word", pa.string())])))]))
+            for block in text_blocks(batch):
+                words, edges = split_words(block.column("text"))
+                at = table.find(words)
+                gaps = np.flatnonzero(at < 0)
+                bounds = np.searchsorted(gaps, edges)
+                rows = np.flatnonzero(np.diff(bounds))
+                inside = np.isin(np.repeat(np.arange(block.num_rows), np.diff(edges)), rows)
+                lists = lambda sizes, values: pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
+                missing = pa.StructArray.from_arrays(
+                    [pa.array((gaps - np.repeat(edges[:-1], np.diff(bounds))).astype(np.int32)), words.take(pa.array(gaps))], names=["pos", "word"])
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("id").take(pa.array(rows)), lists(np.diff(edges)[rows], pa.array(at[inside].astype(np.int32))),
+                     lists(np.diff(bounds)[rows], missing)], names=["id", "at", "missing"])
     return run
 
 
@@ -155,19 +245,18 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    table = durable(word_table(texts, "text", tokenizer_json))
+    table = durable(word_table(texts, tokenizer_json))
     cut = _bounded_cut(table, table_words)
     common = table.filter(_step() >= cut).select("word", "ids").toArrow().combine_chunks()
     ids = common.column("ids").combine_chunks()
     held = spark.sparkContext.broadcast((
         common.column("word").combine_chunks(), ids.flatten().to_numpy(),
         np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))))
-    split = texts.select("id", F.split("text", _SPACE).alias("words"))
     kind = texts.schema["id"].dataType.simpleString()
-    done = split.mapInArrow(_known(held), f"id {kind}, ids array<int>")
+    done = texts.mapInArrow(_known(held), f"id {kind}, ids array<int>")
     rare = table.filter(_step() < cut).select("word", "ids")
     if not rare.isEmpty():
-        rest = durable(split.mapInArrow(_open(held), f"id {kind}, at array<int>, missing array<struct<pos:int,word:string>>")
+        rest = durable(texts.mapInArrow(_open(held), f"id {kind}, at array<int>, missing array<struct<pos:int,word:string>>")
                        .withColumn("row", F.monotonically_increasing_id()))
         found = (rest.select("row", F.inline("missing")).join(rare, "word")
                  .groupBy("row").agg(F.collect_list(F.struct("pos", "ids")).alias("found")))
