@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -17,10 +16,10 @@ from tokenizers import Tokenizer
 
 from tableaudit.functions.session import durable
 
-#: Most frequent words that every task holds (about 80 MB); the rest are joined by shuffling.
-TABLE_WORDS = 3_000_000
+#: Most frequent words whose ids every task holds (about 20 MB).
+TABLE_WORDS = 500_000
 #: Bytes of text that are split and looked up at once.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: How the word tokenizer cuts text, and the letters for which this cut, lower case and
 #: normal form are the same in every library.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,6 +68,11 @@ class WordIds:
         before = np.cumsum(sizes) - sizes
         return self.ids[np.repeat(self.starts[at] - before, sizes) + np.arange(sizes.sum())], sizes
 
+    def followed_by(self, more: WordIds) -> WordIds:
+        """These words and then those of `more`."""
+        return WordIds(np.concatenate([self.ids, more.ids]), np.concatenate([self.starts, more.starts + len(self.ids)]),
+                       np.concatenate([self.sizes, more.sizes]))
+
 
 class WordEncoder:
     """Encodes lists of words as the tokenizer does, plain ones all in one call.
@@ -129,23 +133,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n): every distinct word of column `text` and how often it occurs."""
+    return texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _encode_words(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = word_encoder(tokenizer_json).encode(batch.column("word"))
-            ids, sizes = coded.take(np.arange(batch.num_rows))
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
-                names=["word", "n", "ids"])
+            ids, sizes = word_encoder(tokenizer_json).encode(batch.column("word")).take(np.arange(batch.num_rows))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), _lists(ids, sizes)], names=["word", "ids"])
     return run
 
 
-def word_table(texts: DataFrame, tokenizer_json: str) -> DataFrame:
-    """(word, n, ids): every distinct word of column `text`, how often it occurs and its token ids."""
-    return (texts.select("text").mapInArrow(_count_words, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n"))
-            .mapInArrow(_encode_words(tokenizer_json), "word string, n long, ids array<int>"))
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
 def _bounded_cut(table: DataFrame, most: int) -> int:
@@ -167,70 +169,18 @@ def _step():
     return F.floor(F.log2("n") * 4).cast("int")
 
 
-class _Lookup(WordIds):
-    """Ids of known words, found for whole blocks of texts at once."""
-
-    def __init__(self, words: pa.Array, ids: np.ndarray, ends: np.ndarray):
-        sizes = np.diff(ends, prepend=0)
-        super().__init__(ids, ends - sizes, sizes)
-        self.words = words
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy(zero_copy_only=False)
-
-
-def _known(held):
-    """Documents all of whose words every task holds."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Lookup(*held.value)
-        for batch in batches:
-            for block in text_blocks(batch):
-                words, edges = split_words(block.column("text"))
-                at = table.find(words)
-                full = np.diff(np.concatenate([[0], np.cumsum(at < 0)])[edges]) == 0
-                ids, sizes = table.take(at[np.repeat(full, np.diff(edges))])
-                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(np.diff(edges)[full])])]
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("id").filter(pa.array(full)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
-                    names=["id", "ids"])
-    return run
-
-
-def _open(held):
-    """The other documents: places of their words in the held table, and the missing words."""
+def _encode_texts(held, tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Lookup(*held.value)
+        known, table = held.value
         for batch in batches:
             for block in text_blocks(batch):
                 words, edges = split_words(block.column("text"))
-                at = table.find(words)
-                gaps = np.flatnonzero(at < 0)
-                bounds = np.searchsorted(gaps, edges)
-                rows = np.flatnonzero(np.diff(bounds))
-                inside = np.isin(np.repeat(np.arange(block.num_rows), np.diff(edges)), rows)
-                lists = lambda sizes, values: pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
-                missing = pa.StructArray.from_arrays(
-                    [pa.array((gaps - np.repeat(edges[:-1], np.diff(bounds))).astype(np.int32)), words.take(pa.array(gaps))], names=["pos", "word"])
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("id").take(pa.array(rows)), lists(np.diff(edges)[rows], pa.array(at[inside].astype(np.int32))),
-                     lists(np.diff(bounds)[rows], missing)], names=["id", "at", "missing"])
-    return run
-
-
-def _fill(held):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = _Lookup(*held.value)
-        for batch in batches:
-            out = []
-            for at, found in zip(batch["at"], batch["found"]):
-                own = {f["pos"]: f["ids"] for f in found}
-                parts, last = [], 0
-                for pos in sorted(own):
-                    parts += [table.take(at[last:pos])[0], own[pos]]
-                    last = pos + 1
-                out.append(np.concatenate([*parts, table.take(at[last:])[0]]).astype(np.int32))
-            yield pd.DataFrame({"id": batch["id"], "ids": out})
+                at = pc.index_in(words, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+                rare = words.filter(pa.array(at < 0)).dictionary_encode()
+                at[at < 0] = len(known) + rare.indices.to_numpy()
+                ids, sizes = table.followed_by(word_encoder(tokenizer_json).encode(rare.dictionary)).take(at)
+                ends = np.concatenate([[0], np.cumsum(sizes)])[edges]
+                yield pa.RecordBatch.from_arrays([block.column("id"), _lists(ids, np.diff(ends))], names=["id", "ids"])
     return run
 
 
@@ -239,30 +189,21 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     """Token ids of every whole text, as the tokenizer gives them without special tokens added.
 
     Works for tokenizers that drop white space, so that a text's ids are those of its words in
-    order. Each distinct word is encoded once. The most frequent words, `table_words` at most,
-    go to every task; documents with rarer words get those by a join on the word and its place.
+    order. The words of all texts are counted; those that occur again are encoded once and
+    their ids go to every task, the most frequent `table_words` at most. A word outside this
+    table is encoded where it stands: most such words occur only once in all texts.
     Returns one row (id, ids) per input row; a null text counts as empty and has no ids.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    table = durable(word_table(texts, tokenizer_json))
-    cut = _bounded_cut(table, table_words)
-    common = table.filter(_step() >= cut).select("word", "ids").toArrow().combine_chunks()
-    ids = common.column("ids").combine_chunks()
-    held = spark.sparkContext.broadcast((
-        common.column("word").combine_chunks(), ids.flatten().to_numpy(),
-        np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    repeated = durable(word_counts(texts).filter("n > 1"))
+    common = (repeated.filter(_step() >= _bounded_cut(repeated, table_words))
+              .mapInArrow(_encode_words(tokenizer_json), "word string, ids array<int>").toArrow().combine_chunks())
+    ids = pa.chunked_array(common.column("ids").chunks, pa.list_(pa.int32())).combine_chunks()
+    sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
+    held = docs.sparkSession.sparkContext.broadcast((
+        common.column("word").combine_chunks(), WordIds(ids.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes)))
     kind = texts.schema["id"].dataType.simpleString()
-    done = texts.mapInArrow(_known(held), f"id {kind}, ids array<int>")
-    rare = table.filter(_step() < cut).select("word", "ids")
-    if not rare.isEmpty():
-        rest = durable(texts.mapInArrow(_open(held), f"id {kind}, at array<int>, missing array<struct<pos:int,word:string>>")
-                       .withColumn("row", F.monotonically_increasing_id()))
-        found = (rest.select("row", F.inline("missing")).join(rare, "word")
-                 .groupBy("row").agg(F.collect_list(F.struct("pos", "ids")).alias("found")))
-        done = done.union(rest.select("row", "id", "at").join(found, "row").select("id", "at", "found")
-                          .mapInPandas(_fill(held), f"id {kind}, ids array<int>"))
-    return done.withColumnRenamed("id", id_col)
+    return texts.mapInArrow(_encode_texts(held, tokenizer_json), f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def _decode(pieces: list[str]):
