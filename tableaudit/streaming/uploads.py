@@ -3,7 +3,7 @@
 The uploads table is read as a file stream. Each micro-batch decodes its
 files, writes their status rows and CSV folders under the batch id and a
 fresh attempt id, and then records the attempt in a commit log; a replayed
-batch whose commit exists is skipped, and readers only see committed
+batch whose commit is complete is skipped, and readers only see committed
 attempts.
 """
 
@@ -16,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.session import durable
 from ..plans.upload_jobs import write_standard_csv
 from ..sources.uploads import parse_uploads, upload_status
-from .monitors import COMMITS, path_exists, stream_dir, stream_source
+from .monitors import commit, committed, is_committed, stream_dir, stream_source
 
 
 def converting_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if path_exists(spark, f"{out}/{COMMITS}/batch_id={batch_id}"):
+        if is_committed(spark, out, batch_id):
             return
         attempt = "a" + uuid.uuid4().hex
         parsed = durable(parse_uploads(batch))
         upload_status(parsed).write.parquet(f"{out}/status/batch_id={batch_id}/attempt={attempt}")
         write_standard_csv(parsed, f"{out}/csv/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(attempt,)], "attempt string").write.parquet(f"{out}/{COMMITS}/batch_id={batch_id}")
+        commit(spark, out, batch_id, attempt)
     return write
 
 
@@ -39,7 +39,4 @@ def streaming_upload_standardize(spark: SparkSession, data_dir: str) -> DataFram
     q = (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).foreachBatch(converting_writer(out)).start())
     q.awaitTermination()
-    commits = spark.read.parquet(f"{out}/{COMMITS}")
-    status = spark.read.option("basePath", f"{out}/status").parquet(f"{out}/status")
-    return (status.join(commits, ["batch_id", "attempt"], "left_semi")
-            .select("upload_id", "extension", "status", "columns", "data_rows"))
+    return committed(spark, out, "status").select("upload_id", "extension", "status", "columns", "data_rows")

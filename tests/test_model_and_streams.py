@@ -1,6 +1,7 @@
 """Baseline trees, the streaming monitors across restarts, and the request queue across a stop."""
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -64,6 +65,30 @@ def test_monitors_survive_a_restart(spark, odd, scratch):
         assert not problems, (name, problems)
 
 
+def test_monitors_survive_a_stop_between_commits_and_count_late_copies(spark, odd, scratch):
+    """The last batch is replayed after its counts were recorded, once with its commit cut short."""
+    data = os.path.join(scratch, "replayed")
+    folder = os.path.join(data, "loan_applications.parquet")
+    _arrival_files(os.path.join(odd, "loan_applications.parquet"), folder, parts=2)
+    files = sorted(os.listdir(folder))
+    names = ("streaming_class_counts", "streaming_duplicate_flags")
+    before = {name: sorted(map(str, getattr(monitors, name)(spark, data).collect())) for name in names}
+    for name in names:
+        out = monitors.stream_dir(spark, name, data)
+        last = len(files) - 1
+        for half_written in (False, True):
+            for f in (f"{last}", f".{last}.crc"):
+                os.remove(os.path.join(out, "checkpoint", "commits", f))
+            if half_written:
+                os.remove(os.path.join(out, monitors.COMMITS, f"batch_id={last}", "_SUCCESS"))
+            assert sorted(map(str, getattr(monitors, name)(spark, data).collect())) == before[name]
+    # The first file comes again, its rows older than all that came since.
+    pq.write_table(pq.read_table(os.path.join(folder, files[0])), os.path.join(folder, "z-again.parquet"))
+    seen = Counter(zip(*(pq.read_table(folder)[c].to_pylist() for c in ("application_id", "received_at"))))
+    got = {(r[0], r[1]): r[2] for r in monitors.streaming_duplicate_flags(spark, data).collect()}
+    assert got == {key: n - 1 for key, n in seen.items() if n > 1}
+
+
 def test_queue_resumes_without_repeating(spark, sf0001, scratch):
     out = os.path.join(scratch, "queue")
     first = request_queue.serve_queue(spark, sf0001, out, chunks=3, stop_after=1).collect()
