@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 #: Samples per fingerprint. The share of equal samples estimates the likeness of two texts.
 SAMPLES = 32
 #: Words are hashed into this many terms.
-TERMS = 4096
+TERM_BITS = 12
+TERMS = 1 << TERM_BITS
 #: Documents next to each other by id are dealt in this many groups at most.
 MOST_GROUPS = 4096
 
@@ -18,26 +19,32 @@ def _uniform(*salt) -> Column:
 
 
 def _draws(spark: SparkSession) -> DataFrame:
-    """The random draws that all documents share, per term and sample: r and log c come from
-    gamma distributions of shape two, b is uniform."""
+    """The random draws that all documents share, per term and sample: r and c come from
+    gamma distributions of shape two, b is uniform.
+
+    A term of weight w offers log c - r * (t - b) - r to a sample, with t = floor(log w / r + b).
+    All that does not depend on w is worked out here: the offer is `top` - `step` * t and t is
+    floor(log w * `rate` + b), with offers in units of 2^-23.
+    """
     def row(make) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), make)
     gamma = lambda name: lambda k: -F.ln(_uniform("id", k, F.lit(name)) * _uniform("id", k, F.lit(name + "2")))
-    return spark.range(TERMS).select(
-        F.col("id").alias("term"), row(gamma("r")).alias("r"), F.transform(row(gamma("c")), F.ln).alias("log_c"),
+    unit = float(1 << 23)
+    drawn = spark.range(TERMS).select(
+        F.col("id").alias("term"), row(gamma("r")).alias("r"), row(gamma("c")).alias("c"),
         row(lambda k: _uniform("id", k, F.lit("b"))).alias("b"))
+    return drawn.select(
+        "term", "b", F.transform("r", lambda r: 1 / r).alias("rate"), F.transform("r", lambda r: r * unit).alias("step"),
+        F.transform(F.arrays_zip("r", "c", "b"), lambda d: (F.ln(d["c"]) + d["r"] * (d["b"] - 1)) * unit).alias("top"))
 
 
 def _sample(k: int) -> Column:
-    """What a term of weight w offers to sample k, as one integer that sorts by the offer.
-
-    With t = floor(log w / r + b), the offer is log c - r * (t - b) - r. Its upper half holds
-    the offer, its lower half the pair (term, t), on which equal texts agree.
-    """
-    r, log_c, b = (F.col(name)[k] for name in ("r", "log_c", "b"))
-    t = F.floor(F.col("log_w") / r + b)
-    offer = F.greatest(F.lit(0), F.least(F.lit(127.0), log_c - r * (t - b) - r + 64.0) * float(1 << 23)).cast("long")
-    return offer * F.lit(1 << 32) + F.pmod(F.col("term") + t * TERMS, F.lit(1 << 32))
+    """What a term offers to sample k, as one integer that sorts by the offer: its upper half
+    holds the offer, its lower half the pair (term, t), on which equal texts agree."""
+    rate, b, step, top = (F.get(name, F.lit(k)) for name in ("rate", "b", "step", "top"))
+    t = F.floor(F.col("log_w") * rate + b)
+    pair = F.shiftleft(t, TERM_BITS).bitwiseOR(F.col("term")).bitwiseAND(F.lit((1 << 32) - 1))
+    return F.shiftleft(F.floor(top - step * t), 32).bitwiseOR(pair)
 
 
 def weighted_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
