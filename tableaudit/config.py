@@ -42,8 +42,6 @@ class AuditConfig:
     classifier_depth: int = 7
     regressor_depth: int = 8
     max_bins: int = 64
-    # Most classes a classification target may have for the baseline tree.
-    max_classes: int = 10000
     max_groups: int = 10
     min_group_rows: int = 5
     histogram_bins: int = 20

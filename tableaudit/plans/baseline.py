@@ -4,13 +4,14 @@ tables, their scores, and fairness of the loan tree's test predictions."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT
 from ..functions.columns import col, round_half_up
-from ..functions.session import new_output_dir
+from ..functions.session import durable, new_output_dir
 from ..operators import fairness as fair
 from ..operators import metrics as m
 from ..operators import model as mdl
@@ -34,8 +35,8 @@ def run_baseline(audit: TableAudit, keep: str | None = None) -> Baseline:
     test rows are written under a fresh results folder named after it."""
     prep = mdl.prepare(audit.df, audit.target, audit.roles, audit.config)
     rows = mdl.split_and_cap(prep, audit.config)
-    assembler, model = mdl.fit(prep, rows, audit.config)
-    scored = mdl.score(prep, assembler, model, rows.where(F.col("in_sample") | F.col("is_test")))
+    assembler, model, codes = mdl.fit(prep, rows, audit.config)
+    scored = mdl.score(prep, assembler, model, codes, rows.where(F.col("in_sample") | F.col("is_test")))
     scored = scored.withColumn("split", F.when(F.col("is_test"), "test").otherwise("train"))
     if keep:
         out = new_output_dir(audit.df.sparkSession, keep)
@@ -148,6 +149,30 @@ def career_path_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(run_baseline(_paths(spark, data_dir), keep="career_path_classifier"))
 
 
+def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank a decision tree, a random forest and boosted trees by test accuracy on the loan label.
+
+    All of them learn from every training row; the fitted models are kept.
+    """
+    audit = _loans(spark, data_dir)
+    rows = mdl.full_split(mdl.prepare(audit.df, audit.target, audit.roles, audit.config), audit.config)
+    out = new_output_dir(spark, "compare_baseline_models")
+    scored = []
+    for name, learner in mdl.candidate_models(audit.config).items():
+        model = learner.fit(rows.where(F.col("split") == "train"))
+        model.write().save(f"{out}/{name}")
+        scored.append(model.transform(rows).select(F.lit(name).alias("model_type"), "split", F.col("_y").alias("actual"),
+                                                   F.col("prediction").alias("predicted")))
+    scores = durable(m.accuracy(reduce(DataFrame.unionByName, scored), ["model_type", "split"]))
+    sizes = scores.groupBy("model_type").agg(F.max(F.when(F.col("split") == "train", F.col("rows"))).alias("training_rows"),
+                                             F.max(F.when(F.col("split") == "test", F.col("rows"))).alias("test_rows"))
+    gaps = m.overfitting(scores, ["model_type"], "accuracy", DEFAULT.overfitting_threshold)
+    # One row per model type, so one task can rank them.
+    place = F.row_number().over(Window.orderBy(F.desc("test_score"), "model_type"))
+    return sizes.join(gaps, "model_type").select("model_type", "training_rows", "test_rows", "train_score", "test_score",
+                                                 "gap", "overfitting", place.alias("rank"))
+
+
 def bias_audit_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of the loan tree per group of each eligible sensitive attribute, with gaps."""
     audit = _loans(spark, data_dir)
@@ -169,4 +194,5 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = _loans(spark, data_dir)
     prep = mdl.prepare(audit.df, audit.target, audit.roles, audit.config)
     cols = [F.col(mdl.Prepared.feature_col(c)).alias(c) for c in prep.features]
-    return prep.table.select(*cols, F.col(mdl.LABEL).cast("int").alias("label"))
+    codes = audit.target_dictionary().select(F.col("label").alias(mdl.LABEL_TEXT), F.col("code").cast("int").alias("label"))
+    return prep.table.join(codes, mdl.LABEL_TEXT).select(*cols, "label")

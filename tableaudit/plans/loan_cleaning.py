@@ -66,9 +66,18 @@ def before_after_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_loan_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the whole loan table, write it as headed CSV with its change log and
     before/after statistics, and return the cleaned rows."""
-    raw = _raw(spark, data_dir)
-    result = cl.clean(raw, DEFAULT)
-    out = new_output_dir(spark, "clean_loan_applications")
+    return _clean_and_write(_raw(spark, data_dir), "clean_loan_applications")
+
+
+def clean_loan_applications_excluding_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the loan table for training: as `clean_loan_applications`, but the label stays as it
+    was recorded, so no row is given a label it never had."""
+    return _clean_and_write(_raw(spark, data_dir), "clean_loan_applications_excluding_label", (LOAN_TARGET,))
+
+
+def _clean_and_write(raw: DataFrame, job: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    result = cl.clean(raw, DEFAULT, exclude)
+    out = new_output_dir(raw.sparkSession, job)
     write_csv(result.table, f"{out}/table")
     result.change_log.coalesce(1).write.parquet(f"{out}/change_log")
     cl.before_after(raw, result.table).coalesce(1).write.parquet(f"{out}/before_after")

@@ -18,6 +18,8 @@ from .tables import read_table
 
 LOAN_SCORES = "loan_scores"
 SALARY_SCORES = "salary_scores"
+# The label that applicants hope for; a user loan model is judged by who gets it.
+FAVOURABLE_LABEL = "approved"
 SCORE_COLUMNS = ("score_id", "application_id", "model_name", "split", "actual", "predicted",
                  "predicted_proba", "scored_at")
 
@@ -57,11 +59,16 @@ def overfitting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ fairness
 
-def _fairness(spark: SparkSession, data_dir: str):
+def _scored_attributes(spark: SparkSession, data_dir: str):
     scores = _loan_scores(spark, data_dir)
     attributes = fair.sensitive_columns(scores, SCORE_COLUMNS)
     distinct = fair.distinct_values(scores, attributes)
     eligible = distinct.where(F.col("distinct_values") <= DEFAULT.max_groups)
+    return scores, attributes, distinct, eligible
+
+
+def _fairness(spark: SparkSession, data_dir: str):
+    scores, attributes, distinct, eligible = _scored_attributes(spark, data_dir)
     test = (scores.where(F.col("split") == "test")
             .withColumn("correct", F.col("actual") == F.col("predicted")))
     groups = fair.group_accuracy(test, ["model_name"], attributes, eligible, DEFAULT)
@@ -74,6 +81,14 @@ def group_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("model_name", "attribute", "group_value", "group_rows", "percent", "accuracy")
 
 
+def fairness_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval, true positive and false positive rate of each user loan model per group of each
+    sensitive attribute, with the gaps between groups."""
+    scores, attributes, _, eligible = _scored_attributes(spark, data_dir)
+    test = scores.where(F.col("split") == "test")
+    return fair.group_rates(test, ["model_name"], attributes, eligible, FAVOURABLE_LABEL, DEFAULT)
+
+
 def _disparity(spark: SparkSession, data_dir: str):
     scores, attributes, distinct, groups = _fairness(spark, data_dir)
     return scores, distinct, fair.accuracy_disparity(groups, ["model_name"], DEFAULT)

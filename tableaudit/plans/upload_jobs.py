@@ -36,6 +36,13 @@ class Uploads:
         self._uploads = uploads
         self._requests = requests
 
+    @classmethod
+    def requested(cls, spark: SparkSession, data_dir: str, action: str) -> Uploads:
+        """Only the uploads that a request of this action names, so no other file is decoded."""
+        named = read_table(spark, data_dir, "audit_requests").where(F.col("action") == action).select("upload_id")
+        files = read_table(spark, data_dir, "uploads").join(named.distinct(), "upload_id", "left_semi")
+        return cls(spark, data_dir, uploads=files)
+
     @cached_property
     def parsed(self) -> DataFrame:
         # Decoding runs Python over every file; keep the result so it runs once.
@@ -87,8 +94,9 @@ class Uploads:
 # ------------------------------------------------------------------ scans
 
 def _scan(spark: SparkSession, data_dir: str, extension: str, layouts: tuple[str, ...]) -> DataFrame:
-    u = Uploads(spark, data_dir)
-    chosen = u.parsed.where((F.col("extension") == extension) & F.col("layout").isin(*layouts)).select("upload_id")
+    files = read_table(spark, data_dir, "uploads").where(F.lower("file_name").endswith(f".{extension}"))
+    u = Uploads(spark, data_dir, uploads=files)
+    chosen = u.parsed.where(F.col("layout").isin(*layouts)).select("upload_id")
     return u.cells.join(chosen, "upload_id", "left_semi").select(*SCAN_COLUMNS)
 
 
@@ -206,7 +214,7 @@ def _validation(u: Uploads) -> DataFrame:
 
 def validate_audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and reason of every analyze request, checked against its upload."""
-    return _validation(Uploads(spark, data_dir)).select("request_id", "status", "reason", "rows", "labelled_rows")
+    return _validation(Uploads.requested(spark, data_dir, "analyze")).select("request_id", "status", "reason", "rows", "labelled_rows")
 
 
 def _analyses(u: Uploads) -> DataFrame:
@@ -261,7 +269,7 @@ def _request_quality(kept: DataFrame, labelled: DataFrame, few_groups: bool = Fa
 
 def quality_summary_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five quality checks for every analyze request that passes validation."""
-    u = Uploads(spark, data_dir)
+    u = Uploads.requested(spark, data_dir, "analyze")
     kept, labelled = _request_cells(u, u.typed)
     checks = _request_quality(kept, labelled, u.few_numeric_groups).select("ds", "check_name", "flagged", "magnitude")
     return _per_request(u, checks).select("request_id", "check_name", "flagged", "magnitude")
@@ -269,7 +277,7 @@ def quality_summary_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reanalyze_cleaned_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five checks per passing analyze request, on the upload before and after cleaning."""
-    u = Uploads(spark, data_dir)
+    u = Uploads.requested(spark, data_dir, "analyze")
     kept, labelled = _request_cells(u, u.typed)
     before = _request_quality(kept, labelled, u.few_numeric_groups)
     cleaned = u.cleaned.cells.drop("ds")
@@ -313,7 +321,7 @@ def _clean_uploads(u: Uploads, out: str | None):
 def clean_upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the upload of every clean request, write it as CSV with its change log, and report
     rows and missing cells before and after."""
-    u = Uploads(spark, data_dir)
+    u = Uploads.requested(spark, data_dir, "clean")
     counts = _clean_uploads(u, new_output_dir(spark, "clean_upload_requests"))
     req = u.requests("clean").select("request_id", "upload_id")
     return req.join(counts, "upload_id").select("request_id", "upload_id", "rows_before", "rows_after",
