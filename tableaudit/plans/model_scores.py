@@ -131,11 +131,7 @@ def prediction_sample(spark: SparkSession, data_dir: str, model: str = "tree_dep
     sample = (test.orderBy(m.seeded_order(DEFAULT.seed, F.col("score_id")), F.col("score_id"))
               .limit(DEFAULT.scatter_points)
               .select(F.col("actual_salary").alias("actual"), F.col("predicted_salary").alias("predicted")))
-    # The window spans the sampled rows only (at most 200).
-    w = Window.partitionBy()
-    return sample.select("actual", "predicted",
-                         F.min(F.least("actual", "predicted")).over(w).alias("range_min"),
-                         F.max(F.greatest("actual", "predicted")).over(w).alias("range_max"))
+    return m.with_joint_range(sample)
 
 
 # ------------------------------------------------------------------ advice

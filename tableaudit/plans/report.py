@@ -125,10 +125,10 @@ def analyze(df: DataFrame, target: str, ds: str = "table", config: AuditConfig =
         gap = s["model_metrics"].first()["train_test_gap"]
         test = b.scored.where(F.col("is_test"))
         if b.prep.classification:
-            shown = test.withColumn("_m", F.lit(1))
-            if len(b.prep.classes) > config.matrix_classes:
-                shown = m.top_label_rows(shown, ["_m"], config.matrix_classes)
-            cm = m.confusion_matrix(shown, ["_m"])
+            if audit.labels().distinct().limit(config.matrix_classes + 1).count() > config.matrix_classes:
+                cm = m.top_label_confusion(test, config.matrix_classes).withColumn("_m", F.lit(1))
+            else:
+                cm = m.confusion_matrix(test.withColumn("_m", F.lit(1)), ["_m"])
             s["prediction_vs_actual"] = m.with_share_of_max(cm, ["_m"]).drop("_m")
             prof = profile(audit.cells(features_only=True))
             sens = sensitive_attributes(prof, config)
@@ -147,7 +147,7 @@ def analyze(df: DataFrame, target: str, ds: str = "table", config: AuditConfig =
         else:
             sample = (test.orderBy(m.seeded_order(config.seed, F.col("actual"), F.col("predicted")))
                       .limit(config.scatter_points).select("actual", "predicted"))
-            s["prediction_vs_actual"] = sample
+            s["prediction_vs_actual"] = m.with_joint_range(sample)
             report.warnings.append("regression target; fairness not evaluated")
     except Exception as exc:  # a model failure must not hide the other sections
         report.warnings.append(f"model: {exc.__class__.__name__}: {str(exc).splitlines()[0][:200]}")
