@@ -15,6 +15,8 @@ TREES = 10
 #: Vectors that the split planes are fitted on. Every vector is indexed.
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 1_000
+#: Larger leaves are compared in pairs of blocks of about so many vectors, each pair in a task.
+BLOCK_ROWS = 4_000
 #: Share of a node's vectors, next to its threshold, that go to both sides.
 SPILL = 0.1
 
@@ -92,42 +94,79 @@ def _place(forest: list, depth: int, width: int):
     return run
 
 
-def _compare(similarity: float, block: int = 1_000):
-    """Links within one leaf, in blocks: how many each vector has, and a tree that spans them.
+def _span(parent: dict, links: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the rows `a` and columns `b` of a link matrix in a union-find forest."""
+    while True:
+        roots = [np.array([find(parent, x) for x in side]) for side in (a.tolist(), b.tolist())]
+        links = links & (roots[0][:, None] != roots[1])
+        rows = np.flatnonzero(links.any(axis=1))
+        if not len(rows):
+            return
+        for x, y in zip(a[rows].tolist(), b[links[rows].argmax(axis=1)].tolist()):
+            union(parent, x, y)
+
+
+def _shared(a: list, b: list) -> np.ndarray:
+    """Which rows of `a` have a leaf in common with which of `b`."""
+    flat = [np.concatenate(side) for side in (a, b)]
+    names = np.intersect1d(*flat)
+    has = []
+    for side, leaves in zip((a, b), flat):
+        row = np.repeat(np.arange(len(side)), [len(x) for x in side])
+        known = np.isin(leaves, names)
+        has.append(np.zeros((len(side), len(names)), dtype=np.float32))
+        has[-1][row[known], np.searchsorted(names, leaves[known])] = 1
+    return has[0] @ has[1].T > 0
+
+
+def _compare(similarity: float, step: int = 1_000):
+    """Links between two blocks of a leaf, or within one: how many each vector has, and a forest
+    that spans them.
 
     A link that an earlier leaf also holds is left to that leaf, so sums over leaves are right.
     """
-    def run(leaf: pd.DataFrame) -> pd.DataFrame:
-        leaf = leaf.sort_values("id")
-        ids, n, here = leaf["id"].to_numpy(), leaf["n"].to_numpy(), leaf["leaf"].iloc[0]
-        vectors = np.array(leaf["v"].tolist())
-        linked, roots, parent = np.zeros(len(ids), dtype=np.int64), ids.copy(), {}
-        earlier = [x[x < here] for x in leaf["leaves"]]
-        names = np.unique(np.concatenate(earlier)) if earlier else np.zeros(0)
-        for i in range(0, len(ids), block):
-            for j in range(i, len(ids), block):
-                a, b = np.nonzero(vectors[i:i + block] @ vectors[j:j + block].T >= similarity)
-                a, b = a + i, b + j
-                a, b = a[a < b], b[a < b]
-                if not len(a):
+    def run(pair: pd.DataFrame) -> pd.DataFrame:
+        ids, n, here = pair["id"].to_numpy(), pair["n"].to_numpy(), pair["leaf"].iloc[0]
+        vectors, earlier = np.array(pair["v"].tolist()), [x[x < here] for x in pair["leaves"]]
+        one = pair["i"].iloc[0] == pair["j"].iloc[0]
+        mine = (pair["own"] == pair["i"]).to_numpy()
+        left, right = np.flatnonzero(mine), np.flatnonzero(mine if one else ~mine)
+        linked, parent = np.zeros(len(ids), dtype=np.int64), {}
+        for i in range(0, len(left), step):
+            for j in range(i if one else 0, len(right), step):
+                a, b = left[i:i + step], right[j:j + step]
+                links = vectors[a] @ vectors[b].T >= similarity
+                if one and i == j:
+                    links = np.triu(links, 1)
+                rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
+                if not len(rows):
                     continue
-                some = np.unique(np.concatenate([a, b]))
-                seen = np.zeros((len(some), len(names)), dtype=np.float32)
-                for k, x in enumerate(some):
-                    seen[k, np.searchsorted(names, earlier[x])] = 1
-                new = (seen @ seen.T)[np.searchsorted(some, a), np.searchsorted(some, b)] == 0
-                a, b = a[new], b[new]
-                np.add.at(linked, a, n[b])
-                np.add.at(linked, b, n[a])
-                for x, y in zip(a.tolist(), b.tolist()):
-                    if find(parent, x) != find(parent, y):
-                        union(parent, x, y)
+                a, b, links = a[rows], b[columns], links[np.ix_(rows, columns)]
+                links &= ~_shared([earlier[x] for x in a], [earlier[x] for x in b])
+                linked[a] += links @ n[b]
+                linked[b] += n[a] @ links
+                _span(parent, links, a, b)
+        roots = ids.copy()
         for x in list(parent):
             roots[x] = ids[find(parent, x)]
         return pd.DataFrame({"id": ids, "links": linked, "root": roots})[linked > 0]
     return run
 
 
+def _in_blocks(placed: DataFrame) -> DataFrame:
+    """One row per vector, leaf and pair of the leaf's blocks (i, j) that the vector's own is in.
+
+    Only leaves with more than BLOCK_ROWS vectors have several blocks, so few need to be listed.
+    """
+    large = (placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().filter(F.col("count") > BLOCK_ROWS)
+             .select("leaf", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (placed.select("id", "n", "v", "leaves", F.explode("leaves").alias("leaf")).join(F.broadcast(large), "leaf", "left")
+            .withColumn("own", F.pmod(F.xxhash64("v"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "other"))
+
+
 def near_duplicate_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                               similarity: float = 0.95) -> DataFrame:
     """Link vectors whose cosine reaches `similarity` and group them.
@@ -155,8 +194,8 @@ def near_duplicate_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF_ROWS))))
     placed = durable(classes.select("id", "n", "v").mapInPandas(
         _place(fit_forest(sample, depth), depth, width), "id long, n long, v array<double>, leaves array<long>"))
-    found = durable(placed.select("id", "n", "v", "leaves", F.explode("leaves").alias("leaf"))
-                    .groupBy("leaf").applyInPandas(_compare(similarity), "id long, links long, root long"))
+    found = durable(_in_blocks(placed).groupBy("leaf", "i", "j").applyInPandas(
+        _compare(similarity), "id long, links long, root long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     same = (keyed.join(classes.select("k", "k2", F.col("id").alias("class_id"), "n"), ["k", "k2"])
             .select("id", "class_id", "n"))
