@@ -19,6 +19,10 @@ LEAF_ROWS = 1_000
 BLOCK_ROWS = 4_000
 #: Share of a node's vectors, next to its threshold, that go to both sides.
 SPILL = 0.1
+#: A split may part this share of a node's linked vectors; other trees keep those together.
+MOST_PARTED = 0.05
+#: A node stays whole if no such split exists and this share of all its pairs is linked.
+DENSE = 0.01
 
 
 def _unit(values: list, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,30 +36,49 @@ def _unit(values: list, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out, good
 
 
-def fit_forest(sample: np.ndarray, depth: int, trees: int = TREES, spill: float = SPILL, seed: int = 5) -> list:
-    """Split planes of each tree, by node: {node: (direction, low, middle, high)}.
-
-    A node splits its sample at the median of a random projection; sampled vectors between
-    `low` and `high` go on to both sides. A node that the sample no longer reaches splits at
-    the median of all sampled vectors, so depth may outgrow the sample.
+def _split(sample: np.ndarray, rng: np.random.Generator, spill: float, similarity: float) -> tuple | None:
+    """A plane (direction, low, high) that parts few linked vectors of a node, or None if each
+    would cut through a group of near vectors that makes up much of the node."""
+    some = sample[rng.permutation(len(sample))[:256]]
+    a, b = np.nonzero(np.triu(some @ some.T >= similarity, 1))
+    best, least = None, np.inf
+    for middle in (0.5, 0.5, 0.5, 0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9):
+        direction = rng.standard_normal(sample.shape[1])
+        low, high = np.quantile(sample @ direction, [middle - spill / 2, middle + spill / 2])
+        at = some @ direction
+        parted = np.mean((np.minimum(at[a], at[b]) <= low) & (np.maximum(at[a], at[b]) > high)) if len(a) else 0.0
+        if parted < least:
+            best, least = (direction, low, high), parted
+        if least <= MOST_PARTED:
+            return best
+    return None if len(a) >= DENSE * len(some) * (len(some) - 1) / 2 else best
+
+
+def fit_forest(sample: np.ndarray, depth: int, trees: int = TREES, spill: float = SPILL, seed: int = 5,
+               similarity: float = 0.95) -> list:
+    """Split planes of each tree, by node: {node: (direction, low, high)}, None for a leaf.
+
+    A node splits its sample at a quantile of a random projection, the median if that parts few
+    linked vectors; sampled vectors between `low` and `high` go on to both sides. A node full of
+    near vectors stays whole. A node that the sample no longer reaches splits at the median of
+    all sampled vectors, so depth may outgrow the sample.
     """
     rng, forest = np.random.default_rng(seed), []
-    cuts = [0.5 - spill / 2, 0.5, 0.5 + spill / 2]
+    cuts = [0.5 - spill / 2, 0.5 + spill / 2]
     for _ in range(trees):
         planes, rows = {}, {1: np.arange(len(sample))}
         directions = rng.standard_normal((depth, sample.shape[1]))
-        spare = [tuple(np.quantile(sample @ d, cuts)) if len(sample) else (0.0, 0.0, 0.0) for d in directions]
+        spare = [tuple(np.quantile(sample @ d, cuts)) if len(sample) else (0.0, 0.0) for d in directions]
         for level in range(depth):
-            # Each node turns the level's direction its own way, so that nodes differ.
             below = {}
             for node, own in rows.items():
                 if len(own) < 20:
                     continue
-                direction = rng.standard_normal(sample.shape[1])
-                at = sample[own] @ direction
-                low, middle, high = np.quantile(at, cuts)
-                planes[node] = (direction, low, middle, high)
-                below[2 * node], below[2 * node + 1] = own[at <= high], own[at > low]
+                planes[node] = _split(sample[own], rng, spill, similarity)
+                if planes[node]:
+                    direction, low, high = planes[node]
+                    at = sample[own] @ direction
+                    below[2 * node], below[2 * node + 1] = own[at <= high], own[at > low]
             rows = below
         forest.append((planes, directions, spare))
     return forest
@@ -69,7 +92,11 @@ def _leaves(vectors: np.ndarray, forest: list, depth: int) -> tuple[np.ndarray,
         for level in range(depth):
             below = {}
             for node, own in rows.items():
-                direction, low, _, high = planes.get(node) or (directions[level], *spare[level])
+                plane = planes.get(node, (directions[level], *spare[level]))
+                if plane is None:
+                    found.append((own, np.full(len(own), (tree << 40) | node)))
+                    continue
+                direction, low, high = plane
                 at = vectors[own] @ direction
                 for child, part in ((2 * node, own[at <= high]), (2 * node + 1, own[at > low])):
                     if len(part):
@@ -172,8 +199,9 @@ def near_duplicate_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector
     """Link vectors whose cosine reaches `similarity` and group them.
 
     Equal vectors are merged first, so copies add to counts without being compared. Each tree
-    sends every vector to a leaf of about LEAF_ROWS vectors (to several near a split), and
-    vectors are compared exactly, in double precision, with those in their leaves.
+    sends every vector to a leaf of about LEAF_ROWS vectors (to several near a split), or of a
+    whole group of near vectors, however large. Vectors are compared exactly, in double
+    precision, with those in their leaves.
 
     Returns one row per input row: (id, n_links, component_id, kept). Vectors that are null,
     empty, zero or hold null or non-finite components link with nothing. A row without an id
@@ -193,7 +221,7 @@ def near_duplicate_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector
     sample = _unit([r[0] for r in picked.collect()], width)[0]
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF_ROWS))))
     placed = durable(classes.select("id", "n", "v").mapInPandas(
-        _place(fit_forest(sample, depth), depth, width), "id long, n long, v array<double>, leaves array<long>"))
+        _place(fit_forest(sample, depth, similarity=similarity), depth, width), "id long, n long, v array<double>, leaves array<long>"))
     found = durable(_in_blocks(placed).groupBy("leaf", "i", "j").applyInPandas(
         _compare(similarity), "id long, links long, root long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
