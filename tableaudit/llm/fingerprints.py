@@ -2,49 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Samples per fingerprint. The share of equal samples estimates the likeness of two texts.
 SAMPLES = 32
-#: Words are hashed into this many terms.
-TERM_BITS = 12
-TERMS = 1 << TERM_BITS
 #: Documents next to each other by id are dealt in this many groups at most.
 MOST_GROUPS = 4096
 
 
-def _uniform(*salt) -> Column:
-    """A fixed number between 0 and 1 for these values."""
-    return (F.pmod(F.xxhash64(*salt), F.lit(1 << 48)) + 0.5) / float(1 << 48)
-
-
-def _draws(spark: SparkSession) -> DataFrame:
-    """The random draws that all documents share, per term and sample: r and c come from
-    gamma distributions of shape two, b is uniform.
-
-    A term of weight w offers log c - r * (t - b) - r to a sample, with t = floor(log w / r + b).
-    All that does not depend on w is worked out here: the offer is `top` - `step` * t and t is
-    floor(log w * `rate` + b), with offers in units of 2^-23.
-    """
-    def row(make) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), make)
-    gamma = lambda name: lambda k: -F.ln(_uniform("id", k, F.lit(name)) * _uniform("id", k, F.lit(name + "2")))
-    unit = float(1 << 23)
-    drawn = spark.range(TERMS).select(
-        F.col("id").alias("term"), row(gamma("r")).alias("r"), row(gamma("c")).alias("c"),
-        row(lambda k: _uniform("id", k, F.lit("b"))).alias("b"))
-    return drawn.select(
-        "term", "b", F.transform("r", lambda r: 1 / r).alias("rate"), F.transform("r", lambda r: r * unit).alias("step"),
-        F.transform(F.arrays_zip("r", "c", "b"), lambda d: (F.ln(d["c"]) + d["r"] * (d["b"] - 1)) * unit).alias("top"))
-
-
 def _sample(k: int) -> Column:
     """What a term offers to sample k, as one integer that sorts by the offer: its upper half
-    holds the offer, its lower half the pair (term, t), on which equal texts agree."""
-    rate, b, step, top = (F.get(name, F.lit(k)) for name in ("rate", "b", "step", "top"))
-    t = F.floor(F.col("log_w") * rate + b)
-    pair = F.shiftleft(t, TERM_BITS).bitwiseOR(F.col("term")).bitwiseAND(F.lit((1 << 32) - 1))
-    return F.shiftleft(F.floor(top - step * t), 32).bitwiseOR(pair)
+    holds the offer in units of 2^-23, its lower half stands for the pair (term, t), on which
+    equal texts agree.
+
+    A term of weight w offers log c - r * (t - b) - r, with t = floor(log w / r + b). Its draws
+    are fixed by its 64-bit hash and k: r and c come from gamma distributions of shape two, b is
+    uniform. Each is made of 21-bit parts of two hashes.
+    """
+    one, two = F.xxhash64("term", F.lit(2 * k)), F.xxhash64("term", F.lit(2 * k + 1))
+    part = lambda bits, at: F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << 21) - 1)) + F.lit(0.5)
+    gamma = lambda bits: F.lit(42 * log(2)) - F.ln(part(bits, 0) * part(bits, 21))
+    r, c, b = gamma(one), gamma(two), part(one, 42) / float(1 << 21)
+    t = F.floor(F.col("log_w") / r + b)
+    low = F.lit((1 << 32) - 1)
+    pair = (F.col("term").bitwiseAND(low) + t * F.lit(0x9E3779B1)).bitwiseAND(low)
+    return F.shiftleft(F.floor((F.ln(c) + r * (b - 1 - t)) * float(1 << 23)), 32).bitwiseOR(pair)
 
 
 def weighted_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -56,10 +40,9 @@ def weighted_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFr
     """
     words = F.split(F.concat(F.lower(text_col), F.lit(" ")), r"[^\p{L}\p{N}]+")
     weights = (texts.select(*keys, F.explode(words).alias("word"))
-               .select(*keys, F.pmod(F.xxhash64("word"), F.lit(TERMS)).alias("term"))
+               .select(*keys, F.xxhash64("word").alias("term"))
                .groupBy(*keys, "term").agg(F.ln(F.count("*")).alias("log_w")))
-    best = (weights.join(F.broadcast(_draws(texts.sparkSession)), "term")
-            .groupBy(*keys).agg(*[F.min(_sample(k)).alias(f"s{k}") for k in range(SAMPLES)]))
+    best = weights.groupBy(*keys).agg(*[F.min(_sample(k)).alias(f"s{k}") for k in range(SAMPLES)])
     return best.select(*keys, F.array(*[
         F.pmod(F.hash(F.pmod(f"s{k}", F.lit(1 << 32))), F.lit(1 << 16)).cast("int") for k in range(SAMPLES)]).alias("samples"))
 
