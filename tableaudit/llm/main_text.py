@@ -20,9 +20,9 @@ DEEPEST = 150
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strong sub sup time tt u var".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER = set("script style noscript template head title nav footer aside form button select textarea iframe "
+_NEVER = set("script style noscript template head title nav footer aside button select textarea iframe "
              "svg object canvas menu dialog audio video".split())
-#: Words in class, id or role that name page furniture.
+#: Words in class, id or role that name page furniture, or an element around the article.
 _FURNITURE = set("ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
                  "consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
                  "notice notification outbrain pager pagination popup promo promoted related replies respond "
@@ -37,10 +37,10 @@ _WORD = re.compile(r"[a-z]+")
 class Slot:
     """A place in a page's or template's tree; neighbouring elements of one kind share it."""
 
-    __slots__ = ("label", "children", "dropped", "article", "texts")
+    __slots__ = ("label", "children", "dropped", "article", "named", "texts")
 
-    def __init__(self, label: str, dropped: bool = False, article: bool = False):
-        self.label, self.dropped, self.article = label, dropped, article
+    def __init__(self, label: str, dropped: bool = False, article: bool = False, named: bool = False):
+        self.label, self.dropped, self.article, self.named = label, dropped, article, named
         self.children: list[Slot] = []
         self.texts: set[int] = set()
 
@@ -82,7 +82,8 @@ class Page(HTMLParser):
         else:
             article = above.article or tag in ("article", "main") or "main" == names
             head = tag == "header" and not above.article
-            slot = Slot(label, above.dropped or tag in _NEVER or head or (furniture and tag not in ("body", "html", "article", "main")), article)
+            named = tag == "form" or (furniture and tag not in ("body", "html", "article", "main"))
+            slot = Slot(label, above.dropped or tag in _NEVER or head, article, named)
             above.children.append(slot)
         self.stack.append((tag, slot))
 
@@ -172,6 +173,31 @@ def _walk(slot: Slot) -> Iterator[Slot]:
         yield from _walk(child)
 
 
+def _furniture(top: Slot, sizes: dict[int, int]) -> set[int]:
+    """Slots below `top` in elements named as furniture, but for those that hold the article.
+
+    `sizes` has the length of each slot's text without template. A named element holds the
+    article if next to nothing stands outside such elements, or less than in its own <article>.
+    """
+    own, articles, named, below = 0, False, [], [top]
+    while below:
+        slot = below.pop()
+        if slot.named and slot is not top:
+            inside = [s for s in _walk(slot) if id(s) in sizes]
+            named.append((slot, sum(sizes[id(s)] for s in inside), not slot.article and any(s.article for s in inside)))
+            continue
+        own += sizes.get(id(slot), 0)
+        articles = articles or (slot.article and id(slot) in sizes)
+        below += slot.children
+    most, out = max((size for _, size, _ in named), default=0), set()
+    for slot, size, article in named:
+        if (slot.article or not articles) and size > (own if article else 4 * own) and (article or 4 * size >= most):
+            out |= _furniture(slot, sizes)
+        else:
+            out |= {id(s) for s in _walk(slot)}
+    return out
+
+
 def main_texts(htmls: list[str]) -> list[str]:
     """Main text of each page of one host.
 
@@ -212,6 +238,11 @@ def main_texts(htmls: list[str]) -> list[str]:
     out = []
     for page, place in zip(pages, places):
         kept = [(slot, " ".join("".join(pieces).split())) for slot, pieces in page.blocks if id(place[id(slot)]) not in steady]
+        sizes: dict[int, int] = {}
+        for slot, text in kept:
+            sizes[id(slot)] = sizes.get(id(slot), 0) + len(text)
+        furniture = _furniture(page.root, sizes)
+        kept = [x for x in kept if id(x[0]) not in furniture]
         if any(slot.article for slot, _ in kept):
             kept = [x for x in kept if x[0].article]
         out.append("\n\n".join(text for _, text in kept if text))
