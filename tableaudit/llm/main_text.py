@@ -173,6 +173,12 @@ def _walk(slot: Slot) -> Iterator[Slot]:
         yield from _walk(child)
 
 
+def _varies(pages: list[dict[int, list]]) -> bool:
+    """Whether a slot has different texts among these pages, given as {slot: text pieces}."""
+    first: dict[int, list] = {}
+    return any(first.setdefault(slot, pieces) != pieces for page in pages for slot, pieces in page.items())
+
+
 def _furniture(top: Slot, sizes: dict[int, int]) -> set[int]:
     """Slots below `top` in elements named as furniture, but for those that hold the article.
 
@@ -202,8 +208,8 @@ def main_texts(htmls: list[str]) -> list[str]:
     """Main text of each page of one host.
 
     A slot is template if at least three different pages have it, always with the same text,
-    while more than half of the other slots vary; everything else outside page furniture is
-    content. If the pages mark an article, only text within it counts.
+    while another slot's text varies among these pages; everything else outside page furniture
+    is content. If the pages mark an article, only text within it counts.
     """
     pages = [Page(html) for html in htmls]
     template, known = Slot(""), {}
@@ -218,7 +224,7 @@ def main_texts(htmls: list[str]) -> list[str]:
             known[shape] = [pairs[id(s)] for s in _walk(page.root)]
         places.append({id(s): t for s, t in zip(_walk(page.root), known[shape])})
     seen: set[int] = set()
-    counts: dict[int, int] = {}
+    having: dict[int, list] = {}
     for page, place in zip(pages, places):
         texts: dict[int, list] = {}
         for slot, pieces in page.blocks:
@@ -230,11 +236,17 @@ def main_texts(htmls: list[str]) -> list[str]:
         for slot in {id(t): t for t in place.values()}.values():
             if id(slot) in texts:
                 slot.texts.add(hash(tuple(texts[id(slot)])))
-                counts[id(slot)] = counts.get(id(slot), 0) + 1
-    filled = [s for s in _walk(template) if s.texts]
-    steady = {id(s) for s in filled if counts[id(s)] >= 3 and len(s.texts) == 1}
-    if 2 * len(steady) >= len(filled):
-        steady = set()
+                having.setdefault(id(slot), []).append(texts)
+    varied: dict[tuple, bool] = {}
+    steady = set()
+    for slot in _walk(template):
+        alike = having.get(id(slot), [])
+        if len(alike) >= 3 and len(slot.texts) == 1:
+            group = tuple(map(id, alike))
+            if group not in varied:
+                varied[group] = _varies(alike)
+            if varied[group]:
+                steady.add(id(slot))
     out = []
     for page, place in zip(pages, places):
         kept = [(slot, " ".join("".join(pieces).split())) for slot, pieces in page.blocks if id(place[id(slot)]) not in steady]
