@@ -262,24 +262,35 @@ def main_texts(htmls: list[str]) -> list[str]:
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages arrive sorted by host; each run of a host's pages is aligned in groups."""
+    """Pages arrive sorted by host; each run of a host's pages is aligned in groups.
+
+    A group is only cut off while a full one remains, and the last pages are halved if they are
+    too many for one, so that no group is left with a few pages.
+    """
     rest: list[tuple] = []
 
     def done(rows: list[tuple]) -> pd.DataFrame:
         texts = main_texts([r[3] for r in rows])
         return pd.DataFrame({"id": [r[1] for r in rows], "url": [r[2] for r in rows], "text": texts}).astype({"id": "Int64"})
 
+    def last(rows: list[tuple]) -> list[pd.DataFrame]:
+        half = len(rows) // 2 if len(rows) > GROUP_PAGES else 0
+        return [done(part) for part in (rows[:half], rows[half:]) if part]
+
     for batch in batches:
         out = []
         for row in batch[["site", "id", "url", "html"]].itertuples(index=False, name=None):
-            if rest and (rest[0][0] != row[0] or len(rest) == GROUP_PAGES):
-                out.append(done(rest))
+            if rest and rest[0][0] != row[0]:
+                out += last(rest)
                 rest = []
+            elif len(rest) == 2 * GROUP_PAGES:
+                out.append(done(rest[:GROUP_PAGES]))
+                rest = rest[GROUP_PAGES:]
             rest.append(row)
         if out:
             yield pd.concat(out)
     if rest:
-        yield done(rest)
+        yield pd.concat(last(rest))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
