@@ -11,13 +11,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-#: Characters of keys and tokens; a candidate is a run of 16 or more with a digit in it.
-_KEY = "A-Za-z0-9+/_=-"
-_START = f"(?<![{_KEY}])(?=[{_KEY}]{{16}})(?=[A-Za-z+/_=-]*+[0-9])"
-_CANDIDATE = f"^[{_KEY}]{{16,}}"
 #: Words next to a candidate that speak for a secret, and words that speak against one.
-_FOR = "token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
+_FOR = "token|secret|secret.?key|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
 _AGAINST = "sha-?[0-9]|md5|commit|checksum|digest|hash|uuid|guid|etag|revision|version|order|invoice|card|phone|isbn|example|placeholder"
+#: Characters of keys and tokens; a candidate is a run of 16 or more with a digit in it.
+_KEY = "A-Za-z0-9+/_-"
+_LONG = f"(?=[{_KEY}]{{16}})(?=[A-Za-z+/_-]*+[0-9])"
+_CANDIDATE = f"^{_LONG}[{_KEY}]+={{0,2}}"
+#: Behind a secret's name and a sign, any value of six or more characters is a candidate.
+_VALUE = "[^\\s\"'`,;&<>(){}\\[\\]|=:\\\\]"
+_SIGN = "[=:]\\s{0,2}[\"'`]?"
+_NAME = f"(?i:{_FOR})[\"'`]?\\s{{0,2}}{_SIGN}"
+_NAMED_CANDIDATE = f"^{_VALUE}{{5,}}(?![.?]){_VALUE}={{0,2}}"
+_START = f"(?<![{_KEY}]){_LONG}|(?<={_SIGN})(?={_VALUE}{{6}})(?<={_NAME})"
 #: Folders and files that mostly hold made-up or generated values.
 _PATH = "test|spec|example|sample|fixture|mock|demo|doc|lock"
 #: Common words of identifiers, paths and prose; secrets contain hardly any.
@@ -70,7 +76,11 @@ def example_findings(spark: SparkSession, n: int = 6_000) -> DataFrame:
     digits = F.regexp_replace(code, "[a-f]", "")
     word = lambda salt: pick(salt, _WORDS)
     keys = [F.substring(code, 1, 40), F.upper(F.substring(code, 1, 40)), F.substring(code, 1, 32), F.substring(packed, 1, 40),
-            F.regexp_replace(F.substring(packed, 1, 36), "[+/=]", "x"), F.concat(F.lit("sk_live_"), F.substring(packed, 1, 24)), code]
+            F.regexp_replace(F.substring(packed, 1, 36), "[+/=]", "x"), F.concat(F.lit("sk_live_"), F.substring(packed, 1, 24)), code,
+            F.regexp_replace(F.substring(packed, 1, 10), "[+/=]", "x"), F.concat(F.initcap(word("a")), F.substring(digits, 1, 4), F.lit("!")),
+            F.substring(F.regexp_replace(packed, "[^A-Za-z]", ""), 1, 12), F.lower(F.substring(F.regexp_replace(packed, "[^A-Za-z]", ""), 1, 14))]
+    # What code and prose have behind such a name when it is no secret.
+    named = [word("a"), F.concat(word("a"), F.initcap(word("b"))), F.concat_ws("_", word("a"), word("b"))]
     others = [F.substring(code, 1, 40), F.substring(code, 1, 64), F.substring(digits, 1, 16), F.substring(digits, 1, 20),
               F.concat_ws("-", F.substring(code, 1, 8), F.substring(code, 9, 4), F.substring(code, 13, 4), F.substring(code, 17, 4), F.substring(code, 21, 12)),
               F.concat_ws("/", word("a"), word("b"), word("c"), F.substring(digits, 1, 3)),
@@ -84,9 +94,10 @@ def example_findings(spark: SparkSession, n: int = 6_000) -> DataFrame:
                     pick("sign", [" = \"", "=", ": ", " = '", ": \"", " "]))
     benign = F.when(draw("told", 2) == 0, plain).otherwise(F.concat(
         plain, pick("not", ["sha256", "md5", "commit", "checksum", "hash", "uuid", "version", "order", "card", "revision"]), pick("sign", [" = \"", "=", ": ", " "])))
-    before = F.when(real, told).otherwise(benign)
+    mentioned = ~real & (draw("mentioned", 4) == 0)
+    before = F.when(real | mentioned, told).otherwise(benign)
     return spark.range(n).select(
-        F.when(real, choose("key", keys)).otherwise(choose("other", others)).alias("secret"), before.alias("before"),
+        F.when(real, choose("key", keys)).when(mentioned, choose("named", named)).otherwise(choose("other", others)).alias("secret"), before.alias("before"),
         F.when(before.endswith("\""), F.lit("\"")).when(before.endswith("'"), F.lit("'")).otherwise(F.lit(" ")).alias("after"),
         pick("path", ["src/main", "lib/app", "web", "tests/unit", "docs"]).alias("path"), real.cast("double").alias("label"))
 
@@ -105,8 +116,11 @@ def _pieces(docs: DataFrame, text_col: str, path_col: str | None) -> DataFrame:
     found = docs.filter(F.col(text_col).rlike(_START)).select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"), path.alias("path"),
         F.monotonically_increasing_id().alias("row"), F.split(text_col, _START).alias("pieces"))
-    pieces = found.select("doc", "path", "row", F.posexplode("pieces").alias("n", "piece"))
-    return pieces.withColumn("secret", F.regexp_extract("piece", _CANDIDATE, 0))
+    named = lambda n: F.coalesce(F.right(F.get("pieces", n - 1), F.lit(60)).rlike(f"{_NAME}$"), F.lit(False))
+    pieces = found.select("doc", "path", "row", F.posexplode(F.transform(
+        "pieces", lambda piece, n: F.struct(piece.alias("piece"), named(n).alias("named")))).alias("n", "at"))
+    secret = F.when(F.col("at.named"), F.regexp_extract("at.piece", _NAMED_CANDIDATE, 0)).otherwise(F.regexp_extract("at.piece", _CANDIDATE, 0))
+    return pieces.select("doc", "path", "row", "n", "at.piece", secret.alias("secret"))
 
 
 def _judged(pieces: DataFrame, model: PipelineModel) -> DataFrame:
