@@ -62,15 +62,17 @@ def test_size(n: Column, denominator: int) -> Column:
     return ((n + F.lit(denominator - 1)) / F.lit(denominator)).cast("long")
 
 
-def stratified_quotas(class_counts: DataFrame, denominator: int = 5) -> DataFrame:
-    """Largest-remainder test quotas per class: label, m, quota, stratified.
+def stratified_quotas(class_counts: DataFrame, denominator: int = 5, keys: list[str] | None = None) -> DataFrame:
+    """Largest-remainder test quotas per class: keys, label, m, quota, stratified.
 
     ``class_counts`` holds ``label`` and ``m``; it has one row per class, so
     the running order below spans classes, not rows. With fewer than two
     classes or a class of one row the split is unstratified, and ``quota``
-    then holds the total test size on every row.
+    then holds the total test size on every row. ``keys`` tell tables apart
+    that are split each on its own.
     """
-    totals = Window.partitionBy()
+    keys = keys or []
+    totals = Window.partitionBy(*keys)
     c = (class_counts.withColumn("n", F.sum("m").over(totals))
          .withColumn("k", F.count("*").over(totals))
          .withColumn("smallest", F.min("m").over(totals)))
@@ -78,12 +80,12 @@ def stratified_quotas(class_counts: DataFrame, denominator: int = 5) -> DataFram
     c = (c.withColumn("t", t)
          .withColumn("base", F.expr("(m * t) div n"))
          .withColumn("rem", (F.col("m") * F.col("t")) % F.col("n")))
-    order = Window.partitionBy().orderBy(F.desc("rem"), F.asc("label"))
+    order = totals.orderBy(F.desc("rem"), F.asc("label"))
     c = c.withColumn("extra_rank", F.row_number().over(order)).withColumn(
         "left", F.col("t") - F.sum("base").over(totals))
     stratified = (F.col("k") >= 2) & (F.col("smallest") >= 2)
     quota = F.when(stratified, F.col("base") + (F.col("extra_rank") <= F.col("left")).cast("long")).otherwise(F.col("t"))
-    return c.select("label", "m", quota.alias("quota"), stratified.alias("stratified"))
+    return c.select(*keys, "label", "m", quota.alias("quota"), stratified.alias("stratified"))
 
 
 def split_rows(df: DataFrame, label: Column | None, seed: int, denominator: int = 5,
@@ -107,6 +109,21 @@ def split_rows(df: DataFrame, label: Column | None, seed: int, denominator: int
     return out.drop("_stratum")
 
 
+def split_tables(rows: DataFrame, seed: int, denominator: int = 5) -> DataFrame:
+    """Mark ``is_test`` for the rows of many tables ``ds`` at once: ceil(n / denominator) of each,
+    stratified by ``label`` where that is possible and the label is not null.
+
+    ``rows`` has ds, row_id and label.
+    """
+    label = F.coalesce("label", F.lit(""))
+    counts = rows.groupBy("ds", label.alias("label")).agg(F.count("*").alias("m"))
+    quotas = stratified_quotas(counts, denominator, ["ds"]).withColumn("_stratum", F.when(F.col("stratified"), F.col("label")).otherwise(""))
+    kinds = quotas.groupBy("ds").agg(F.max("stratified").alias("_by_label"))
+    marked = rows.join(kinds, "ds").withColumn("_stratum", F.when(F.col("_by_label"), label).otherwise("")).drop("_by_label")
+    h1, h2 = (F.xxhash64(F.lit(f"{seed}{salt}"), "ds", "row_id") for salt in ("", ":tie"))
+    return take_exact(marked, ["ds", "_stratum"], quotas.select("ds", "_stratum", "quota").distinct(), h1, h2, "is_test").drop("_stratum")
+
+
 def cap_rows(df: DataFrame, cap: int | None, seed: int, hash_cols: list[str] | None = None) -> DataFrame:
     """Mark ``in_sample``: all rows when at most ``cap``, else exactly ``cap`` drawn by a
     second seeded hash, independent of the split's."""

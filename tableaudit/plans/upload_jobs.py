@@ -19,6 +19,7 @@ from ..operators import profile as prof_ops
 from ..operators import quality as q
 from ..operators.cell_cleaning import clean_cells
 from ..operators.encoding import rank_codes
+from ..operators.quantiles import exact_quantiles, quartile_fences
 from ..operators.report import quality_summary as summarize
 from ..sources import uploads as up
 from .tables import read_table
@@ -43,6 +44,12 @@ class Uploads:
         files = read_table(spark, data_dir, "uploads").join(named.distinct(), "upload_id", "left_semi")
         return cls(spark, data_dir, uploads=files)
 
+    def asked(self, action: str) -> Uploads:
+        """The uploads that requests of this action name, without decoding them again."""
+        part = Uploads(self.spark, self.data_dir, requests=self._requests)
+        part.parsed = self.parsed.join(self.requests(action).select("upload_id").distinct(), "upload_id", "left_semi")
+        return part
+
     @cached_property
     def parsed(self) -> DataFrame:
         # Decoding runs Python over every file; keep the result so it runs once.
@@ -242,14 +249,17 @@ def _per_request(u: Uploads, results: DataFrame) -> DataFrame:
     return _analyses(u).select("request_id", "ds").join(results, "ds").drop("ds")
 
 
-def _request_quality(kept: DataFrame, labelled: DataFrame, few_groups: bool = False) -> DataFrame:
-    """The five checks per audit: ds, check_name, flagged, magnitude, issues_fired."""
+def _findings(kept: DataFrame, labelled: DataFrame, few_groups: bool = False) -> dict[str, DataFrame]:
+    """What the five checks of every audit find, each keyed by ds, and their ``summary``."""
     prof = prof_ops.profile(kept)
     complete = q.completeness(prof)
     dups = q.cell_duplicates(kept)
     rows = labelled.groupBy("ds").agg(F.count("*").alias("n"))
     features = kept.where(F.col("column_name") != F.col("target_column"))
-    outl = q.outliers(features, rows, few_groups=few_groups)
+    keys = ["ds", "position", "column_name"]
+    quartiles = exact_quantiles(q.numeric_values(features), keys, [0.25, 0.5, 0.75], DEFAULT.quantile_accuracy, few_groups)
+    medians = quartiles.where(F.col("prob") == 0.5).select(*keys, F.col("q").alias("median"))
+    outl = q.outliers(features, rows, fences=quartile_fences(quartiles, keys, DEFAULT.iqr_multiplier))
     # Target as a number: numbers and booleans as they are, text by its rank among the labels.
     classes = labelled.select("ds", "label").distinct()
     codes = rank_codes(classes, ["ds"], "label")
@@ -257,14 +267,21 @@ def _request_quality(kept: DataFrame, labelled: DataFrame, few_groups: bool = Fa
          .select("ds", "row_id", F.when(F.col("tkind") == "categorical", F.col("code").cast("double"))
                  .otherwise(F.col("tnum")).alias("y")))
     ystats = q.target_moments(y)
-    corr = q.correlations(features.join(y, ["ds", "row_id"]), ystats, few_groups=few_groups)
+    corr = q.correlations(features.join(y, ["ds", "row_id"]), ystats, medians)
     leak = q.leakage(corr)
     # A numeric target with more than 10 values is a regression target: no class balance check.
     kinds = labelled.groupBy("ds").agg(F.max("tkind").alias("tkind"), F.count_distinct("label").alias("k"))
-    classification = kinds.where((F.col("tkind") == "categorical") | (F.col("k") <= DEFAULT.max_classes_numeric_target))
-    counts = q.class_counts(labelled.join(classification.select("ds"), "ds", "left_semi").select("ds", "label"))
+    kinds = kinds.withColumn("classification", (F.col("tkind") == "categorical") | (F.col("k") <= DEFAULT.max_classes_numeric_target))
+    counts = q.class_counts(labelled.join(kinds.where("classification").select("ds"), "ds", "left_semi").select("ds", "label"))
     imbalance = q.class_imbalance(counts)
-    return summarize(rows, complete, dups, imbalance, outl, leak)
+    return {"summary": summarize(rows, complete, dups, imbalance, outl, leak), "rows": rows, "profile": prof, "completeness": complete,
+            "duplicates": dups, "outliers": outl, "leakage": leak, "kinds": kinds, "class_counts": counts, "imbalance": imbalance,
+            "medians": medians}
+
+
+def _request_quality(kept: DataFrame, labelled: DataFrame, few_groups: bool = False) -> DataFrame:
+    """The five checks per audit: ds, check_name, flagged, magnitude, issues_fired."""
+    return _findings(kept, labelled, few_groups)["summary"]
 
 
 def quality_summary_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,40 +309,45 @@ def reanalyze_cleaned_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "flagged_after", "magnitude_after")
 
 
-def _clean_uploads(u: Uploads, out: str | None):
-    """Clean every converted upload once; returns per-upload counts and writes the results."""
-    result = u.cleaned
-    cleaned = result.cells
+def _cleaning_counts(u: Uploads) -> DataFrame:
+    """Rows and missing cells of every converted upload before and after cleaning."""
     before = u.cells.groupBy("upload_id").agg(F.count_if(F.col("value").isNull()).alias("missing_before"))
-    after = cleaned.groupBy("upload_id").agg(
+    after = u.cleaned.cells.groupBy("upload_id").agg(
         F.count_if(F.col("value").isNull()).alias("missing_after"),
         F.countDistinct("row_id").alias("rows_after"))
-    counts = (u.status.where(F.col("status") == "converted").select("upload_id", F.col("data_rows").alias("rows_before"))
-              .join(before, "upload_id", "left").join(after, "upload_id", "left")
-              .select("upload_id", "rows_before", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
-                      F.coalesce("missing_before", F.lit(0)).alias("missing_before"),
-                      F.coalesce("missing_after", F.lit(0)).alias("missing_after")))
-    if out is not None:
-        rows = (cleaned.groupBy("upload_id", "row_id")
-                .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("cells"))
-                .select("upload_id", "row_id", up.csv_line(F.col("cells.value")).alias("value")))
-        header = (u.parsed.where(F.col("status") == "converted")
-                  .select("upload_id", F.lit(0).cast("long").alias("row_id"), up.csv_line(F.col("column_names")).alias("value")))
-        (header.unionByName(rows).repartition("upload_id").sortWithinPartitions("upload_id", "row_id")
-         .select("upload_id", "value").write.partitionBy("upload_id").text(f"{out}/cleaned"))
-        # One change-log table keyed by upload_id: a folder per upload would not scale.
-        result.log.withColumnRenamed("ds", "upload_id").write.parquet(f"{out}/change_log")
-    return counts
+    return (u.status.where(F.col("status") == "converted").select("upload_id", F.col("data_rows").alias("rows_before"))
+            .join(before, "upload_id", "left").join(after, "upload_id", "left")
+            .select("upload_id", "rows_before", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
+                    F.coalesce("missing_before", F.lit(0)).alias("missing_before"),
+                    F.coalesce("missing_after", F.lit(0)).alias("missing_after")))
+
+
+def write_cleaned(u: Uploads, requests: DataFrame, out: str) -> DataFrame:
+    """Write the cleaned upload of each request (request_id, upload_id) under its request_id, with
+    its change log, and return its counts before and after.
+
+    A file is written in numbered parts by as many tasks as its size needs; read in the order of
+    their names, they are one headed CSV.
+    """
+    rows = (u.cleaned.cells.groupBy("upload_id", "row_id")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("cells"))
+            .select("upload_id", "row_id", up.csv_line(F.col("cells.value")).alias("value")))
+    header = (u.parsed.where(F.col("status") == "converted")
+              .select("upload_id", F.lit(0).cast("long").alias("row_id"), up.csv_line(F.col("column_names")).alias("value")))
+    lines = durable(header.unionByName(rows)).join(requests, "upload_id")
+    (lines.repartitionByRange("request_id", "row_id").sortWithinPartitions("request_id", "row_id")
+     .select("request_id", "value").write.partitionBy("request_id").text(f"{out}/cleaned"))
+    # One change-log table keyed by request_id, as most logs are a few rows.
+    u.cleaned.log.withColumnRenamed("ds", "upload_id").join(requests, "upload_id").write.parquet(f"{out}/change_log")
+    return requests.join(_cleaning_counts(u), "upload_id").select(
+        "request_id", "upload_id", "rows_before", "rows_after", "missing_before", "missing_after")
 
 
 def clean_upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the upload of every clean request, write it as CSV with its change log, and report
     rows and missing cells before and after."""
     u = Uploads.requested(spark, data_dir, "clean")
-    counts = _clean_uploads(u, new_output_dir(spark, "clean_upload_requests"))
-    req = u.requests("clean").select("request_id", "upload_id")
-    return req.join(counts, "upload_id").select("request_id", "upload_id", "rows_before", "rows_after",
-                                                "missing_before", "missing_after")
+    return write_cleaned(u, durable(u.requests("clean").select("request_id", "upload_id")), new_output_dir(spark, "clean_upload_requests"))
 
 
 __all__ = ["Uploads", "csv_scan", "json_records_scan", "json_split_scan", "json_columns_scan", "xlsx_scan",

@@ -195,7 +195,7 @@ def _string_item(si) -> str:
 
 
 def read_xlsx(content: bytes):
-    """First sheet of an .xlsx workbook; its first row names the columns."""
+    """First sheet of an .xlsx workbook; its first row names the columns, missing tokens below it are None."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
@@ -245,7 +245,7 @@ def read_xlsx(content: bytes):
     width = max((max(r) + 1 for r in grid if r), default=0)
     head = grid[0]
     names = header_names([head.get(i) or "" for i in range(width)])
-    rows = [[r.get(i) for i in range(width)] for r in grid[1:]]
+    rows = [[None if (v := r.get(i)) in _MISSING else v for i in range(width)] for r in grid[1:]]
     return "xlsx", names, rows
 
 

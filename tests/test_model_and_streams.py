@@ -100,3 +100,25 @@ def test_queue_resumes_without_repeating(spark, sf0001, scratch):
     assert 0 < len(first) < n
     again = request_queue.serve_queue(spark, sf0001, out, chunks=3).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, final))
+    # Every finished request has its result, and no result is there twice.
+    done = {a: {r["request_id"] for r in final if (r["action"], r["outcome"]) == (a, "done")} for a in ("suggest", "clean", "analyze")}
+    results = {name: request_queue.finished_results(spark, out, name).toPandas() for name in request_queue.RESULTS}
+    assert set(results["suggest"].request_id) == done["suggest"]
+    assert set(results["clean/counts"].request_id) == set(results["clean/cleaned"].request_id) == done["clean"]
+    assert set(results["analyze"].request_id) == {r["request_id"] for r in final if r["action"] == "analyze"}
+    assert not results["analyze"].duplicated(["request_id", "section", "item"]).any()
+    lines = results["clean/cleaned"].groupby("request_id").size()
+    counts = results["clean/counts"].set_index("request_id").rows_after
+    assert all(lines[i] > counts[i] for i in counts.index)
+
+
+def test_queue_without_requests_or_with_a_half_written_ledger(spark, sf0001, scratch):
+    empty = os.path.join(scratch, "no-requests")
+    os.makedirs(empty)
+    requests = spark.read.parquet(os.path.join(sf0001, "audit_requests.parquet"))
+    requests.limit(0).write.parquet(os.path.join(empty, "audit_requests.parquet"))
+    out = os.path.join(scratch, "empty-queue")
+    assert request_queue.serve_queue(spark, empty, out).collect() == []
+    os.makedirs(os.path.join(out, "ledger", "_temporary", "0"))  # as a stop in its first write leaves it
+    assert request_queue.serve_queue(spark, empty, out).collect() == []
+    assert request_queue.finished_results(spark, out, "analyze").collect() == []

@@ -112,6 +112,11 @@ def test_xlsx_first_sheet_with_shared_inline_and_sparse_cells():
     assert rows == [["F", "25", "true"], ["M", None, "false"]]
 
 
+def test_missing_tokens_of_a_workbook_are_gaps_below_its_header():
+    book = _xlsx([[[("NA", "s"), ("n", "s")], [("NA", "s"), ("1", "n")], [("null", "inline"), ("n/a", "s")], [(" NA", "s"), ("2", "n")]]])
+    assert read_xlsx(book) == ("xlsx", ["NA", "n"], [[None, "1"], [None, None], [" NA", "2"]])
+
+
 def test_dispatch_rejects_and_fails():
     assert read_upload("a.txt", b"x")[1] == "rejected"
     assert read_upload("a.xls", b"x")[1] == "rejected"
