@@ -12,7 +12,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_number_text
@@ -90,26 +90,31 @@ def infer_types(cells: DataFrame, columns: DataFrame) -> DataFrame:
     in any case; bigint if no gaps and all are integers; double if all are
     numbers (gaps allowed) or there is no value at all; otherwise string.
     """
-    v = F.col("value")
-    present = v.isNotNull()
-    agg = cells.groupBy("upload_id", "column_position").agg(
-        F.count_if(~present).alias("gaps"),
-        F.count_if(present).alias("present"),
-        F.count_if(present & ~v.rlike(BOOLEAN_PATTERN)).alias("not_bool"),
-        F.count_if(present & ~v.rlike(INTEGER_PATTERN)).alias("not_int"),
-        F.count_if(present & ~v.rlike(NUMBER_PATTERN)).alias("not_num"),
-    )
+    counts = [c.alias(name) for name, c in type_evidence(F.col("value")).items()]
+    agg = cells.groupBy("upload_id", "column_position").agg(*counts)
     t = columns.join(agg, ["upload_id", "column_position"], "left")
-    gaps = F.coalesce(F.col("gaps"), F.lit(0))
-    pres = F.coalesce(F.col("present"), F.lit(0))
-    kind = (F.when(pres == 0, "double")
-            .when((gaps == 0) & (F.col("not_bool") == 0), "boolean")
-            .when((gaps == 0) & (F.col("not_int") == 0), "bigint")
-            .when(F.col("not_num") == 0, "double")
-            .otherwise("string"))
+    kind = inferred_type({name: F.coalesce(F.col(name), F.lit(0)) for name in type_evidence(F.col("value"))})
     return t.select("upload_id", "column_position", "column_name", kind.alias("inferred_type"))
 
 
+def type_evidence(v: Column) -> dict[str, Column]:
+    """Aggregates over a column's cell texts that settle its type."""
+    present = v.isNotNull()
+    return {"gaps": F.count_if(~present), "present": F.count_if(present),
+            "not_bool": F.count_if(present & ~v.rlike(BOOLEAN_PATTERN)),
+            "not_int": F.count_if(present & ~v.rlike(INTEGER_PATTERN)),
+            "not_num": F.count_if(present & ~v.rlike(NUMBER_PATTERN))}
+
+
+def inferred_type(counts: dict[str, Column]) -> Column:
+    """Type name from the counts of :func:`type_evidence` (see :func:`infer_types` for the rules)."""
+    return (F.when(counts["present"] == 0, "double")
+            .when((counts["gaps"] == 0) & (counts["not_bool"] == 0), "boolean")
+            .when((counts["gaps"] == 0) & (counts["not_int"] == 0), "bigint")
+            .when(counts["not_num"] == 0, "double")
+            .otherwise("string"))
+
+
 def typed_cells(cells: DataFrame, types: DataFrame, ds: str = "upload_id") -> DataFrame:
     """Cells in the audit's long form: upload_id, ds, row_id, position, column_name, kind, num, val
     and the raw ``value``.
