@@ -87,7 +87,7 @@ def _in_order(rows: DataFrame) -> DataFrame:
             .select("id", "text", "at.*"))
 
 
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False) -> DataFrame:
     """Fingerprint every whole text, and the text with its second half taken from the next one.
 
     The next document is the one with the next smaller id; after the last comes the first. The
@@ -95,7 +95,11 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     if it is shorter). Returns (id, n_chars, edited_text, fingerprint, edited_fingerprint,
     near_edited, near_next), one row per input row. A null text counts as empty; repeated ids
     stand in the order of their texts and null ids at the end.
+
+    With `digests`, `edited_sha256` takes the place of `edited_text`, so that no text has to meet
+    its fingerprint in another shuffle.
     """
+    name = "edited_sha256" if digests else "edited_text"
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     order = Window.partitionBy("part").orderBy("extra", F.col("id").desc_nulls_last(), "text")
     half = F.floor(F.char_length("text") / 2).cast("int")
@@ -109,8 +113,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = samples.groupBy("part", "n").agg(
         F.max(F.when(F.col("kind") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("kind") == 1, F.col("samples"))).alias("changed"))
     pairs = pairs.withColumn("following", F.lead("own").over(Window.partitionBy("part").orderBy("n")))
-    return (texts.filter(~F.col("extra")).select("part", "n", "id", F.char_length("text").cast("long").alias("n_chars"), F.col("edited").alias("edited_text"))
+    return (texts.filter(~F.col("extra")).select("part", "n", "id", F.char_length("text").cast("long").alias("n_chars"), (F.sha2("edited", 256) if digests else F.col("edited")).alias(name))
             .join(pairs, ["part", "n"])
-            .select(F.col("id").alias(id_col), "n_chars", "edited_text", fingerprint("own").alias("fingerprint"),
+            .select(F.col("id").alias(id_col), "n_chars", name, fingerprint("own").alias("fingerprint"),
                     fingerprint("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
                     F.coalesce(likeness("own", "following"), F.lit(0.0)).alias("near_next")))
