@@ -80,9 +80,27 @@ def _sign(id_col: str, text_col: str, width: int, bands: int, rows: int):
     return run
 
 
-def _sets(text_col: str, width: int):
+def _bit_array(ids: DataFrame, n: int) -> np.ndarray:
+    """The ids' hashes as an array of at most 32 MB of bits, 16 bits or more for each id while they
+    fit: an id whose bit is not set is not among them."""
+    bits = 1 << min(max(16 * n, 1 << 16).bit_length(), 28)
+    at = _bit(bits)
+    words = (ids.select(F.shiftright(at, 6).alias("word"), F.expr("1L").alias("one"), at.bitwiseAND(F.lit(63)).cast("int").alias("place"))
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, place)")).alias("set")).toArrow())
+    out = np.zeros(bits >> 6, dtype=np.uint64)
+    out[words.column("word").to_numpy()] = words.column("set").to_numpy().view(np.uint64)
+    return out
+
+
+def _bit(bits: int):
+    return F.xxhash64("id").bitwiseAND(F.lit(bits - 1))
+
+
+def _sets(text_col: str, width: int, held):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            bit = batch["bit"].to_numpy().astype(np.uint64)
+            batch = batch[(held.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)]
             for start, texts in blocks(batch[text_col].tolist()):
                 items, counts = shingle_sets(texts, width)
                 yield pd.DataFrame({"id": batch["id"].iloc[start:start + len(texts)].values,
@@ -154,7 +172,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias(text_col))
     places = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
-    links = (texts.join(places.select("id"), "id", "left_semi").mapInPandas(_sets(text_col, shingle_words), "id long, items array<long>")
+    # Most documents resemble no other; the bits tell where they stand, so that no text is shuffled.
+    held = _bit_array(places, clusters.count())
+    bit = _bit(64 * len(held))
+    held = docs.sparkSession.sparkContext.broadcast(held)
+    links = (texts.filter("id is not null").withColumn("bit", bit)
+             .mapInPandas(_sets(text_col, shingle_words, held), "id long, items array<long>")
              .join(places, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
              .applyInPandas(_link(percent), "a long, b long"))
