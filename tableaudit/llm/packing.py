@@ -9,18 +9,19 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tableaudit.llm.word_bpe import split_words, text_blocks, word_encoder
+from tableaudit.llm.word_bpe import WordEncoder, split_words, text_blocks
 
 GROUP_DOCS = 2_048
 
 
 def _cut(tokenizer_json: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(tokenizer_json)
         for batch in batches:
             for block in text_blocks(batch):
                 words, edges = split_words(block.column("text"))
                 words = words.dictionary_encode()
-                ids, sizes = word_encoder(tokenizer_json).encode(words.dictionary).take(words.indices.to_numpy())
+                ids, sizes = encoder.encode(words.dictionary).take(words.indices.to_numpy())
                 ends = np.concatenate([[0], np.cumsum(sizes)])[edges]
                 tokens = np.diff(ends) + 1
                 ids = np.insert(ids, ends[1:], end_id).astype("<u4")
@@ -96,7 +97,7 @@ def pack(pieces: DataFrame, n_docs: int, id_col: str = "doc_id", length: int = 2
     packed on its own, so no task grows with the table. Every piece is kept, repeated rows too.
     """
     groups = max(1, -(-n_docs // group_docs))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(id_col, "start"), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("pack_group").applyInPandas(
         _fill(length, [id_col, "start"]), f"{schema}, sequence_id long, offset long")

@@ -103,9 +103,11 @@ class _Node:
         self.waiting: list[list] = []
 
 
-def _shard_nodes(paths: Iterable[tuple[bytes, int, int]], skeleton: _Skeleton) -> Iterator[list]:
+def _shard_nodes(paths: Iterable[tuple[bytes, int, int]], skeleton: dict[tuple[int, bytes], int]) -> Iterator[list]:
     """Nodes of sorted conversations (path, number of copies, smallest id), in the columns of _NODE.
 
+    `skeleton` numbers the skeleton nodes by their parent's number and their last key.
+
     Rows of skeleton nodes hold only what this shard adds to them, without their skeleton
     children. A finished child waits for its parent's smallest id, which the parent's last
     conversation may still change; only nodes that are open at the moment keep such a list.
@@ -144,7 +146,7 @@ def _shard_nodes(paths: Iterable[tuple[bytes, int, int]], skeleton: _Skeleton) -
             open_nodes.append(_Node(0, 0))
         for k in range(same, len(path), KEY):
             key, above = path[k:k + KEY], open_nodes[-1].skeleton
-            open_nodes.append(_Node(skeleton.numbers.get((above, key), -1) if above >= 0 else -1, int.from_bytes(key[-4:], "big")))
+            open_nodes.append(_Node(skeleton.get((above, key), -1) if above >= 0 else -1, int.from_bytes(key[-4:], "big")))
         end = open_nodes[-1]
         end.n += copies
         end.first_end = smallest
@@ -191,7 +193,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
               .select(F.substring("path", 1, KEY * CUT_TURNS).alias("path")).toArrow().column("path").to_pylist())
     cuts = _cuts(sample, shards)
     skeleton = _Skeleton(cuts)
-    held = spark.sparkContext.broadcast((cuts, skeleton))
+    held = spark.sparkContext.broadcast((cuts, skeleton.numbers))
 
     @F.pandas_udf("int")
     def shard(path: pd.Series) -> pd.Series:

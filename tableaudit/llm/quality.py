@@ -70,8 +70,11 @@ def _basis(terms: np.ndarray, size: int, seed: int = 7) -> np.ndarray:
     return (base @ np.linalg.svd(terms @ base, full_matrices=False)[2].T)[:, :size].astype(np.float32)
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+def _directions(vectors: np.ndarray, texts: list[str]) -> np.ndarray:
+    """Vectors at length one, and an axis of their own for empty texts, which have no terms."""
+    empty = np.array([not t for t in texts], dtype=np.float32)[:, None]
+    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return np.hstack([vectors * (1 - empty), empty])
 
 
 def fit(sample: pd.DataFrame) -> dict:
@@ -83,24 +86,26 @@ def fit(sample: pd.DataFrame) -> dict:
     idf = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + np.float32(0.1)
     terms = _weighted(terms, idf)
     basis = _basis(terms, DIMENSIONS)
-    return {"classes": classes, "idf": idf, "basis": basis, "vectors": _directions(terms @ basis),
-            "labels": sample["label"].to_numpy(dtype=np.float32) if len(sample) else np.ones(1, np.float32)}
+    texts, labels = (sample["text"].tolist(), sample["label"].to_numpy(dtype=np.float32)) if len(sample) else ([""], np.ones(1, np.float32))
+    return {"classes": classes, "idf": idf, "basis": basis, "vectors": _directions(terms @ basis, texts), "labels": labels}
 
 
 def vote(model: dict, texts: list[str], neighbours: int = NEIGHBOURS) -> np.ndarray:
     """Label of the nearest labelled texts, weighted by similarity: cosines with all of them."""
-    places = _directions(_weighted(layout_counts(texts, model["classes"]), model["idf"]) @ model["basis"])
+    places = _directions(_weighted(layout_counts(texts, model["classes"]), model["idf"]) @ model["basis"], texts)
     cosine = places @ model["vectors"].T
     k = min(neighbours, cosine.shape[1])
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(cosine, near, axis=1), 0).astype(np.float64) ** 16 + 1e-9
-    return (weight * model["labels"][near]).sum(axis=1) / weight.sum(axis=1)
+    votes = (weight * model["labels"][near]).sum(axis=1) / weight.sum(axis=1)
+    # A text that resembles no labelled one, such as the first empty text, is as good as they are on average.
+    return np.where(np.take_along_axis(cosine, near, axis=1).max(axis=1) > 0, votes, model["labels"].mean())
 
 
 def quality_scorer(spark: SparkSession, model: dict) -> Callable[[str | Column], Column]:
     """A function of a text column that scores every whole text from 0 (poor) to 1 (good).
 
-    Null and empty texts have no terms, so no neighbour is nearer than another to them.
+    Null and empty texts are judged by labelled empty texts, or like the average text if there are none.
     """
     held = spark.sparkContext.broadcast(model)
 

@@ -14,7 +14,7 @@ _POWERS = np.ones(1, dtype=np.uint64)
 _INVERSES = np.ones(1, dtype=np.uint64)
 
 
-def blocks(texts: Sequence[str | None], chars: int = 1 << 20, rows: int = 1_000) -> Iterator[tuple[int, list[str]]]:
+def blocks(texts: Sequence[str | None], chars: int = 1 << 18, rows: int = 200) -> Iterator[tuple[int, list[str]]]:
     """Cut a batch into runs of at most `rows` texts and about `chars` characters.
 
     Gives the first row and the texts of each run, null as empty.

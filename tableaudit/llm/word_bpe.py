@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -107,12 +106,6 @@ class WordEncoder:
         return WordIds(ids, starts, sizes)
 
 
-@lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of a tokenizer, made once in each Python process."""
-    return WordEncoder(tokenizer_json)
-
-
 def text_blocks(batch: pa.RecordBatch, column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into blocks of about `most` bytes of text; a longer text is one block."""
     total = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -140,8 +133,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def _encode_words(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Made anew in each task, so that no idle Python process keeps it.
+        encoder = WordEncoder(tokenizer_json)
         for batch in batches:
-            ids, sizes = word_encoder(tokenizer_json).encode(batch.column("word")).take(np.arange(batch.num_rows))
+            ids, sizes = encoder.encode(batch.column("word")).take(np.arange(batch.num_rows))
             yield pa.RecordBatch.from_arrays([batch.column("word"), _lists(ids, sizes)], names=["word", "ids"])
     return run
 
@@ -171,14 +166,15 @@ def _step():
 
 def _encode_texts(held, tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = held.value
+        known, table = held.value[0], WordIds(*held.value[1])
+        encoder = WordEncoder(tokenizer_json)
         for batch in batches:
             for block in text_blocks(batch):
                 words, edges = split_words(block.column("text"))
                 at = pc.index_in(words, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
                 rare = words.filter(pa.array(at < 0)).dictionary_encode()
                 at[at < 0] = len(known) + rare.indices.to_numpy()
-                ids, sizes = table.followed_by(word_encoder(tokenizer_json).encode(rare.dictionary)).take(at)
+                ids, sizes = table.followed_by(encoder.encode(rare.dictionary)).take(at)
                 ends = np.concatenate([[0], np.cumsum(sizes)])[edges]
                 yield pa.RecordBatch.from_arrays([block.column("id"), _lists(ids, np.diff(ends))], names=["id", "ids"])
     return run
@@ -200,8 +196,9 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
               .mapInArrow(_encode_words(tokenizer_json), "word string, ids array<int>").toArrow().combine_chunks())
     ids = pa.chunked_array(common.column("ids").chunks, pa.list_(pa.int32())).combine_chunks()
     sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
+    # Broadcasts name classes instead of carrying them, so this one holds arrays only.
     held = docs.sparkSession.sparkContext.broadcast((
-        common.column("word").combine_chunks(), WordIds(ids.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes)))
+        common.column("word").combine_chunks(), (ids.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes)))
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(_encode_texts(held, tokenizer_json), f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
