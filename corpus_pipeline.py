@@ -24,9 +24,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     language, only those without letters go.
     """
     model = language.fit(docs)
-    found = docs.withColumn("_found", language.language_labeller(spark, model)("text"))
+    name = _free_name(docs, "found")
+    found = docs.withColumn(name, language.language_labeller(spark, model)("text"))
     least = 0.0 if model["names"] == ["und"] else 0.3
-    return found.filter((F.size("_found.spans") > 0) & (F.col("_found.score") >= least)).select(*_columns(docs))
+    return found.filter((F.size(f"{name}.spans") > 0) & (F.col(f"{name}.score") >= least)).select(*_columns(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,16 +36,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     Without labels every document stays.
     """
     model = quality.fit(labelled_sample(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), "quality", quality.REFERENCE_DOCS))
-    return (docs.withColumn("_score", quality.quality_scorer(spark, model)("text"))
-            .filter("_score >= 0.3").select(*_columns(docs)))
+    name = _free_name(docs, "score")
+    return (docs.withColumn(name, quality.quality_scorer(spark, model)("text"))
+            .filter(F.col(name) >= 0.3).select(*_columns(docs)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group sharing 80 % of its five-word
-    shingles, and one row of each repeated id. Rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=5, percent=80)
-    kept = groups.filter("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    shingles. Rows that share an id but not a text are documents of their own; rows equal in both
+    are one."""
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=5, percent=80)
+    # The operator names a group by its smallest row number; the document that stays is chosen by its id.
+    kept = (docs.select("doc_id", row.alias("row")).join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")))
+    name = _free_name(docs, "row")
+    return (docs.withColumn(name, row).join(kept.select(F.col("row").alias(name)), name, "left_semi")
+            .dropDuplicates([name]).select(*_columns(docs)))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,6 +80,14 @@ def _columns(docs: DataFrame) -> list[Column]:
     return [F.col(f"`{name}`") for name in docs.columns]
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A name for a column of our own that no column of the documents has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take `documents` through all stages and return the packed pieces."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
