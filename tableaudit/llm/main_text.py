@@ -32,6 +32,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = set("ul ol dl table tbody thead select article section div main body".split())
 _WORD = re.compile(r"[a-z]+")
+_HEADING = re.compile(r"h[1-6]\b")
 
 
 class Slot:
@@ -125,41 +126,57 @@ class Page(HTMLParser):
             self.blocks[-1][1].append(data)
 
 
+def _same(a: Slot, b: Slot) -> bool:
+    return a.label == b.label and len(a.children) == len(b.children) and all(map(_same, a.children, b.children))
+
+
 def _match(a: Slot, b: Slot, found: dict) -> int:
-    """Simple tree matching: most slots of two trees that pair up in order, below equal labels."""
+    """Simple tree matching: most slots of two trees that pair up in order, below equal labels.
+
+    `found` gets the paired children of each two slots compared. Children that are the same at
+    the beginning and the end always pair up, so only those between them need a table.
+    """
     if a.label != b.label:
         return 0
-    m, n = len(a.children), len(b.children)
-    best = [[0] * (n + 1) for _ in range(m + 1)]
-    for i in range(m):
-        for j in range(n):
-            w = _match(a.children[i], b.children[j], found)
+    m, n, first = len(a.children), len(b.children), 0
+    while first < min(m, n) and _same(a.children[first], b.children[first]):
+        first += 1
+    while min(m, n) > first and _same(a.children[m - 1], b.children[n - 1]):
+        m, n = m - 1, n - 1
+    pairs = {**dict(enumerate(a.children[:first])), **dict(enumerate(a.children[m:], n))}
+    size = 1 + sum(sum(1 for _ in _walk(slot)) for slot in pairs.values())
+    left, right = a.children[first:m], b.children[first:n]
+    weight = [[_match(x, y, found) for y in right] for x in left]
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, row in enumerate(weight):
+        for j, w in enumerate(row):
             best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + w)
-            found[id(a.children[i]), id(b.children[j])] = w
-    found[id(a), id(b), "best"] = best
-    return 1 + best[m][n]
-
-
-def align(template: Slot, page: Slot, found: dict, pairs: dict) -> None:
-    """Pair the page's slots with the template's; slots the template lacks are added to it."""
-    pairs[id(page)] = template
-    best = found.get((id(template), id(page), "best"))
-    i, j, at = len(template.children), len(page.children), {}
-    while best and i and j and i < len(best) and j < len(best[0]):
-        w = found[id(template.children[i - 1]), id(page.children[j - 1])]
+    i, j = len(left), len(right)
+    size += best[i][j]
+    while i and j:
+        w = weight[i - 1][j - 1]
         if w and best[i][j] == best[i - 1][j - 1] + w:
-            at[j - 1] = template.children[i - 1]
+            pairs[first + j - 1] = left[i - 1]
             i, j = i - 1, j - 1
         elif best[i][j] == best[i - 1][j]:
             i -= 1
         else:
             j -= 1
+    found[id(a), id(b)] = pairs
+    return size
+
+
+def align(template: Slot, page: Slot, found: dict, pairs: dict) -> None:
+    """Pair the page's slots with the template's; slots the template lacks are added to it."""
+    pairs[id(page)] = template
+    # Trees that were not compared child by child are the same.
+    at = found.get((id(template), id(page)), dict(enumerate(template.children)))
     last = -1
     for k, child in enumerate(page.children):
         if k not in at:
             at[k] = Slot(child.label, child.dropped, child.article)
             template.children.insert(last + 1, at[k])
-        last = next(x for x, slot in enumerate(template.children) if slot is at[k])
+        last = template.children.index(at[k], last + 1)
         align(at[k], child, found, pairs)
 
 
@@ -179,6 +196,23 @@ def _varies(pages: list[dict[int, list]]) -> bool:
     return any(first.setdefault(slot, pieces) != pieces for page in pages for slot, pieces in page.items())
 
 
+def _inner_headings(blocks: list[list], steady: list[bool]) -> set[int]:
+    """Numbers of constant blocks that are headings between varying text of an article.
+
+    Pages of one kind share such headings: every recipe has its "Ingredients".
+    """
+    out, waiting, begun = set(), [], False
+    for n, ((slot, _), same) in enumerate(zip(blocks, steady)):
+        if not same and slot.article:
+            out.update(waiting)
+            waiting, begun = [], True
+        elif same and begun and slot.article and _HEADING.match(slot.label):
+            waiting.append(n)
+        else:
+            waiting = []
+    return out
+
+
 def _furniture(top: Slot, sizes: dict[int, int]) -> set[int]:
     """Slots below `top` in elements named as furniture, but for those that hold the article.
 
@@ -209,7 +243,7 @@ def main_texts(htmls: list[str]) -> list[str]:
 
     A slot is template if at least three different pages have it, always with the same text,
     while another slot's text varies among these pages; everything else outside page furniture
-    is content. If the pages mark an article, only text within it counts.
+    is content, and so are constant headings between the varying blocks of an article. If the pages mark an article, only text within it counts.
     """
     pages = [Page(html) for html in htmls]
     template, known = Slot(""), {}
@@ -249,7 +283,9 @@ def main_texts(htmls: list[str]) -> list[str]:
                 steady.add(id(slot))
     out = []
     for page, place in zip(pages, places):
-        kept = [(slot, " ".join("".join(pieces).split())) for slot, pieces in page.blocks if id(place[id(slot)]) not in steady]
+        same = [id(place[id(slot)]) in steady for slot, _ in page.blocks]
+        inner = _inner_headings(page.blocks, same)
+        kept = [(slot, " ".join("".join(pieces).split())) for n, (slot, pieces) in enumerate(page.blocks) if not same[n] or n in inner]
         sizes: dict[int, int] = {}
         for slot, text in kept:
             sizes[id(slot)] = sizes.get(id(slot), 0) + len(text)

@@ -176,7 +176,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     held = _bit_array(places, clusters.count())
     bit = _bit(64 * len(held))
     held = docs.sparkSession.sparkContext.broadcast(held)
-    links = (texts.filter("id is not null").withColumn("bit", bit)
+    # Saved, as the next step would keep a second Python process busy in each of these tasks.
+    links = durable(texts.filter("id is not null").withColumn("bit", bit)
              .mapInPandas(_sets(text_col, shingle_words, held), "id long, items array<long>")
              .join(places, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))

@@ -16,14 +16,18 @@ _FOR = "token|secret|secret.?key|passw(?:or)?d|passphrase|pwd|api.?key|access.?k
 _AGAINST = "sha-?[0-9]|md5|commit|checksum|digest|hash|uuid|guid|etag|revision|version|order|invoice|card|phone|isbn|example|placeholder"
 #: Characters of keys and tokens; a candidate is a run of 16 or more with a digit in it.
 _KEY = "A-Za-z0-9+/_-"
-_LONG = f"(?=[{_KEY}]{{16}})(?=[A-Za-z+/_-]*+[0-9])"
-_CANDIDATE = f"^{_LONG}[{_KEY}]+={{0,2}}"
+_LONG = f"(?=[{_KEY}]{{16}})(?=[A-Za-z+/_.-]*+[0-9])"
+#: Web tokens have three such parts with dots between them, which are one candidate.
+_CANDIDATE = f"^{_LONG}[{_KEY}]+(?:(?:\\.[{_KEY}]{{16,}}+){{2}}|={{0,2}})"
 #: Behind a secret's name and a sign, any value of six or more characters is a candidate.
 _VALUE = "[^\\s\"'`,;&<>(){}\\[\\]|=:\\\\]"
 _SIGN = "[=:]\\s{0,2}[\"'`]?"
 _NAME = f"(?i:{_FOR})[\"'`]?\\s{{0,2}}{_SIGN}"
 _NAMED_CANDIDATE = f"^{_VALUE}{{5,}}(?![.?]){_VALUE}={{0,2}}"
-_START = f"(?<![{_KEY}]){_LONG}|(?<={_SIGN})(?={_VALUE}{{6}})(?<={_NAME})"
+_START = f"(?<![{_KEY}])(?<![{_KEY}]{{16}}\\.){_LONG}|(?<={_SIGN})(?={_VALUE}{{6}})(?<={_NAME})"
+#: A private key with its frame, which says what it is; its lines alone would be many candidates.
+_FRAMED = ("-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY-----"
+           "(?:[\\s\\S]{1,20000}?-----END [A-Z0-9 ]{0,40}PRIVATE KEY-----|(?:\\s+[A-Za-z0-9+/=]{30,100}){0,400}+)")
 #: Folders and files that mostly hold made-up or generated values.
 _PATH = "test|spec|example|sample|fixture|mock|demo|doc|lock"
 #: Common words of identifiers, paths and prose; secrets contain hardly any.
@@ -77,6 +81,7 @@ def example_findings(spark: SparkSession, n: int = 6_000) -> DataFrame:
     word = lambda salt: pick(salt, _WORDS)
     keys = [F.substring(code, 1, 40), F.upper(F.substring(code, 1, 40)), F.substring(code, 1, 32), F.substring(packed, 1, 40),
             F.regexp_replace(F.substring(packed, 1, 36), "[+/=]", "x"), F.concat(F.lit("sk_live_"), F.substring(packed, 1, 24)), code,
+            F.concat_ws(".", *[F.regexp_replace(F.substring(packed, i, n), "[+/=]", "_") for i, n in ((30, 20), (1, 60), (20, 43))]),
             F.regexp_replace(F.substring(packed, 1, 10), "[+/=]", "x"), F.concat(F.initcap(word("a")), F.substring(digits, 1, 4), F.lit("!")),
             F.substring(F.regexp_replace(packed, "[^A-Za-z]", ""), 1, 12), F.lower(F.substring(F.regexp_replace(packed, "[^A-Za-z]", ""), 1, 14))]
     # What code and prose have behind such a name when it is no secret.
@@ -111,7 +116,7 @@ def train(findings: DataFrame, trees: int = 20, depth: int = 8) -> PipelineModel
 
 def _pieces(docs: DataFrame, text_col: str, path_col: str | None) -> DataFrame:
     """Texts with a candidate, cut before each one: doc, row, n, piece and its candidate, if any."""
-    path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
+    path = F.col(path_col).cast("string") if path_col in docs.columns else F.lit(None).cast("string")
     # All pieces of a text leave the task that numbered it, so the number needs no fixed row order.
     found = docs.filter(F.col(text_col).rlike(_START)).select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"), path.alias("path"),
@@ -135,24 +140,45 @@ def _judged(pieces: DataFrame, model: PipelineModel) -> DataFrame:
     return judged.withColumn("probability_secret", chance)
 
 
+def _without_framed(text_col: str) -> Column:
+    """The text with framed private keys blanked out, so that all else keeps its place."""
+    keys = F.regexp_extract_all(text_col, F.lit(f"({_FRAMED})"), F.lit(1))
+    blank = F.zip_with(F.split(text_col, _FRAMED), keys, lambda text, key: F.concat(text, F.coalesce(F.repeat(F.lit(" "), F.char_length(key)), F.lit(""))))
+    return F.when(F.col(text_col).rlike(_FRAMED), F.array_join(blank, "")).otherwise(F.col(text_col))
+
+
+def _framed_keys(docs: DataFrame, text_col: str) -> DataFrame:
+    """Framed private keys, in the columns of `find_secrets`. Their frame leaves nothing to judge."""
+    found = docs.filter(F.col(text_col).rlike(_FRAMED)).select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"), F.split(text_col, _FRAMED).alias("texts"),
+        F.regexp_extract_all(text_col, F.lit(f"({_FRAMED})"), F.lit(1)).alias("keys"))
+    length = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, x: total + F.char_length(x))
+    return found.select("doc", "texts", "keys", F.posexplode("keys").alias("n", "secret")).select(
+        "doc", (length("texts", F.col("n") + 1) + length("keys", F.col("n"))).cast("long").alias("start"), F.char_length("secret").alias("length"), "secret",
+        F.right(F.get("texts", F.col("n")), F.lit(60)).alias("before"), F.lit(1.0).alias("probability"), F.lit(True).alias("is_secret"))
+
+
 def find_secrets(docs: DataFrame, model: PipelineModel, text_col: str = "text", path_col: str | None = "source") -> DataFrame:
     """Every candidate in the whole texts, with the chance that it is a secret.
 
     Returns (doc, start, length, secret, before, probability, is_secret): doc holds the other
-    columns of its row. Null texts and texts without a candidate give no row; repeated rows
-    give repeated findings.
+    columns of its row. A private key in its frame is one secret, and so is a web token of three
+    dotted parts. Null texts and texts without a candidate give no row; repeated rows give
+    repeated findings. A `path_col` that the table lacks counts as null.
     """
-    pieces = _pieces(docs, text_col, path_col).select(
+    pieces = _pieces(docs.withColumn(text_col, _without_framed(text_col)), text_col, path_col).select(
         "doc", "path", "row", "n", "secret", F.char_length("piece").alias("size"), F.right("piece", F.lit(60)).alias("tail"),
         F.expr("substring(piece, char_length(secret) + 1, 10)").alias("after"))
     return (_judged(pieces, model).filter("secret <> ''")
             .select("doc", "start", F.char_length("secret").alias("length"), "secret", F.coalesce("before", F.lit("")).alias("before"),
-                    F.col("probability_secret").alias("probability"), (F.col("probability_secret") >= 0.5).alias("is_secret")))
+                    F.col("probability_secret").alias("probability"), (F.col("probability_secret") >= 0.5).alias("is_secret"))
+            .unionByName(_framed_keys(docs, text_col)))
 
 
 def redact_secrets(docs: DataFrame, model: PipelineModel, text_col: str = "text", path_col: str | None = "source",
                    mark: str = "[SECRET]") -> DataFrame:
     """Replace each secret by `mark`; all rows, all columns and the rest of every text stay."""
+    docs = docs.withColumn(text_col, F.regexp_replace(text_col, _FRAMED, mark.replace("\\", "\\\\").replace("$", "\\$")))
     pieces = _pieces(docs, text_col, path_col).select(
         "*", F.char_length("piece").alias("size"), F.right("piece", F.lit(60)).alias("tail"),
         F.expr("substring(piece, char_length(secret) + 1, 10)").alias("after"))
