@@ -16,9 +16,9 @@ from .config import DEFAULT, AuditConfig
 
 def suggest_targets(df: DataFrame, config: AuditConfig = DEFAULT) -> DataFrame:
     """rank, column_name, score, column_type of the likeliest target columns."""
-    from .operators.profile import profile, suggest_targets as top
+    from .operators.profile import few_value_profile, suggest_targets as top
     from .plans.tables import TableAudit
-    return top(profile(TableAudit(df, "table").cells()), config).drop("ds")
+    return top(few_value_profile(TableAudit(df, "table").cells()), config).drop("ds")
 
 
 def analyze(df: DataFrame, target: str, config: AuditConfig = DEFAULT):

@@ -7,7 +7,7 @@ needs whole rows or the target, a table of row signatures or labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
@@ -85,14 +85,15 @@ def _duplicate_summary(agg: DataFrame) -> DataFrame:
 def class_counts(labels: DataFrame) -> DataFrame:
     """``labels`` holds ds and a non-null text ``label``: ds, label, row_count, n."""
     counts = labels.groupBy("ds", "label").agg(F.count("*").alias("row_count"))
-    return counts.withColumn("n", F.sum("row_count").over(Window.partitionBy("ds")))
+    # Totals by aggregate: a window would hold all classes of a table in one task.
+    return counts.join(counts.groupBy("ds").agg(F.sum("row_count").alias("n")), "ds")
 
 
 def class_distribution(counts: DataFrame) -> DataFrame:
     """Classes largest first, ties by label: ds, rank, class_label, row_count, percent."""
-    w = Window.partitionBy("ds").orderBy(F.desc("row_count"), F.asc("label"))
-    return counts.select(
-        "ds", F.row_number().over(w).cast("int").alias("rank"),
+    ranked = rank_codes(counts.withColumn("_order", F.struct(-F.col("row_count"), "label")), ["ds"], "_order")
+    return ranked.select(
+        "ds", (F.col("code") + 1).cast("int").alias("rank"),
         F.col("label").alias("class_label"), "row_count",
         round_half_up(F.lit(100.0) * F.col("row_count") / F.col("n"), 2).alias("percent"),
     )

@@ -25,7 +25,7 @@ from .tables import TableAudit, read_table
 class Baseline:
     audit: TableAudit
     prep: mdl.Prepared
-    rows: DataFrame          # prepared rows with is_test and in_sample, saved
+    rows: DataFrame          # prepared test rows (is_test) and training sample (in_sample), saved
     scored: DataFrame        # sample and test rows with actual and predicted
     model: object
 
@@ -84,10 +84,10 @@ def training_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = _loans(spark, data_dir)
     prep = mdl.prepare(audit.df, audit.target, audit.roles, audit.config)
     rows = mdl.split_and_cap(prep, audit.config)
-    agg = rows.agg(F.count_if(~F.col("is_test")).alias("training_rows"),
-                   F.count_if(F.col("in_sample")).alias("sampled_rows"),
-                   F.count_if("is_test").alias("test_rows"))
-    return agg.withColumn("capped", F.col("training_rows") > F.lit(DEFAULT.training_cap))
+    agg = rows.agg(F.count_if(F.col("in_sample")).alias("sampled_rows"), F.count_if("is_test").alias("test_rows"))
+    training = F.lit(audit.df.count()) - F.col("test_rows")
+    return agg.select(training.alias("training_rows"), "sampled_rows", "test_rows",
+                      (training > F.lit(DEFAULT.training_cap)).alias("capped"))
 
 
 # ------------------------------------------------------------------ trees
@@ -119,13 +119,13 @@ def _metrics(b: Baseline) -> DataFrame:
         scores = m.r2(b.scored, ["split"]).select("split", F.col("r2").alias("score"))
         names = ("regression", "decision_tree_regressor", "r2")
     sizes = b.rows.select(F.lit("size").alias("split"), F.lit(None).cast("double").alias("score"),
-                          F.col("in_sample").cast("long").alias("_s"), (~F.col("is_test")).cast("long").alias("_t"))
+                          F.col("in_sample").cast("long").alias("_s"), F.col("is_test").cast("long").alias("_t"))
     both = scores.withColumn("_s", F.lit(0).cast("long")).withColumn("_t", F.lit(0).cast("long")).unionByName(sizes)
     one = both.agg(F.max(F.when(F.col("split") == "train", F.col("score"))).alias("train_score"),
                    F.max(F.when(F.col("split") == "test", F.col("score"))).alias("test_score"),
-                   F.sum("_s").alias("training_sample_size"), F.sum("_t").alias("_train"))
+                   F.sum("_s").alias("training_sample_size"), F.sum("_t").alias("_test"))
     cap = b.audit.config.training_cap
-    capped = (F.col("_train") > F.lit(cap)) if cap is not None else F.lit(False)
+    capped = F.lit(b.audit.df.count()) - F.col("_test") > F.lit(cap) if cap is not None else F.lit(False)
     return one.select(
         F.lit(names[0]).alias("problem_type"), F.lit(names[1]).alias("model_type"), F.lit(names[2]).alias("metric"),
         "train_score", "test_score",

@@ -185,15 +185,15 @@ def target_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ profiles
 
-def _raw_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = TableAudit(read_table(spark, data_dir, LOANS), LOANS)
     careers = TableAudit(read_table(spark, data_dir, CAREERS), CAREERS)
-    return prof_ops.profile(loans.cells().unionByName(careers.cells()))
+    return loans.cells().unionByName(careers.cells())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values, missing share and numeric flag of every column of both raw tables."""
-    p = _raw_profiles(spark, data_dir)
+    p = prof_ops.profile(_raw_cells(spark, data_dir))
     return p.select(F.col("ds").alias("table_name"), "position", "column_name", "distinct_count",
                     (F.col("missing") / F.col("rows")).alias("missing_share"),
                     prof_ops.is_numeric(F.col("kind")).alias("is_numeric"))
@@ -201,14 +201,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest prediction targets of each raw table."""
-    p = _raw_profiles(spark, data_dir)
+    p = prof_ops.few_value_profile(_raw_cells(spark, data_dir))
     return prof_ops.suggest_targets(p, DEFAULT).withColumnRenamed("ds", "table_name")
 
 
 def target_score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of both raw tables with each term of its target score, so a reader can
     see why a column was or was not suggested."""
-    p = _raw_profiles(spark, data_dir)
+    p = prof_ops.few_value_profile(_raw_cells(spark, data_dir))
     return prof_ops.target_score_terms(p, DEFAULT).withColumnRenamed("ds", "table_name")
 
 

@@ -179,8 +179,9 @@ def suggest_targets_for_uploads(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _upload_profile(u: Uploads) -> DataFrame:
-    """Profile every column of every converted upload, header-only ones included."""
-    p = prof_ops.profile(u.typed)
+    """Profile every column of every converted upload, header-only ones included, as far as target
+    scores need it (see ``few_value_profile``)."""
+    p = prof_ops.few_value_profile(u.typed)
     # Columns without any data row still need a profile row: no values, none missing.
     cols = (u.columns.join(u.types.select("upload_id", "column_position", "inferred_type"), ["upload_id", "column_position"])
             .select(F.col("upload_id").alias("ds"), F.col("column_position").alias("position"), "column_name",
