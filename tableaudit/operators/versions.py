@@ -32,3 +32,13 @@ def changed_rows(ends: DataFrame, key: str, version: str) -> DataFrame:
             .where(F.size("changed_columns") > 0)
             .select(key, "versions", F.col("first")[version].alias("first_received"),
                     F.col("last")[version].alias("last_received"), "changed_columns"))
+
+
+def latest_rows(df: DataFrame, key: str, version: str, columns: list[str] | None = None) -> DataFrame:
+    """The row of each key with the greatest version, or only ``columns`` of it.
+
+    Rows equal in key and version are copies. Like :func:`first_and_last`, it keeps one row per
+    key and task on the way.
+    """
+    row = F.struct(*[col(c) for c in columns or df.columns])
+    return df.groupBy(col(key).alias("_key")).agg(F.max_by(row, F.struct(col(version))).alias("_row")).select("_row.*")
