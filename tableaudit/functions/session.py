@@ -97,6 +97,12 @@ def durable(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def held(df: DataFrame) -> DataFrame:
+    """A small result, bounded by a table's schema, kept in the session: reading it again runs no job
+    over the data. Sent as Arrow, it needs no tasks of its own to be read."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so Python code can open a local path."""
     if path.startswith("file:"):

@@ -84,7 +84,11 @@ def _duplicate_summary(agg: DataFrame) -> DataFrame:
 
 def class_counts(labels: DataFrame) -> DataFrame:
     """``labels`` holds ds and a non-null text ``label``: ds, label, row_count, n."""
-    counts = labels.groupBy("ds", "label").agg(F.count("*").alias("row_count"))
+    return with_totals(labels.groupBy("ds", "label").agg(F.count("*").alias("row_count")))
+
+
+def with_totals(counts: DataFrame) -> DataFrame:
+    """Counted classes (ds, label, row_count) with ``n``, the rows of all classes."""
     # Totals by aggregate: a window would hold all classes of a table in one task.
     return counts.join(counts.groupBy("ds").agg(F.sum("row_count").alias("n")), "ds")
 
@@ -163,8 +167,12 @@ def outliers(cells: DataFrame, rows: DataFrame, config: AuditConfig = DEFAULT,
              fences: DataFrame | None = None, few_groups: bool = False) -> DataFrame:
     """Numerical columns with values outside the IQR fences; percent of all ``rows.n``."""
     fences = iqr_bounds(cells, config, few_groups) if fences is None else fences
-    counted = count_outside(cells, fences).join(rows, "ds")
-    return (counted.where(F.col("outlier_count") > 0)
+    return outlier_shares(count_outside(cells, fences), rows)
+
+
+def outlier_shares(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Columns with an outlier_count above 0, and its percent of all ``rows.n``."""
+    return (counts.join(rows, "ds").where(F.col("outlier_count") > 0)
             .select("ds", "position", "column_name", "outlier_count",
                     round_half_up(F.lit(100.0) * F.col("outlier_count") / F.col("n"), 2).alias("outlier_percent")))
 
@@ -234,12 +242,13 @@ def categorical_correlations(cells: DataFrame, ystats: DataFrame) -> DataFrame:
 
 
 def table_correlations(df: DataFrame, ds, y: str, columns: list[tuple[int, str, str]],
-                       fills: dict[str, float]) -> DataFrame:
+                       fills: dict[str, float], fences: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """Pearson r of numerical (median-filled) and 0/1 boolean columns of a wide table with
     its target column ``y``, all in one aggregate pass: ds, position, column_name, r.
 
     ``columns`` lists (position, name, kind); ``fills`` holds each numerical column's median
-    (a column without one has no present value and is left out).
+    (a column without one has no present value and is left out). With ``fences`` (lower, upper)
+    the same pass also counts each numerical column's values outside them, as outlier_count.
     """
     from ..functions.columns import col as qcol, present
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -254,10 +263,17 @@ def table_correlations(df: DataFrame, ds, y: str, columns: list[tuple[int, str,
         i = len(used)
         used.append((pos, name))
         aggs.append(F.try_divide(F.covar_pop(x, F.col(y)), F.stddev_pop(x) * F.stddev_pop(F.col(y))).alias(f"r{i}"))
+        if fences is not None:
+            lower, upper = fences.get(name, (None, None))
+            value = present(qcol(name), fields[name]).cast("double")
+            outside = F.lit(False) if lower is None else (value < F.lit(lower)) | (value > F.lit(upper))
+            aggs.append(F.count_if(outside).alias(f"o{i}"))
+    counted = "" if fences is None else ", outlier_count bigint"
     if not used:
-        return df.sparkSession.createDataFrame([], "ds string, position int, column_name string, r double")
+        return df.sparkSession.createDataFrame([], "ds string, position int, column_name string, r double" + counted)
     one = df.agg(*aggs)
-    parts = [F.struct(F.lit(pos).alias("position"), F.lit(name).alias("column_name"), F.col(f"r{i}").alias("r"))
+    parts = [F.struct(F.lit(pos).alias("position"), F.lit(name).alias("column_name"), F.col(f"r{i}").alias("r"),
+                      *([] if fences is None else [F.col(f"o{i}").alias("outlier_count")]))
              for i, (pos, name) in enumerate(used)]
     ds_col = ds if not isinstance(ds, str) else F.lit(ds)
     return one.select(ds_col.alias("ds"), F.inline(F.array(*parts)))

@@ -161,20 +161,23 @@ def _correlations(audit: TableAudit, med: DataFrame | None = None) -> DataFrame:
     literals. Categorical features: the long form, reduced per distinct text.
     ``med`` may carry medians already computed (ds, position, column_name, median).
     """
-    coded = audit.with_target_code()
     feats = [(audit.position(c), c, audit.roles[c]) for c in audit.features()]
     numeric_cols = [c for _, c, k in feats if k == NUMERICAL]
     fills = {}
     if numeric_cols:
         med = q.medians(audit.numeric_values(), audit.config, few_groups=True) if med is None else med
         fills = {r["column_name"]: r["median"] for r in med.collect()}
-    wide = q.table_correlations(coded, audit.ds, "_y", [f for f in feats if f[2] != CATEGORICAL], fills)
-    cat_roles = {c: k for _, c, k in feats if k == CATEGORICAL}
-    if not cat_roles:
-        return wide
-    cells = table_cells(coded, audit.ds, cat_roles, [F.col("_y").alias("y")])
-    ystats = q.target_moments(coded.select(F.lit(audit.ds).alias("ds"), F.col("_y").alias("y")))
-    return wide.unionByName(q.categorical_correlations(cells, ystats))
+    wide = q.table_correlations(audit.with_target_code(), audit.ds, "_y", [f for f in feats if f[2] != CATEGORICAL], fills)
+    return wide.unionByName(category_correlations(audit))
+
+
+def category_correlations(audit: TableAudit) -> DataFrame:
+    """Correlation of every categorical feature's codes with the coded target."""
+    roles = dict.fromkeys(audit.features(CATEGORICAL), CATEGORICAL)
+    if not roles:
+        return audit.df.sparkSession.createDataFrame([], "ds string, position int, column_name string, r double")
+    cells = table_cells(audit.with_target_code(), audit.ds, roles, [F.col("_y").alias("y")])
+    return q.categorical_correlations(cells, audit.target_moments())
 
 
 def target_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT
-from ..functions.columns import col
 from ..functions.session import durable, new_output_dir
 from ..operators import cleaning as cl
-from ..operators import quality as q
-from ..operators.quantiles import exact_quantiles, quartile_fences
-from ..operators.report import quality_summary as summarize
 from ..sources.csv_sink import csv_summary, write_csv
-from .loan_audit import LOAN_TARGET, LOANS, _correlations
+from .findings import table_findings
+from .loan_audit import LOAN_TARGET, LOANS
 from .tables import TableAudit, read_table
 
 
@@ -117,25 +114,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_quality(audit: TableAudit) -> DataFrame:
     """The five checks of a labelled table: ds, check_name, flagged, magnitude, issues_fired."""
-    complete = q.completeness(audit.missing_profile())
-    dups = q.table_duplicates(audit.df, audit.ds)
-    # One exact quantile pass serves both the outlier fences and the medians.
-    keys = ["ds", "position", "column_name"]
-    values = audit.numeric_values()
-    qs = exact_quantiles(values, keys, [0.25, 0.5, 0.75], audit.config.quantile_accuracy, few_groups=True)
-    fences = quartile_fences(qs, keys, audit.config.iqr_multiplier)
-    med = qs.where(F.col("prob") == 0.5).select(*keys, F.col("q").alias("median"))
-    outl = q.outliers(values, audit.rows, audit.config, fences=fences)
-    leak = q.leakage(_correlations(audit, med), audit.config)
-    imbalance = None
-    if not (audit.target_is_numeric and _many_values(audit)):
-        imbalance = q.class_imbalance(q.class_counts(audit.labels()), audit.config)
-    return summarize(audit.rows, complete, dups, imbalance, outl, leak)
-
-
-def _many_values(audit: TableAudit) -> bool:
-    limit = audit.config.max_classes_numeric_target
-    return audit.df.select(col(audit.target)).distinct().limit(limit + 1).count() > limit
+    return table_findings(audit).summary
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

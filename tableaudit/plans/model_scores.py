@@ -138,19 +138,12 @@ def prediction_sample(spark: SparkSession, data_dir: str, model: str = "tree_dep
 
 def recommendations(spark: SparkSession, data_dir: str, model: str = "tree_depth7") -> DataFrame:
     """Ordered advice from the loan quality checks and one user model's overfitting and fairness."""
-    from ..operators import quality as q
-    from .loan_audit import _correlations, loan_audit
-    from .loan_cleaning import table_quality
-    audit = loan_audit(spark, data_dir)
-    summary = {r["check_name"]: r for r in table_quality(audit).collect()}
-    dup = q.table_duplicates(audit.df, audit.ds).first() if summary["duplicates"]["flagged"] else None
-    outliers = []
-    if summary["outliers"]["flagged"]:
-        outliers = [r["column_name"] for r in q.outliers(audit.numeric_values(), audit.rows, audit.config, few_groups=True)
-                    .orderBy("position").collect()]
-    leaking = []
-    if summary["leakage"]["flagged"]:
-        leaking = [r["column_name"] for r in q.leakage(_correlations(audit), audit.config).orderBy("position").collect()]
+    from .findings import table_findings
+    from .loan_audit import loan_audit
+    found = table_findings(loan_audit(spark, data_dir))
+    summary = {r["check_name"]: r for r in found.summary.collect()}
+    dup = found.duplicates.first() if summary["duplicates"]["flagged"] else None
+    outliers, leaking = ([r["column_name"] for r in t.orderBy("position").collect()] for t in (found.outliers, found.leakage))
     gaps = {r["model_name"]: r["gap"] for r in
             _overfitting(spark, data_dir).where(F.col("table_name") == LOAN_SCORES).collect()}
     _, _, disp = _disparity(spark, data_dir)

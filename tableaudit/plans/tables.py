@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, AuditConfig
 from ..functions.columns import (
-    CATEGORICAL, NUMERICAL, check_names, col, column_roles, is_number_type, missing, text_of,
+    BOOLEAN, CATEGORICAL, NUMERICAL, check_names, col, column_roles, is_number_type, missing, static_role, text_of,
 )
+from ..functions.session import durable, held
 from ..operators.cells import table_cells, table_values
 from ..operators.encoding import rank_codes
 from ..operators.profile import profile
+from ..operators.quality import target_moments
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class TableAudit:
     """A table with an optional target: rows without a target are dropped first."""
 
+    #: Targets with more distinct labels are counted and coded without passing them through the driver.
+    few_labels = 10_000
+
     def __init__(self, df: DataFrame, ds: str, target: str | None = None, config: AuditConfig = DEFAULT):
         check_names(df)
         self.raw = df
@@ -67,6 +72,15 @@ class TableAudit:
         roles = {c: r for c, r in self.roles.items() if not (features_only and c == self.target)}
         return table_cells(self.df, self.ds, roles, keep)
 
+    def measure(self) -> None:
+        """Take the number of rows, the missing cells and the roles of all columns from one pass,
+        for audits that need them all."""
+        self._missing_counts = counts = held(self._missing_counts)
+        row = counts.first()
+        self.rows = counts.select(F.col("_rows").alias("n"), F.lit(self.ds).alias("ds"))
+        self.roles = {f.name: CATEGORICAL if static_role(f.dataType) == BOOLEAN and row[f"_m{i}"] else static_role(f.dataType)
+                      for i, f in enumerate(self.df.schema.fields)}
+
     @cached_property
     def rows(self) -> DataFrame:
         """ds and the number of rows n."""
@@ -80,16 +94,18 @@ class TableAudit:
         unpivoted without building any cell text."""
         return table_values(self.df, self.ds, self.features(NUMERICAL))
 
+    @cached_property
+    def _missing_counts(self) -> DataFrame:
+        return self.df.agg(F.count("*").alias("_rows"), *[F.count_if(missing(col(f.name), f.dataType)).alias(f"_m{i}")
+                                                          for i, f in enumerate(self.df.schema.fields)])
+
     def missing_profile(self) -> DataFrame:
         """ds, position, column_name, kind, rows, missing for every column.
 
         One pass over the wide table with a null test per column; only the
         one-row result is unpivoted, so no per-cell rows are generated.
         """
-        aggs = [F.count("*").alias("_rows")]
-        for i, f in enumerate(self.df.schema.fields):
-            aggs.append(F.count_if(missing(col(f.name), f.dataType)).alias(f"_m{i}"))
-        one = self.df.agg(*aggs)
+        one = self._missing_counts
         parts = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
                           F.lit(self.roles[f.name]).alias("kind"), F.col("_rows").alias("rows"),
                           F.col(f"_m{i}").alias("missing"))
@@ -101,20 +117,39 @@ class TableAudit:
         t = self.target
         return self.df.select(F.lit(self.ds).alias("ds"), text_of(col(t), self.fields[t]).alias("label"))
 
-    def target_dictionary(self, bound: int = 10000) -> DataFrame:
-        """ds, label text, code (rank in code-point order).
+    @cached_property
+    def label_counts(self) -> DataFrame:
+        """ds, label, row_count: counted once, for the class checks and the target's codes."""
+        counts = self.labels().groupBy("ds", "label").agg(F.count("*").alias("row_count"))
+        few = held(counts.limit(self.few_labels + 1))
+        return few if few.count() <= self.few_labels else durable(counts)
+
+    def target_moments(self) -> DataFrame:
+        """ds, and the mean and population variance of the target as a number (ybar, yvar)."""
+        if self.target_is_numeric:
+            return target_moments(self.df.select(F.lit(self.ds).alias("ds"), col(self.target).cast("double").alias("y")))
+        y, n = F.col("code").cast("double"), F.col("row_count")
+        mean = F.sum(y * n) / F.sum(n)
+        return (self.label_counts.join(self.target_dictionary(), ["ds", "label"]).groupBy("ds")
+                .agg(mean.alias("ybar"), (F.sum(y * y * n) / F.sum(n) - mean * mean).alias("yvar")))
 
-        A target with at most ``bound`` distinct labels (checked first) is
+    def target_dictionary(self) -> DataFrame:
+        """ds, label text, code (rank in code-point order)."""
+        return self._target_codes
+
+    @cached_property
+    def _target_codes(self) -> DataFrame:
+        """A target with at most ``few_labels`` distinct labels (checked first) is
         ranked on the driver from that short list; a wider one is ranked by
         the distributed range-partition method.
         """
-        distinct = self.labels().distinct()
-        few = distinct.limit(bound + 1).collect()
-        if len(few) <= bound:
+        distinct = self.label_counts.select("ds", "label")
+        few = distinct.limit(self.few_labels + 1).collect()
+        if len(few) <= self.few_labels:
             texts = sorted((r["label"] for r in few), key=lambda t: t.encode("utf-8"))
             spark = self.df.sparkSession
-            return spark.createDataFrame([(self.ds, t, i) for i, t in enumerate(texts)],
-                                         "ds string, label string, code int")
+            return held(spark.createDataFrame([(self.ds, t, i) for i, t in enumerate(texts)],
+                                              "ds string, label string, code int"))
         return rank_codes(distinct, ["ds"], "label")
 
     def with_target_code(self) -> DataFrame:

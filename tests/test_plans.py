@@ -70,3 +70,22 @@ def test_no_job_per_column(spark):
     narrow, wide = _wide_counts(spark, 4), _wide_counts(spark, 40)
     for a, b in zip(narrow, wide):
         assert b - a < 9, (narrow, wide)
+
+
+def test_the_five_checks_share_their_passes(spark):
+    from tableaudit.plans.loan_cleaning import table_quality
+    from tableaudit.plans.tables import TableAudit
+
+    # Made-up rows that count how often they are read.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(200).selectExpr("id % 17 as a", "cast(id % 5 as double) as b", "concat('t', id % 4) as c",
+                                       "id % 2 = 0 as d", "if(id % 3 = 0, 'y', 'n') as label")
+    table = rows.mapInArrow(counted, rows.schema)
+    assert table_quality(TableAudit(table, "t", "label")).count() == 5
+    assert read.value <= 7 * 200
