@@ -1,9 +1,11 @@
 """Rows of one large group stay spread over tasks, and tasks hold little at once."""
 
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tableaudit.operators import model as mdl
 from tableaudit.operators.sampling import cap_rows, split_rows
 
 
@@ -36,3 +38,12 @@ def test_a_split_by_class_leaves_a_large_class_spread(rows, many_partitions):
     split = split_rows(rows, F.col("label"), seed=1)
     assert {(r["label"], r["n"]) for r in split.where("is_test").groupBy("label").agg(F.count("*").alias("n")).collect()} == {("a", 1584), ("b", 16)}
     assert _most_in_one_task(split) <= 2000
+
+
+def test_predictions_are_named_where_the_rows_are(spark, rows):
+    same = SimpleNamespace(transform=lambda df: df)
+    codes = mdl.class_codes(rows.withColumnRenamed("label", mdl.LABEL_TEXT))
+    scored = mdl.score(SimpleNamespace(classification=True), same, same, codes,
+                       rows.select("id", F.col("label").alias(mdl.LABEL_TEXT), F.lit(0.0).alias("prediction")))
+    assert scored.where("predicted = 'a'").count() == 8000
+    assert _most_in_one_task(scored) <= 2000
