@@ -58,7 +58,9 @@ def _number_distances(values: DataFrame, totals: DataFrame, periods: int, range_
     starts = sizes.select("column_name", "part", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"start_{name}") for name in sides])
     # Rows of all periods that share a value are peers: each sees the counts up to and with that value.
     upto = Window.partitionBy("column_name", "part").orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ranged.select("column_name", "part", *[F.sum(c).over(upto).alias(name) for name, c in sides.items()])
+    # Sorted before the sums' columns are added, which are many times wider than the rows.
+    ordered = ranged.repartition("column_name", "part").sortWithinPartitions("column_name", "part", "x")
+    running = ordered.select("column_name", "part", *[F.sum(c).over(upto).alias(name) for name, c in sides.items()])
     return (running.join(starts, ["column_name", "part"]).join(totals, "column_name")
             .select("column_name", "n", "before", *[(F.col(name) + F.col(f"start_{name}")).alias(name) for name in sides])
             .groupBy("column_name").agg(F.array(*[F.max(_gap(i)) for i in range(periods)]).alias("distances")))
@@ -75,7 +77,7 @@ def _category_distances(values: DataFrame, totals: DataFrame, periods: int) -> D
             .agg(F.array(*[F.sum(_gap(i)) / 2 for i in range(periods)]).alias("distances")))
 
 
-def drift(df: DataFrame, period: str, numbers: list[str], categories: list[str], range_values: int = 2_000_000) -> DataFrame:
+def drift(df: DataFrame, period: str, numbers: list[str], categories: list[str], range_values: int = 250_000) -> DataFrame:
     """Each period of ``df`` against all earlier ones: period, column_name, rows, earlier_rows,
     missing_share, earlier_missing_share, distance (0 to 1, null if a side has no present value).
 
@@ -85,8 +87,9 @@ def drift(df: DataFrame, period: str, numbers: list[str], categories: list[str],
     df = df.where(col(period).isNotNull())
     names, present, rows = _period_counts(df, period, columns)
     before = lambda counts: [sum(counts[:i]) for i in range(len(counts))]
-    totals = spark.createDataFrame([(c, present[c], before(present[c])) for c in columns],
-                                   "column_name string, n array<bigint>, before array<bigint>")
+    # One row per column, broadcast: sent by column, all values of a column would reach one task.
+    totals = F.broadcast(spark.createDataFrame([(c, present[c], before(present[c])) for c in columns],
+                                               "column_name string, n array<bigint>, before array<bigint>"))
     number = F.array_position(F.array(*[F.lit(n) for n in names]), col(period)).cast("int") - 1 if names else F.lit(0)
     numbered = df.withColumn("_p", number)
     distances = spark.createDataFrame([], _NO_ROWS)

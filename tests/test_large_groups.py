@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.operators import model as mdl
+from tableaudit.operators.drift import drift
 from tableaudit.operators.sampling import cap_rows, split_rows
 
 
@@ -47,3 +48,10 @@ def test_predictions_are_named_where_the_rows_are(spark, rows):
                        rows.select("id", F.col("label").alias(mdl.LABEL_TEXT), F.lit(0.0).alias("prediction")))
     assert scored.where("predicted = 'a'").count() == 8000
     assert _most_in_one_task(scored) <= 2000
+
+
+def test_drift_sends_no_values_by_column(spark, rows):
+    months = rows.select(F.concat(F.lit("m"), (F.col("id") % 3).cast("string")).alias("month"), F.col("id").cast("double").alias("x"), "label")
+    plan = drift(months, "month", ["x"], ["label"])._jdf.queryExecution().optimizedPlan().toString()
+    # Each kind of column is joined with its columns' totals, which every task holds.
+    assert plan.count("rightHint=(strategy=broadcast)") == 2
