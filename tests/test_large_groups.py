@@ -2,12 +2,14 @@
 
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.operators import model as mdl
 from tableaudit.operators.drift import drift
 from tableaudit.operators.sampling import cap_rows, split_rows
+from tableaudit.sources import uploads
 
 
 def _most_in_one_task(df):
@@ -55,3 +57,11 @@ def test_drift_sends_no_values_by_column(spark, rows):
     plan = drift(months, "month", ["x"], ["label"])._jdf.queryExecution().optimizedPlan().toString()
     # Each kind of column is joined with its columns' totals, which every task holds.
     assert plan.count("rightHint=(strategy=broadcast)") == 2
+
+
+def test_decoded_uploads_are_handed_on_in_small_lots(monkeypatch):
+    monkeypatch.setattr(uploads, "CELLS_AT_ONCE", 10)
+    files = pd.DataFrame({"upload_id": range(6), "file_name": ["t.csv"] * 6, "content": [b"a,b\n1,2\n3,4\n"] * 6})
+    lots = list(uploads._parse_batches([files]))
+    assert [len(lot) for lot in lots] == [2, 2, 2]
+    assert pd.concat(lots)["upload_id"].tolist() == list(range(6))
