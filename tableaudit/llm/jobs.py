@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tableaudit.functions.session import durable
 from tableaudit.llm import (embedding_duplicates, fingerprints, language, main_text, near_duplicates as near, packing,
                             quality, secret_scan, source_mix, toxicity, whitening, word_bpe)
 from tableaudit.llm.labelled import labelled_sample
@@ -82,7 +83,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; token counts and digests of both results."""
     tokenizer = tokenizer_file()
-    encoded = word_bpe.encode(_table(spark, data_dir, "documents"), tokenizer)
+    # Saved in between, so that no task runs the Python processes of both steps at once.
+    encoded = durable(word_bpe.encode(_table(spark, data_dir, "documents"), tokenizer))
     digests = encoded.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"))

@@ -18,7 +18,7 @@ from tableaudit.functions.session import durable
 #: Most frequent words whose ids every task holds (about 20 MB).
 TABLE_WORDS = 500_000
 #: Bytes of text that are split and looked up at once.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 #: How the word tokenizer cuts text, and the letters for which this cut, lower case and
 #: normal form are the same in every library.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
