@@ -1,5 +1,6 @@
 """Baseline trees, the streaming monitors across restarts, and the request queue across a stop."""
 
+import glob
 import os
 from collections import Counter
 
@@ -110,6 +111,11 @@ def test_queue_resumes_without_repeating(spark, sf0001, scratch):
     lines = results["clean/cleaned"].groupby("request_id").size()
     counts = results["clean/counts"].set_index("request_id").rows_after
     assert all(lines[i] > counts[i] for i in counts.index)
+    # Several tasks share the folders of a chunk's requests.
+    for kind in ("analyze", "clean/cleaned"):
+        tasks = [{os.path.basename(f).split("-")[1] for f in glob.glob(f"{chunk}/{kind}/request_id=*/part-*")}
+                 for chunk in glob.glob(f"{out}/results/attempt=*")]
+        assert max(map(len, tasks)) > 1
 
 
 def test_queue_without_requests_or_with_a_half_written_ledger(spark, sf0001, scratch):
