@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tableaudit.functions.session import durable
 from tableaudit.llm import (embedding_duplicates, fingerprints, language, main_text, near_duplicates as near, packing,
                             quality, secret_scan, source_mix, toxicity, whitening, word_bpe)
-from tableaudit.llm.labelled import labelled_sample
+from tableaudit.llm.labelled import labelled_sample, labelled_texts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the labels is held out of training."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    model = toxicity.fit(labelled_sample(docs, labels.filter(_fold(5) != 0), "toxic", toxicity.TRAINING_DOCS, per_label=True))
+    model = toxicity.fit(labelled_texts(docs, labels.filter(_fold(5) != 0), "toxic"))
     return docs.select("doc_id", toxicity.toxicity_scorer(spark, model)("text").alias("score")).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -1,5 +1,7 @@
 """Every job over stored tables: one result for each row, in the columns it promises."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,20 @@ def test_pieces_cover_every_document_once(spark, odd):
     whole = pieces.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("tokens"), F.sum(F.expr("int(start = 0)")).alias("rows"))
     assert whole.filter("n <> tokens * rows").count() == 0
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).filter("n > 2048 or n <> end").count() == 0
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, scratch):
+    """400 made-up insults, each in about twenty documents, can only be learned from all of them."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("bcdfghklmnprstvwz", k=9))
+    insults, plain, rows = [word() for _ in range(400)], [word() for _ in range(100)], []
+    for i in range(16_000):
+        words = rng.choices(plain, k=8)
+        # All other texts hold a word that occurs nowhere else, so being rare tells nothing.
+        words[rng.randrange(8)] = insults[i // 2 % 400] if i % 2 else word()
+        rows.append((i, " ".join(words), "en", i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    table.drop("toxic").write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    held_out = jobs.document_toxicity(spark, scratch).where("held_out")
+    assert held_out.where("predicted = doc_id % 2").count() > 0.95 * held_out.count()
