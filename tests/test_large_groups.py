@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tableaudit.operators import model as mdl
+from tableaudit.operators import model as mdl, quantiles
 from tableaudit.operators.drift import drift
 from tableaudit.operators.sampling import cap_rows, split_rows
 from tableaudit.sources import uploads
@@ -59,6 +59,16 @@ def test_drift_sends_no_values_by_column(spark, rows):
     assert plan.count("rightHint=(strategy=broadcast)") == 2
 
 
+def test_quantiles_send_no_values_by_column(rows, monkeypatch):
+    picked, select = [], quantiles._select
+    monkeypatch.setattr(quantiles, "_select", lambda *args: picked.append(select(*args)) or picked[-1])
+    values = rows.select(F.lit("c").alias("column_name"), F.col("id").cast("double").alias("x"))
+    found = quantiles.exact_quantiles(values, ["column_name"], [0.25, 0.5], few_groups=True)
+    assert sorted(r["q"] for r in found.collect()) == [1999.75, 3999.5]
+    # Values, and the counts inside the brackets, meet their column's targets where they are.
+    assert picked[0]._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)") == 2
+
+
 def test_decoded_uploads_are_handed_on_in_small_lots(monkeypatch):
     monkeypatch.setattr(uploads, "CELLS_AT_ONCE", 10)
     files = pd.DataFrame({"upload_id": range(6), "file_name": ["t.csv"] * 6, "content": [b"a,b\n1,2\n3,4\n"] * 6})
