@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tableaudit.operators import model as mdl, quantiles
+from tableaudit.operators import fairness, model as mdl, quantiles
 from tableaudit.operators.drift import drift
 from tableaudit.operators.sampling import cap_rows, split_rows
 from tableaudit.sources import uploads
@@ -69,6 +69,18 @@ def test_quantiles_send_no_values_by_column(rows, monkeypatch):
     assert picked[0]._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)") == 2
 
 
+def _broadcasts(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)")
+
+
+def test_group_accuracy_sends_no_rows_by_attribute(rows):
+    scored = rows.select(F.lit("tree").alias("model"), F.col("label").alias("gender"), (F.col("id") % 2 == 0).alias("correct"))
+    eligible = rows.select(F.lit("gender").alias("attribute")).distinct()
+    groups = fairness.group_accuracy(scored, ["model"], ["gender"], eligible)
+    assert {(r["group_value"], r["group_rows"], r["accuracy"]) for r in groups.collect()} == {("a", 7920, 0.4949), ("b", 80, 1.0)}
+    assert _broadcasts(groups) == 1
+
+
 def test_decoded_uploads_are_handed_on_in_small_lots(monkeypatch):
     monkeypatch.setattr(uploads, "CELLS_AT_ONCE", 10)
     files = pd.DataFrame({"upload_id": range(6), "file_name": ["t.csv"] * 6, "content": [b"a,b\n1,2\n3,4\n"] * 6})
