@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tableaudit.operators import fairness, model as mdl, quantiles
+from tableaudit.operators import fairness, model as mdl, quality, quantiles
+from tableaudit.operators.distributions import histograms
 from tableaudit.operators.drift import drift
 from tableaudit.operators.sampling import cap_rows, split_rows
 from tableaudit.sources import uploads
@@ -81,6 +82,18 @@ def test_group_accuracy_sends_no_rows_by_attribute(rows):
     assert _broadcasts(groups) == 1
 
 
+def test_histograms_and_outliers_send_no_values_by_column(rows):
+    values = rows.select(F.lit("t").alias("ds"), F.lit(1).alias("position"), F.lit("c").alias("column_name"), F.col("id").cast("double").alias("x"))
+    keys = ["ds", "position", "column_name"]
+    bins = histograms(values, keys, 20, few_groups=True)
+    assert sum(r["row_count"] for r in bins.collect()) == 8000
+    assert _broadcasts(bins) == 1
+    fences = values.groupBy(*keys).agg(F.lit(9.5).alias("lower"), F.max("x").alias("upper"))
+    outside = quality.count_outside(values, fences, few_groups=True)
+    assert outside.first()["outlier_count"] == 10
+    assert _broadcasts(outside) == 1
+
+
 def test_decoded_uploads_are_handed_on_in_small_lots(monkeypatch):
     monkeypatch.setattr(uploads, "CELLS_AT_ONCE", 10)
     files = pd.DataFrame({"upload_id": range(6), "file_name": ["t.csv"] * 6, "content": [b"a,b\n1,2\n3,4\n"] * 6})
