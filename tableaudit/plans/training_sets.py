@@ -32,6 +32,8 @@ def training_set(rows: DataFrame, key: str, target: str, keep: str | None = None
     in every row. With ``keep``, both sets without such features, and the learned fills and fences,
     are written under a results folder of that name.
     """
+    # Splitting reads the rows several times; saved first, they are put together once.
+    rows = durable(rows)
     marked = durable(split_rows(rows, F.col(target), DEFAULT.seed, DEFAULT.test_share_denominator, hash_cols=[key]))
     features = [c for c in rows.columns if c not in (key, target)]
     train = marked.where(~F.col("is_test")).select(*features, target)

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tableaudit.operators import fairness, model as mdl, quality, quantiles
+from tableaudit.operators import encoding, fairness, model as mdl, quality, quantiles
 from tableaudit.operators.distributions import histograms
 from tableaudit.operators.drift import drift
 from tableaudit.operators.sampling import cap_rows, split_rows
@@ -94,6 +94,20 @@ def test_histograms_and_outliers_send_no_values_by_column(rows):
     assert _broadcasts(outside) == 1
 
 
+def test_ranges_of_codes_follow_the_number_of_values(spark, monkeypatch):
+    saved, save = [], encoding.durable
+    monkeypatch.setattr(encoding, "durable", lambda df: saved.append(save(df)) or saved[-1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        values = spark.range(600_000).select(F.lit("c").alias("column_name"), F.format_string("%06d", "id").alias("text"), "id")
+        coded = encoding.rank_codes(values, ["column_name"], "text", keep_order=False)
+        assert coded.where("code != id").isEmpty() and "text" not in coded.columns
+        assert saved[1].groupBy("_pid").count().agg(F.max("count")).first()[0] < 300_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_decoded_uploads_are_handed_on_in_small_lots(monkeypatch):
     monkeypatch.setattr(uploads, "CELLS_AT_ONCE", 10)
     files = pd.DataFrame({"upload_id": range(6), "file_name": ["t.csv"] * 6, "content": [b"a,b\n1,2\n3,4\n"] * 6})
